@@ -1,0 +1,3 @@
+SELECT CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month, CAST(count(*) AS BIGINT) AS cohort_users,
+       max(signup_date) AS last_signup
+FROM acc GROUP BY 1 ORDER BY 1

@@ -1,0 +1 @@
+SELECT data_end FROM horizon

@@ -1,0 +1,2 @@
+SELECT a.user_id, a.signup_date, a.signup_date <= h.data_end - 28 AS is_eligible
+FROM acc a CROSS JOIN horizon h

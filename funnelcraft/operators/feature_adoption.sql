@@ -1,0 +1,13 @@
+, g AS (
+  SELECT CASE WHEN adopted_core_feature_early THEN 'Reached core feature in first 7 days'
+              ELSE 'Did not reach core feature in first 7 days' END AS adoption_group,
+         count(*) AS users, count(*) FILTER (WHERE retained_week_4) AS ret, count(*) FILTER (WHERE converted) AS conv
+  FROM user_funnel WHERE is_eligible AND is_activated GROUP BY 1
+), t AS (SELECT sum(users) AS total FROM g)
+SELECT adoption_group, CAST(users AS BIGINT) AS users,
+       CAST(CAST((20000 * users + total) // (2 * total) AS DECIMAL(18,0)) / 10000 AS DECIMAL(10,4)) AS share_of_activated,
+       CAST(ret AS BIGINT) AS retained_week_4_users,
+       CAST(CAST((20000 * ret + users) // (2 * users) AS DECIMAL(18,0)) / 10000 AS DECIMAL(10,4)) AS week_4_retention_rate,
+       CAST(conv AS BIGINT) AS converted_users,
+       CAST(CAST((20000 * conv + users) // (2 * users) AS DECIMAL(18,0)) / 10000 AS DECIMAL(10,4)) AS conversion_rate
+FROM g CROSS JOIN t ORDER BY adoption_group DESC

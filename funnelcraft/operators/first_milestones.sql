@@ -1,0 +1,3 @@
+SELECT a.user_id, p.f_started AS first_onboarding_started, p.f_completed AS first_onboarding_completed,
+       p.f_core AS first_core_feature_used, p.f_sub AS first_subscription_started
+FROM acc a LEFT JOIN per_user p ON p.user_id = a.user_id

@@ -1,0 +1,18 @@
+, e AS (SELECT * FROM user_funnel WHERE is_eligible),
+long AS (
+  SELECT 'acquisition_channel' AS segment_type, acquisition_channel AS segment_value, * FROM e
+  UNION ALL SELECT 'device', device, * FROM e
+  UNION ALL SELECT 'plan', plan, * FROM e
+  UNION ALL SELECT 'company_size', company_size, * FROM e
+), stages AS (
+  SELECT segment_type, segment_value, st.stage_order,
+         count(*) FILTER (WHERE CASE st.stage_order WHEN 1 THEN true WHEN 2 THEN started_onboarding
+                                  WHEN 3 THEN completed_onboarding WHEN 4 THEN used_core_feature
+                                  ELSE converted END) AS users,
+         count(*) AS top
+  FROM long CROSS JOIN (SELECT unnest(range(1, 6)) AS stage_order) st
+  GROUP BY 1, 2, 3
+)
+SELECT segment_type, segment_value, CAST(stage_order AS INTEGER) AS stage_order, CAST(users AS BIGINT) AS users,
+       CAST(CAST((20000 * users + top) // (2 * top) AS DECIMAL(18,0)) / 10000 AS DECIMAL(10,4)) AS pct_of_signups
+FROM stages ORDER BY segment_type, segment_value ASC NULLS FIRST, stage_order

@@ -1,0 +1,22 @@
+, c AS (
+  SELECT count(*) FILTER (WHERE is_eligible) AS elig,
+         count(*) FILTER (WHERE is_eligible AND is_activated) AS act,
+         count(*) FILTER (WHERE is_eligible AND converted) AS conv,
+         count(*) FILTER (WHERE is_eligible AND retained_week_4) AS ret,
+         count(*) FILTER (WHERE is_eligible AND is_activated AND used_core_feature) AS core
+  FROM user_funnel
+), k AS (
+  SELECT 'Activation rate' AS metric_name, 1 AS display_order, act AS n, elig AS d, 'Eligible users' AS denominator_label,
+         'Eligible users who completed onboarding within 7 days of signup' AS definition FROM c
+  UNION ALL SELECT 'Conversion rate', 2, conv, elig, 'Eligible users',
+         'Eligible users who started a paid subscription within 28 days of signup' FROM c
+  UNION ALL SELECT 'Week-4 retention', 3, ret, elig, 'Eligible users',
+         'Eligible users with any activity other than a cancellation on days 22 to 28' FROM c
+  UNION ALL SELECT 'Core feature adoption', 4, core, act, 'Activated users',
+         'Eligible activated users who used the core feature within 28 days of signup' FROM c
+)
+SELECT metric_name, CAST(display_order AS INTEGER) AS display_order,
+       CASE WHEN d = 0 THEN NULL
+            ELSE CAST(CAST((20000 * n + d) // (2 * d) AS DECIMAL(18,0)) / 10000 AS DECIMAL(10,4)) END AS metric_value,
+       CAST(d AS BIGINT) AS denominator, denominator_label, definition
+FROM k ORDER BY display_order

@@ -1,0 +1,8 @@
+, sizes AS (
+  SELECT CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month, max(signup_date) AS last_signup
+  FROM acc GROUP BY 1
+)
+SELECT s.cohort_month, CAST(w.week_number AS INTEGER) AS week_number
+FROM sizes s CROSS JOIN (SELECT CAST(unnest(range(1, 9)) AS INTEGER) AS week_number) w CROSS JOIN horizon h
+WHERE s.last_signup + 7 * w.week_number <= h.data_end
+ORDER BY 1, 2

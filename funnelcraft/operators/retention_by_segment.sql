@@ -1,0 +1,11 @@
+, e AS (SELECT * FROM user_funnel WHERE is_eligible),
+seg AS (
+  SELECT 'acquisition_channel' AS segment_type, acquisition_channel AS segment_value, count(*) AS n,
+         count(*) FILTER (WHERE retained_week_4) AS k FROM e GROUP BY 2
+  UNION ALL SELECT 'device', device, count(*), count(*) FILTER (WHERE retained_week_4) FROM e GROUP BY 2
+  UNION ALL SELECT 'plan', plan, count(*), count(*) FILTER (WHERE retained_week_4) FROM e GROUP BY 2
+  UNION ALL SELECT 'company_size', company_size, count(*), count(*) FILTER (WHERE retained_week_4) FROM e GROUP BY 2
+)
+SELECT segment_type, segment_value, CAST(n AS BIGINT) AS eligible_users, CAST(k AS BIGINT) AS retained_users,
+       CAST(CAST((20000 * k + n) // (2 * n) AS DECIMAL(18,0)) / 10000 AS DECIMAL(10,4)) AS retention_rate
+FROM seg ORDER BY segment_type, segment_value ASC NULLS FIRST

@@ -1,0 +1,8 @@
+, counted AS (
+  SELECT a.user_id, count(DISTINCT e.event_id) AS n
+  FROM acc a JOIN ev e ON e.user_id = a.user_id
+  WHERE e.name <> 'subscription_cancelled' AND e.d - a.signup_date BETWEEN 22 AND 28
+  GROUP BY a.user_id
+)
+SELECT a.user_id, CAST(coalesce(c.n, 0) AS BIGINT) AS window_events, coalesce(c.n, 0) > 0 AS retained
+FROM acc a LEFT JOIN counted c ON c.user_id = a.user_id
