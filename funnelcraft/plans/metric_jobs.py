@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcraft.operators import metrics, model as m, retention
 from funnelcraft.plans.inputs import events, model, users
+from funnelcraft.sources.tables import new_work_dir
 
 
 def data_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +37,21 @@ def user_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return model(spark, data_dir).user_funnel
 
 
+def build_user_funnel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the per-user table, publish it as ``user_funnel`` and return it.
+
+    The horizon is computed once inside the plan. The table is written to a
+    fresh folder (replacing nothing another run is reading) and the view is
+    re-pointed at it, so every later job reads the stored copy.
+    """
+    out_dir = out_dir or new_work_dir(spark, "user_funnel")
+    path = os.path.join(out_dir, "user_funnel")
+    user_funnel(spark, data_dir).write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
+    stored.createOrReplaceTempView("user_funnel")
+    return stored
+
+
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four headline rates over eligible (and activated) users."""
     return metrics.kpi_summary(user_funnel(spark, data_dir))

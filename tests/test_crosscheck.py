@@ -3,7 +3,7 @@
 import pytest
 
 from funnelcraft.crosscheck import crosscheck_names, crosscheck_sql
-from funnelcraft.plans import metric_jobs
+from funnelcraft.plans import metric_jobs, quality_jobs
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 JOBS = {
@@ -11,7 +11,7 @@ JOBS = {
     "first_milestones": metric_jobs.first_milestones,
     "week4_activity": metric_jobs.week4_activity,
     "eligible_cohort": metric_jobs.eligible_cohort,
-    "build_user_funnel": metric_jobs.user_funnel,
+    "build_user_funnel": metric_jobs.build_user_funnel,
     "kpi_summary": metric_jobs.kpi_summary,
     "funnel": metric_jobs.funnel,
     "cohort_sizes": metric_jobs.cohort_sizes,
@@ -25,6 +25,22 @@ JOBS = {
     "top_segments": metric_jobs.top_segments,
     "funnel_by_segment": metric_jobs.funnel_by_segment,
     "retention_by_segment": metric_jobs.retention_by_segment,
+    "duplicate_users": quality_jobs.duplicate_users,
+    "duplicate_events": quality_jobs.duplicate_events,
+    "null_user_fields": quality_jobs.null_user_fields,
+    "null_event_fields": quality_jobs.null_event_fields,
+    "orphan_events": quality_jobs.orphan_events,
+    "events_before_signup": quality_jobs.events_before_signup,
+    "events_outside_window": quality_jobs.events_outside_window,
+    "users_missing_signup": quality_jobs.users_missing_signup,
+    "completed_before_started": quality_jobs.completed_before_started,
+    "integrity_report": quality_jobs.integrity_report,
+    "domain_violations": quality_jobs.domain_violations,
+    "volume_profile": quality_jobs.volume_profile,
+    "event_mix": quality_jobs.event_mix,
+    "segment_distribution": quality_jobs.segment_distribution,
+    "table_counts": quality_jobs.table_counts,
+    "quarantine_bad_events": quality_jobs.quarantine_bad_events,
 }
 
 
