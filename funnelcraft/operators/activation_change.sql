@@ -1,0 +1,18 @@
+, m AS (
+  SELECT signup_month, strftime(signup_month, '%b %Y') AS month_label, count(*) AS signups,
+         count(*) FILTER (WHERE is_eligible) AS elig, count(*) FILTER (WHERE is_eligible AND is_activated) AS act
+  FROM user_funnel GROUP BY 1
+), r AS (
+  SELECT *, CASE WHEN elig = 0 THEN NULL
+                 ELSE CAST(CAST((20000 * act + elig) // (2 * elig) AS DECIMAL(18,0)) / 10000 AS DECIMAL(10,4)) END AS rate
+  FROM m
+), q AS (SELECT * FROM r WHERE elig > 0),
+fl AS (SELECT (SELECT signups FROM q ORDER BY signup_month LIMIT 1) AS fs,
+              (SELECT signups FROM q ORDER BY signup_month DESC LIMIT 1) AS ls,
+              (SELECT month_label FROM q ORDER BY signup_month LIMIT 1) AS fm,
+              (SELECT month_label FROM q ORDER BY signup_month DESC LIMIT 1) AS lm,
+              (SELECT rate FROM q ORDER BY signup_month LIMIT 1) AS fr,
+              (SELECT rate FROM q ORDER BY signup_month DESC LIMIT 1) AS lr,
+              (SELECT count(*) FROM q) AS nq)
+SELECT CAST(printf('%.1f', (CAST(lr AS DOUBLE) - CAST(fr AS DOUBLE)) * 100.0) AS DOUBLE) + 0.0 AS change_pp
+FROM fl WHERE nq > 0

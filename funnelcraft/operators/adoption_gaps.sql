@@ -1,0 +1,12 @@
+, g AS (
+  SELECT adopted_core_feature_early AS early, count(*) AS users, count(*) FILTER (WHERE retained_week_4) AS ret,
+         count(*) FILTER (WHERE converted) AS conv
+  FROM user_funnel WHERE is_eligible AND is_activated GROUP BY 1
+), r AS (
+  SELECT early, CAST(CAST((20000 * conv + users) // (2 * users) AS DECIMAL(18,0)) / 10000 AS DECIMAL(10,4)) AS cr,
+         CAST(CAST((20000 * ret + users) // (2 * users) AS DECIMAL(18,0)) / 10000 AS DECIMAL(10,4)) AS rr
+  FROM g
+)
+SELECT CAST(printf('%.1f', (CAST(e.cr AS DOUBLE) - CAST(o.cr AS DOUBLE)) * 100.0) AS DOUBLE) + 0.0 AS conversion_gap_pp,
+       CAST(printf('%.1f', (CAST(e.rr AS DOUBLE) - CAST(o.rr AS DOUBLE)) * 100.0) AS DOUBLE) + 0.0 AS retention_gap_pp
+FROM r e, r o WHERE e.early AND NOT o.early

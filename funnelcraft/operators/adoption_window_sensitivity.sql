@@ -1,0 +1,16 @@
+, base AS (
+  SELECT u.*, CAST(p.f_core AS DATE) - u.signup_date AS core_day
+  FROM user_funnel u LEFT JOIN per_user p ON p.user_id = u.user_id
+  WHERE u.is_eligible AND u.is_activated
+), g AS (
+  SELECT w.window_days, coalesce(core_day <= w.window_days, false) AS adopted, count(*) AS users,
+         count(*) FILTER (WHERE converted) AS conv, count(*) FILTER (WHERE retained_week_4) AS ret
+  FROM base CROSS JOIN (SELECT 7 AS window_days UNION ALL SELECT 28) w
+  GROUP BY 1, 2
+)
+SELECT CAST(window_days AS INTEGER) AS window_days, adopted, CAST(users AS BIGINT) AS users,
+       CAST(conv AS BIGINT) AS converted_users,
+       CAST(CAST((20000 * conv + users) // (2 * users) AS DECIMAL(18,0)) / 10000 AS DECIMAL(10,4)) AS conversion_rate,
+       CAST(ret AS BIGINT) AS retained_week_4_users,
+       CAST(CAST((20000 * ret + users) // (2 * users) AS DECIMAL(18,0)) / 10000 AS DECIMAL(10,4)) AS week_4_retention_rate
+FROM g ORDER BY window_days, adopted DESC

@@ -1,0 +1,23 @@
+, cells AS (
+  SELECT acquisition_channel, device, count(*) AS n, count(*) FILTER (WHERE is_activated) AS act,
+         count(*) FILTER (WHERE converted) AS conv
+  FROM user_funnel WHERE is_eligible GROUP BY 1, 2
+), overall AS (SELECT sum(n) AS all_n, sum(act) AS all_act FROM cells),
+kept AS (
+  SELECT c.*, CAST(1000 * (c.act * o.all_n - o.all_act * c.n) AS HUGEINT) AS gnum, CAST(c.n * o.all_n AS HUGEINT) AS gden
+  FROM cells c CROSS JOIN overall o WHERE c.n >= 100
+), board AS (
+  SELECT acquisition_channel || ' / ' || device AS segment_combination, CAST(n AS BIGINT) AS eligible_users,
+         CAST(CAST((20000 * act + n) // (2 * n) AS DECIMAL(18,0)) / 10000 AS DECIMAL(10,4)) AS activation_rate,
+         CAST(CAST((20000 * conv + n) // (2 * n) AS DECIMAL(18,0)) / 10000 AS DECIMAL(10,4)) AS conversion_rate,
+         CAST(sign(gnum) * ((2 * abs(gnum) + gden) // (2 * gden)) / 10.0 AS DECIMAL(6,1)) AS gap_vs_overall_pp,
+         CAST((SELECT count(*) FROM kept k2 WHERE k2.act * kept.n > kept.act * k2.n) + 1 AS BIGINT) AS activation_rank
+  FROM kept
+), ranked AS (
+  SELECT *, row_number() OVER (ORDER BY activation_rate DESC, segment_combination ASC NULLS FIRST) AS rn,
+         count(*) OVER () AS total FROM board
+)
+, worst AS (SELECT * FROM ranked ORDER BY activation_rate ASC, segment_combination ASC NULLS FIRST LIMIT 1)
+SELECT b.segment_combination AS best_combination, w.segment_combination AS worst_combination,
+       CAST(printf('%.1f', (CAST(b.activation_rate AS DOUBLE) - CAST(w.activation_rate AS DOUBLE)) * 100.0) AS DOUBLE) + 0.0 AS spread_pp
+FROM ranked b, worst w WHERE b.rn = 1

@@ -105,9 +105,15 @@ def milestone_times(days: DataFrame, spec: FunnelSpec = DEFAULT_SPEC,
     return days.groupBy(*keys).agg(*aggs)
 
 
-def milestone_flags(times: DataFrame, end: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Turn first milestone times into the eight flags of the per-user table."""
+def milestone_flags(times: DataFrame, end: DataFrame, spec: FunnelSpec = DEFAULT_SPEC,
+                    keep_times: bool = False) -> DataFrame:
+    """Turn first milestone times into the eight flags of the per-user table.
+
+    With ``keep_times`` the milestone times stay beside the flags.
+    """
     first = {name: F.col(f"first_{name}") for name, _ in spec.milestones}
+    extra = ([f"first_{name}" for name, _ in spec.milestones] + ["last_core_use_in_window"]
+             if keep_times else [])
     eligible = F.col("signup_date") <= F.date_sub(F.col("data_end"), spec.eligibility_days)
     return (times.crossJoin(F.broadcast(end))
             .select(
@@ -122,6 +128,7 @@ def milestone_flags(times: DataFrame, end: DataFrame, spec: FunnelSpec = DEFAULT
                 _reached(first["onboarding_completed"], spec.activation_days).alias("is_activated"),
                 _reached(first["core_feature_used"], spec.early_adoption_days).alias("adopted_core_feature_early"),
                 F.col("window_active").alias("retained_week_4"),
+                *extra,
             ))
 
 
@@ -146,6 +153,11 @@ class FunnelModel:
     def user_funnel(self) -> DataFrame:
         return milestone_flags(self.times, self.data_end, self.spec)
 
+    @property
+    def enriched(self) -> DataFrame:
+        """Per account: milestone times, last in-window core use and all eight flags."""
+        return milestone_flags(self.times, self.data_end, self.spec, keep_times=True)
+
 
 def user_funnel(users: DataFrame, events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """The per-user table: attributes, signup month and eight milestone flags."""

@@ -1,0 +1,15 @@
+, j AS (SELECT u.*, p.f_started, p.f_completed, p.f_core, p.f_sub
+        FROM user_funnel u LEFT JOIN per_user p ON p.user_id = u.user_id),
+pairs AS (
+  SELECT 1 AS pair_order, 'onboarding_started' AS earlier_event, 'onboarding_completed' AS later_event,
+         count(*) FILTER (WHERE is_eligible AND completed_onboarding AND (f_started IS NULL OR f_started > f_completed)) AS users
+  FROM j
+  UNION ALL SELECT 2, 'onboarding_completed', 'core_feature_used',
+         count(*) FILTER (WHERE is_eligible AND used_core_feature AND (f_completed IS NULL OR f_completed > f_core)) FROM j
+  UNION ALL SELECT 3, 'core_feature_used', 'subscription_started',
+         count(*) FILTER (WHERE is_eligible AND converted AND (f_core IS NULL OR f_core > f_sub)) FROM j
+), el AS (SELECT count(*) FILTER (WHERE is_eligible) AS n FROM user_funnel)
+SELECT CAST(pair_order AS INTEGER) AS pair_order, earlier_event, later_event, CAST(users AS BIGINT) AS users,
+       CASE WHEN n = 0 THEN NULL
+            ELSE CAST(CAST((20000 * users + n) // (2 * n) AS DECIMAL(18,0)) / 10000 AS DECIMAL(10,4)) END AS pct_of_eligible
+FROM pairs, el ORDER BY pair_order

@@ -1,0 +1,15 @@
+, core_uses AS (
+  SELECT a.user_id, e.ts FROM acc a JOIN ev e ON e.user_id = a.user_id
+  WHERE e.name = 'core_feature_used' AND e.d - a.signup_date <= 28
+), per AS (
+  SELECT u.user_id, count(c.ts) AS uses,
+         count(c.ts) FILTER (WHERE c.ts >= p.f_completed) AS after_uses,
+         min(c.ts) AS first_use, any_value(p.f_completed) AS done
+  FROM user_funnel u LEFT JOIN core_uses c ON c.user_id = u.user_id
+  LEFT JOIN per_user p ON p.user_id = u.user_id
+  WHERE u.is_eligible GROUP BY u.user_id
+)
+SELECT CAST(count(*) FILTER (WHERE uses > 0) AS BIGINT) AS reached_core,
+       CAST(count(*) FILTER (WHERE after_uses > 0) AS BIGINT) AS any_use_after_onboarding,
+       CAST(count(*) FILTER (WHERE uses > 0 AND first_use >= done) AS BIGINT) AS first_use_after_onboarding
+FROM per

@@ -1,0 +1,17 @@
+, e AS (SELECT * FROM user_funnel WHERE is_eligible),
+seg AS (
+  SELECT 'Acquisition channel' AS segment_type, acquisition_channel AS segment_value, count(*) AS n,
+         count(*) FILTER (WHERE is_activated) AS k FROM e GROUP BY acquisition_channel
+  UNION ALL SELECT 'Device', device, count(*), count(*) FILTER (WHERE is_activated) FROM e GROUP BY device
+  UNION ALL SELECT 'Signup plan', plan, count(*), count(*) FILTER (WHERE is_activated) FROM e GROUP BY plan
+), tot AS (SELECT count(*) AS t FROM e),
+r AS (
+  SELECT segment_type, segment_value, n, k,
+         CAST(CAST((20000 * k + n) // (2 * n) AS DECIMAL(18,0)) / 10000 AS DECIMAL(10,4)) AS rate,
+         CAST(CAST((20000 * n + t) // (2 * t) AS DECIMAL(18,0)) / 10000 AS DECIMAL(10,4)) AS share
+  FROM seg CROSS JOIN tot
+)
+SELECT segment_type, segment_value, CAST(n AS BIGINT) AS eligible_users, CAST(k AS BIGINT) AS activated_users,
+       CAST(printf('%.1f', CAST(rate AS DOUBLE) * 100.0) AS DOUBLE) + 0.0 AS activation_rate,
+       CAST(printf('%.1f', CAST(share AS DOUBLE) * 100.0) AS DOUBLE) + 0.0 AS share_of_signups
+FROM r ORDER BY segment_type, rate DESC, segment_value ASC NULLS FIRST

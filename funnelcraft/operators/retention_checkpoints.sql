@@ -1,0 +1,23 @@
+, sizes AS (
+  SELECT CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month, count(*) AS cohort_users,
+         max(signup_date) AS last_signup
+  FROM acc GROUP BY 1
+), cells AS (
+  SELECT s.cohort_month, s.cohort_users, w.week_number
+  FROM sizes s CROSS JOIN (SELECT CAST(unnest(range(1, 9)) AS INTEGER) AS week_number) w CROSS JOIN horizon h
+  WHERE s.last_signup + 7 * w.week_number <= h.data_end
+), hits AS (
+  SELECT c.cohort_month, c.week_number, count(DISTINCT a.user_id) AS retained
+  FROM cells c
+  JOIN acc a ON CAST(date_trunc('month', a.signup_date) AS DATE) = c.cohort_month
+  JOIN ev e ON e.user_id = a.user_id AND e.name <> 'subscription_cancelled'
+       AND e.d - a.signup_date BETWEEN 7 * c.week_number - 6 AND 7 * c.week_number
+  GROUP BY 1, 2
+)
+SELECT c.cohort_month, strftime(c.cohort_month, '%b %Y') AS cohort_label, CAST(c.week_number AS INTEGER) AS week_number,
+       CAST(c.cohort_users AS BIGINT) AS cohort_users, CAST(coalesce(h.retained, 0) AS BIGINT) AS retained_users,
+       CAST(CAST((20000 * coalesce(h.retained, 0) + c.cohort_users) // (2 * c.cohort_users) AS DECIMAL(18,0)) / 10000
+            AS DECIMAL(10,4)) AS retention_rate
+FROM cells c LEFT JOIN hits h ON h.cohort_month = c.cohort_month AND h.week_number = c.week_number
+WHERE c.week_number IN (1, 4)
+ORDER BY 1, 3

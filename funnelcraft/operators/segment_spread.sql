@@ -1,0 +1,12 @@
+, e AS (SELECT * FROM user_funnel WHERE is_eligible),
+seg AS (
+  SELECT 'Acquisition channel' AS segment_type, acquisition_channel AS v, count(*) AS n,
+         count(*) FILTER (WHERE is_activated) AS k FROM e GROUP BY 2
+  UNION ALL SELECT 'Device', device, count(*), count(*) FILTER (WHERE is_activated) FROM e GROUP BY 2
+), r AS (SELECT segment_type, v, CAST(CAST((20000 * k + n) // (2 * n) AS DECIMAL(18,0)) / 10000 AS DECIMAL(10,4)) AS rate FROM seg),
+b AS (SELECT *, row_number() OVER (PARTITION BY segment_type ORDER BY rate DESC, v ASC NULLS FIRST) AS rb,
+             row_number() OVER (PARTITION BY segment_type ORDER BY rate ASC, v ASC NULLS FIRST) AS rw FROM r)
+SELECT x.segment_type, x.v AS best_value, y.v AS worst_value,
+       CAST(printf('%.1f', (CAST(x.rate AS DOUBLE) - CAST(y.rate AS DOUBLE)) * 100.0) AS DOUBLE) + 0.0 AS gap_pp
+FROM b x JOIN b y ON x.segment_type = y.segment_type AND x.rb = 1 AND y.rw = 1
+ORDER BY 1

@@ -1,0 +1,16 @@
+, s AS (
+  SELECT 1 AS k, count(*) FILTER (WHERE is_eligible) AS users, 'Signed up' AS stage_name FROM user_funnel
+  UNION ALL SELECT 2, count(*) FILTER (WHERE is_eligible AND started_onboarding), 'Started onboarding' FROM user_funnel
+  UNION ALL SELECT 3, count(*) FILTER (WHERE is_eligible AND completed_onboarding), 'Completed onboarding' FROM user_funnel
+  UNION ALL SELECT 4, count(*) FILTER (WHERE is_eligible AND used_core_feature), 'Used core feature' FROM user_funnel
+  UNION ALL SELECT 5, count(*) FILTER (WHERE is_eligible AND converted), 'Started subscription' FROM user_funnel
+), p AS (
+  SELECT s.k, s.stage_name, s.users, prev.users - s.users AS lost,
+         CASE WHEN prev.users = 0 THEN NULL
+              ELSE CAST(CAST((20000 * s.users + prev.users) // (2 * prev.users) AS DECIMAL(18,0)) / 10000 AS DECIMAL(10,4)) END AS pass
+  FROM s JOIN s prev ON prev.k = s.k - 1
+)
+SELECT c.stage_name, c.pass AS pct_of_previous_stage, CAST(c.lost AS BIGINT) AS users_lost,
+       (SELECT n.pass FROM p n WHERE n.k = c.k + 1) AS next_stage_pass_rate
+FROM p c WHERE c.k IN (2, 3, 4) AND c.pass IS NOT NULL
+ORDER BY c.pass, c.k LIMIT 1

@@ -1,0 +1,11 @@
+, m AS (
+  SELECT signup_month, count(*) FILTER (WHERE is_eligible) AS elig,
+         count(*) FILTER (WHERE is_eligible AND is_activated) AS act
+  FROM user_funnel GROUP BY 1
+), r AS (
+  SELECT *, CASE WHEN elig = 0 THEN NULL
+                 ELSE CAST(CAST((20000 * act + elig) // (2 * elig) AS DECIMAL(18,0)) / 10000 AS DECIMAL(10,4)) END AS rate
+  FROM m
+), d AS (SELECT *, (rate - lag(rate) OVER (ORDER BY signup_month)) * 100 AS diff FROM r)
+SELECT CAST(min(CAST(sign(diff) * floor(abs(diff) * 10 + 0.5) / 10 AS DECIMAL(6,1))) AS DOUBLE) AS worst_change_pp
+FROM d WHERE elig > 0

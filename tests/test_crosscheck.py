@@ -3,7 +3,7 @@
 import pytest
 
 from funnelcraft.crosscheck import crosscheck_names, crosscheck_sql
-from funnelcraft.plans import metric_jobs, quality_jobs
+from funnelcraft.plans import insight_jobs, metric_jobs, quality_jobs
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 JOBS = {
@@ -41,6 +41,20 @@ JOBS = {
     "segment_distribution": quality_jobs.segment_distribution,
     "table_counts": quality_jobs.table_counts,
     "quarantine_bad_events": quality_jobs.quarantine_bad_events,
+    "ordered_funnel": insight_jobs.ordered_funnel,
+    "order_violations": insight_jobs.order_violations,
+    "adoption_window_sensitivity": insight_jobs.adoption_window_sensitivity,
+    "signup_growth": insight_jobs.signup_growth,
+    "activation_change": insight_jobs.activation_change,
+    "worst_monthly_drop": insight_jobs.worst_monthly_drop,
+    "worst_funnel_step": insight_jobs.worst_funnel_step,
+    "segment_spread": insight_jobs.segment_spread,
+    "combo_spread": insight_jobs.combo_spread,
+    "adoption_gaps": insight_jobs.adoption_gaps,
+    "leaderboard_extremes": insight_jobs.leaderboard_extremes,
+    "retention_checkpoints": insight_jobs.retention_checkpoints,
+    "percent_rates": insight_jobs.percent_rates,
+    "metrics_as_of": insight_jobs.metrics_as_of,
 }
 
 
