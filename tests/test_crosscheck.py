@@ -3,7 +3,7 @@
 import pytest
 
 from funnelcraft.crosscheck import crosscheck_names, crosscheck_sql
-from funnelcraft.plans import insight_jobs, metric_jobs, quality_jobs
+from funnelcraft.plans import insight_jobs, metric_jobs, quality_jobs, text_jobs
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 JOBS = {
@@ -55,6 +55,8 @@ JOBS = {
     "retention_checkpoints": insight_jobs.retention_checkpoints,
     "percent_rates": insight_jobs.percent_rates,
     "metrics_as_of": insight_jobs.metrics_as_of,
+    "extract_numbers": text_jobs.extract_numbers,
+    "brief_token_budget": text_jobs.brief_token_budget,
 }
 
 
