@@ -3,7 +3,7 @@
 import pytest
 
 from funnelcraft.crosscheck import crosscheck_names, crosscheck_sql
-from funnelcraft.plans import insight_jobs, metric_jobs, quality_jobs, text_jobs
+from funnelcraft.plans import insight_jobs, io_jobs, metric_jobs, quality_jobs, text_jobs
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 JOBS = {
@@ -57,6 +57,17 @@ JOBS = {
     "metrics_as_of": insight_jobs.metrics_as_of,
     "extract_numbers": text_jobs.extract_numbers,
     "brief_token_budget": text_jobs.brief_token_budget,
+    "incremental_event_merge": io_jobs.incremental_event_merge,
+    "latest_user_rows": io_jobs.latest_user_rows,
+    "rebuild_tables": io_jobs.rebuild_tables,
+    "write_raw_csv": io_jobs.write_raw_csv,
+    "load_validated_tables": io_jobs.load_validated_tables,
+}
+
+
+TIES_ANY = {
+    "incremental_event_merge": ("app_events", ("event_id", "received_at")),
+    "latest_user_rows": ("app_users", ("user_id", "exported_at")),
 }
 
 
@@ -72,6 +83,17 @@ def test_job_matches_statement(spark, name, folder):
     if name not in crosscheck_names():
         pytest.skip("no statement")
     data_dir = os.path.join(data_root(), folder)
-    got = rows_of_spark(JOBS[name](spark, data_dir))
+    result = JOBS[name](spark, data_dir)
+    if name in TIES_ANY:
+        # "ties: any row" - compare keys and ordering values, and check that
+        # every chosen row is one of the tied input rows.
+        key_cols = TIES_ANY[name][1]
+        got = rows_of_spark(result.select(*key_cols))
+        want = rows_of_duck(duck(data_dir), f"SELECT {', '.join(key_cols)} FROM ({crosscheck_sql(name)}) q")
+        assert_same_rows(got, want)
+        source = spark.read.parquet(os.path.join(data_dir, TIES_ANY[name][0] + ".parquet"))
+        assert result.subtract(source.select(*result.columns)).count() == 0
+        return
+    got = rows_of_spark(result)
     want = rows_of_duck(duck(data_dir), crosscheck_sql(name))
     assert_same_rows(got, want)
