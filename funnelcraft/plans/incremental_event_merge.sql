@@ -1,4 +1,5 @@
 -- standalone
-SELECT event_id, arg_max(user_id, received_at) AS user_id, arg_max(event_timestamp, received_at) AS event_timestamp,
-       arg_max(event_name, received_at) AS event_name, max(received_at) AS received_at
-FROM app_events WHERE event_id IS NOT NULL GROUP BY event_id
+SELECT event_id, user_id, event_timestamp, event_name, received_at
+FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at DESC) AS rn
+      FROM app_events WHERE event_id IS NOT NULL) ranked
+WHERE rn = 1

@@ -1,11 +1,21 @@
 """Every job that has a DuckDB statement returns the same rows as the statement."""
 
+import tempfile
+
 import pytest
 
 from funnelcraft.crosscheck import crosscheck_names, crosscheck_sql
 from funnelcraft.plans import insight_jobs, io_jobs, metric_jobs, quality_jobs, text_jobs
+from funnelcraft.streaming import jobs as stream_jobs
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
+def _fresh(job):
+    """A streaming job run with its own new checkpoint folder."""
+    def run(spark, data_dir):
+        return job(spark, data_dir, tempfile.mkdtemp(prefix="stream-test-"))
+    return run
+
+
 JOBS = {
     "data_end": metric_jobs.data_end,
     "first_milestones": metric_jobs.first_milestones,
@@ -62,12 +72,18 @@ JOBS = {
     "rebuild_tables": io_jobs.rebuild_tables,
     "write_raw_csv": io_jobs.write_raw_csv,
     "load_validated_tables": io_jobs.load_validated_tables,
+    "stream_event_ingest": _fresh(stream_jobs.stream_event_ingest),
+    "stream_event_mix": _fresh(stream_jobs.stream_event_mix),
+    "stream_daily_active_users": _fresh(stream_jobs.stream_daily_active_users),
+    "stream_first_milestones": _fresh(stream_jobs.stream_first_milestones),
+    "stream_user_funnel": _fresh(stream_jobs.stream_user_funnel),
 }
 
 
 TIES_ANY = {
     "incremental_event_merge": ("app_events", ("event_id", "received_at")),
     "latest_user_rows": ("app_users", ("user_id", "exported_at")),
+    "stream_event_ingest": ("app_events", ("event_id", "received_at")),
 }
 
 
@@ -92,7 +108,8 @@ def test_job_matches_statement(spark, name, folder):
         want = rows_of_duck(duck(data_dir), f"SELECT {', '.join(key_cols)} FROM ({crosscheck_sql(name)}) q")
         assert_same_rows(got, want)
         source = spark.read.parquet(os.path.join(data_dir, TIES_ANY[name][0] + ".parquet"))
-        assert result.subtract(source.select(*result.columns)).count() == 0
+        shared = [c for c in result.columns if c in source.columns]
+        assert result.select(*shared).subtract(source.select(*shared)).count() == 0
         return
     got = rows_of_spark(result)
     want = rows_of_duck(duck(data_dir), crosscheck_sql(name))
