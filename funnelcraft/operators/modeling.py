@@ -29,7 +29,7 @@ def _encoders(columns, drop_last: bool):
     otherwise every level keeps a slot and unseen values get a spare one.
     """
     order = "frequencyAsc" if drop_last else "frequencyDesc"
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep",
+    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="error" if drop_last else "keep",
                               stringOrderType=order) for c in columns]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in columns], outputCols=[f"{c}_oh" for c in columns],
                             dropLast=drop_last, handleInvalid="error" if drop_last else "keep")
