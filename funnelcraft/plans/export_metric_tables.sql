@@ -1,0 +1,23 @@
+, e AS (SELECT * FROM user_funnel WHERE is_eligible),
+sizes AS (
+  SELECT CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month, max(signup_date) AS last_signup
+  FROM acc GROUP BY 1
+), cells AS (
+  SELECT count(*) AS n FROM sizes s CROSS JOIN (SELECT CAST(unnest(range(1, 9)) AS INTEGER) AS w) w
+  CROSS JOIN horizon h WHERE s.last_signup + 7 * w.w <= h.data_end
+), counts AS (
+  SELECT 1 AS position, 'kpi_summary' AS table_name, 4 AS rows
+  UNION ALL SELECT 2, 'funnel', 5
+  UNION ALL SELECT 3, 'cohort_retention', (SELECT n FROM cells)
+  UNION ALL SELECT 4, 'segment_activation', (SELECT count(DISTINCT acquisition_channel) + max(CASE WHEN acquisition_channel IS NULL THEN 1 ELSE 0 END)
+      + count(DISTINCT device) + max(CASE WHEN device IS NULL THEN 1 ELSE 0 END)
+      + count(DISTINCT plan) + max(CASE WHEN plan IS NULL THEN 1 ELSE 0 END) FROM e)
+  UNION ALL SELECT 5, 'segment_conversion', (SELECT count(DISTINCT acquisition_channel) + max(CASE WHEN acquisition_channel IS NULL THEN 1 ELSE 0 END)
+      + count(DISTINCT plan) + max(CASE WHEN plan IS NULL THEN 1 ELSE 0 END)
+      + count(DISTINCT company_size) + max(CASE WHEN company_size IS NULL THEN 1 ELSE 0 END) FROM e)
+  UNION ALL SELECT 6, 'feature_adoption', (SELECT count(DISTINCT adopted_core_feature_early) FROM e WHERE is_activated)
+  UNION ALL SELECT 7, 'monthly_trends', (SELECT count(DISTINCT signup_month) FROM user_funnel)
+  UNION ALL SELECT 8, 'top_segments', (SELECT count(*) FROM (SELECT acquisition_channel, device FROM e
+      GROUP BY 1, 2 HAVING count(*) >= 100) t)
+)
+SELECT CAST(position AS INTEGER) AS position, table_name, CAST(rows AS BIGINT) AS rows FROM counts ORDER BY position

@@ -122,8 +122,9 @@ def kpi_daily_backfill(spark: SparkSession, data_dir: str, history_dir: str | No
     try:
         stored = spark.read.parquet(history_dir)
         done = {r.as_of for r in stored.select("as_of").distinct().collect()}
-    except Exception as exc:  # no history yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+    except Exception as exc:
+        # no history yet: the folder is missing or holds no table
+        if not any(m in str(exc) for m in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
             raise
     todo = [d for d in wanted if d not in done]
     if todo:

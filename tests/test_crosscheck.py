@@ -5,7 +5,7 @@ import tempfile
 import pytest
 
 from funnelcraft.crosscheck import crosscheck_names, crosscheck_sql
-from funnelcraft.plans import insight_jobs, io_jobs, metric_jobs, quality_jobs, text_jobs
+from funnelcraft.plans import insight_jobs, io_jobs, metric_jobs, prep_jobs, quality_jobs, text_jobs
 from funnelcraft.streaming import jobs as stream_jobs
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -16,6 +16,13 @@ def _fresh(job):
     return run
 
 
+def _fresh_history(job):
+    """The backfill run with its own new history folder."""
+    def run(spark, data_dir):
+        return job(spark, data_dir, tempfile.mkdtemp(prefix="history-test-"))
+    return run
+
+
 JOBS = {
     "data_end": metric_jobs.data_end,
     "first_milestones": metric_jobs.first_milestones,
@@ -72,6 +79,11 @@ JOBS = {
     "rebuild_tables": io_jobs.rebuild_tables,
     "write_raw_csv": io_jobs.write_raw_csv,
     "load_validated_tables": io_jobs.load_validated_tables,
+    "resequence_users": prep_jobs.resequence_users,
+    "resequence_events": prep_jobs.resequence_events,
+    "score_propensity": prep_jobs.score_propensity,
+    "export_metric_tables": io_jobs.export_metric_tables,
+    "kpi_daily_backfill": _fresh_history(insight_jobs.kpi_daily_backfill),
     "stream_event_ingest": _fresh(stream_jobs.stream_event_ingest),
     "stream_event_mix": _fresh(stream_jobs.stream_event_mix),
     "stream_daily_active_users": _fresh(stream_jobs.stream_daily_active_users),
