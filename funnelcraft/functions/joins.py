@@ -15,3 +15,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def with_scalars(df: DataFrame, *one_row: DataFrame) -> DataFrame:
+    """Attach the columns of one-row frames (global aggregates) to every row of ``df``.
+
+    Each frame becomes one scalar subquery returning a struct, so no join is
+    planned and Spark fails the query if a frame ever yields more than one
+    row. An empty frame gives NULL columns.
+    """
+    for i, one in enumerate(one_row):
+        tmp = f"_scalar_{i}"
+        names = one.columns
+        value = one.select(F.struct(*names).alias(tmp)).scalar()
+        df = df.withColumn(tmp, value).select(
+            *[c for c in df.columns if c != tmp], *[F.col(f"{tmp}.{n}").alias(n) for n in names])
+    return df

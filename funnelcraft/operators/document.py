@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelcraft.functions.joins import with_scalars
 from funnelcraft.functions.rounding import report_percent
 from funnelcraft.operators import insights
 from funnelcraft.operators.metrics import EARLY_GROUP
@@ -53,7 +54,7 @@ def metrics_document(uf: DataFrame, kpis: DataFrame, funnel: DataFrame, trend: D
                       F.count_if(F.coalesce(F.col("is_eligible"), F.lit(False))).alias("eligible_users"),
                       F.date_format(F.min("signup_month"), "MMM yyyy").alias("_first"),
                       F.date_format(F.max("signup_month"), "MMM yyyy").alias("_last"))
-               .crossJoin(data_end)
+               .transform(lambda d: with_scalars(d, data_end))
                .select(F.struct("users", "eligible_users",
                                 F.concat(F.col("_first"), F.lit(" to "), F.col("_last")).alias("date_range"),
                                 F.date_format("data_end", "yyyy-MM-dd").alias("data_end")).alias("dataset")))
@@ -95,28 +96,26 @@ def metrics_document(uf: DataFrame, kpis: DataFrame, funnel: DataFrame, trend: D
     spread = insights.segment_spread(activation)
     gaps = insights.adoption_gaps(adoption)
     worst = insights.worst_funnel_step(funnel)
-    derived = (insights.signup_growth(trend)
-               .agg(F.first(F.struct("growth_pct", "months")).alias("signup_growth"))
-               .crossJoin(insights.activation_change(trend).agg(F.first("change_pp").alias("activation_change_pp")))
-               .crossJoin(insights.worst_monthly_drop(trend))
-               .crossJoin(worst.agg(F.first(F.struct(
-                   "stage_name", F.col("pct_of_previous_stage").cast("double").alias("pass_rate"),
-                   "users_lost", F.col("next_stage_pass_rate").cast("double").alias("next_stage_pass_rate")),
-                   ignorenulls=True).alias("worst_step")))
-               .crossJoin(spread.agg(
-                   F.max(F.when(F.col("segment_type") == "Device", F.col("gap_pp"))).alias("device_gap_pp"),
-                   F.max(F.when(F.col("segment_type") == "Acquisition channel", F.col("gap_pp")))
-                   .alias("channel_gap_pp")))
-               .crossJoin(insights.combo_spread(leaderboard).agg(F.first("spread_pp").alias("combo_spread_pp")))
-               .crossJoin(gaps.agg(F.first("conversion_gap_pp").alias("early_adopter_conversion_gap_pp"),
-                                   F.first("retention_gap_pp").alias("early_adopter_retention_gap_pp")))
+    derived = (with_scalars(
+                   insights.signup_growth(trend).agg(F.first(F.struct("growth_pct", "months")).alias("signup_growth")),
+                   insights.activation_change(trend).agg(F.first("change_pp").alias("activation_change_pp")),
+                   insights.worst_monthly_drop(trend),
+                   worst.agg(F.first(F.struct(
+                       "stage_name", F.col("pct_of_previous_stage").cast("double").alias("pass_rate"),
+                       "users_lost", F.col("next_stage_pass_rate").cast("double").alias("next_stage_pass_rate")),
+                       ignorenulls=True).alias("worst_step")),
+                   spread.agg(
+                       F.max(F.when(F.col("segment_type") == "Device", F.col("gap_pp"))).alias("device_gap_pp"),
+                       F.max(F.when(F.col("segment_type") == "Acquisition channel", F.col("gap_pp")))
+                       .alias("channel_gap_pp")),
+                   insights.combo_spread(leaderboard).agg(F.first("spread_pp").alias("combo_spread_pp")),
+                   gaps.agg(F.first("conversion_gap_pp").alias("early_adopter_conversion_gap_pp"),
+                            F.first("retention_gap_pp").alias("early_adopter_retention_gap_pp")))
                .select(F.struct("signup_growth", "activation_change_pp", "worst_change_pp", "worst_step",
                                 "device_gap_pp", "channel_gap_pp", "combo_spread_pp",
                                 "early_adopter_conversion_gap_pp", "early_adopter_retention_gap_pp")
                        .alias("derived_comparisons")))
-    one = sections[0]
-    for s in sections[1:] + [derived]:
-        one = one.crossJoin(s)
+    one = with_scalars(sections[0], *sections[1:], derived)
     doc = F.struct(F.col("dataset"), _map_literal(UNITS).alias("units"),
                    _map_literal(DEFINITIONS).alias("definitions"),
                    *[F.col(c) for c in ("kpis", "funnel", "monthly_trends", "retention_weeks_1_and_4",

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelcraft.functions.dates import date_between, day_offset, month_start
+from funnelcraft.functions.joins import with_scalars
 from funnelcraft.spec import DEFAULT_SPEC, FunnelSpec
 
 ACCOUNT_COLUMNS = ("user_id", "signup_date", "country", "plan", "device",
@@ -115,7 +116,7 @@ def milestone_flags(times: DataFrame, end: DataFrame, spec: FunnelSpec = DEFAULT
     extra = ([f"first_{name}" for name, _ in spec.milestones] + ["last_core_use_in_window"]
              if keep_times else [])
     eligible = F.col("signup_date") <= F.date_sub(F.col("data_end"), spec.eligibility_days)
-    return (times.crossJoin(F.broadcast(end))
+    return (with_scalars(times, end)
             .select(
                 "user_id", "signup_date",
                 month_start(F.col("signup_date")).alias("signup_month"),
@@ -175,7 +176,7 @@ def eligible_cohort(users: DataFrame, events: DataFrame, days: int = 28,
     """Accounts whose full ``days`` window the horizon has observed."""
     m = FunnelModel(users, events, spec)
     eligible = F.col("signup_date") <= F.date_sub(F.col("data_end"), days)
-    return (m.accounts.crossJoin(F.broadcast(m.data_end))
+    return (with_scalars(m.accounts, m.data_end)
             .select("user_id", "signup_date", eligible.alias("is_eligible")))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelcraft.functions.dates import date_between
+from funnelcraft.functions.joins import with_scalars
 from funnelcraft.functions.rounding import exact_ratio
 from funnelcraft.spec import DEFAULT_SPEC, EVENT_NAMES, FunnelSpec
 
@@ -142,7 +143,7 @@ def integrity_report(users: DataFrame, events: DataFrame, start: dt.date = DEFAU
     days = event_user_days(events)
     joined = [orphan_events(users, events, days), events_before_signup(users, events, days),
               users_missing_event(users, events, "signup", days), completed_before_started(events, days)]
-    stats = user_stats.crossJoin(event_stats)
+    stats = with_scalars(user_stats, event_stats)
     fused = stats.select(F.inline(F.array(*[
         F.struct(F.lit(CHECK_NAMES[i]).alias("check_name"), F.col(f"c{i}").cast("bigint").alias("problems"))
         for i in (0, 1, 2, 3, 6)])))
@@ -166,7 +167,7 @@ def domain_violations(users: DataFrame, events: DataFrame, spec: FunnelSpec = DE
                     F.count_distinct(F.when(bad("event_name", spec.event_names), F.col("event_name")))
                     .alias("d_event_name"))
     rows.append(("app_events", "event_name"))
-    both = users.agg(*user_aggs).crossJoin(ev)
+    both = with_scalars(users.agg(*user_aggs), ev)
     return both.select(F.inline(F.array(*[
         F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
                  F.col(f"p_{c}").cast("bigint").alias("problems"),
@@ -183,7 +184,7 @@ def volume_profile(users: DataFrame, events: DataFrame) -> DataFrame:
                  F.max("event_date").alias("last_event"))
     active = days.filter(F.col("has_other") & F.col("user_id").isNotNull()).select("user_id").distinct()
     only = users.join(active, "user_id", "left_anti").agg(F.count(F.lit(1)).alias("users_with_signup_only"))
-    return (u.crossJoin(e).crossJoin(only)
+    return (with_scalars(u, e, only)
             .select("total_users", "total_events",
                     exact_ratio(F.col("total_events"), F.col("total_users"), places=1, precision=12)
                     .alias("events_per_user"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelcraft.functions.dates import month_label, month_start
+from funnelcraft.functions.joins import with_scalars
 from funnelcraft.functions.rounding import exact_rate
 from funnelcraft.operators.model import FunnelModel
 
@@ -25,11 +26,11 @@ def cohort_sizes(acc: DataFrame) -> DataFrame:
 def observable_cells(cohorts: DataFrame, end: DataFrame, weeks: int = 8) -> DataFrame:
     """(cohort_month, week_number) cells whose every member has been seen for the week.
 
-    ``end`` is the one-row horizon, so the broadcast is a single row; the
-    cohort table has one row per month.
+    ``end`` is the one-row horizon, attached as a scalar; the cohort table has
+    one row per month.
     """
     week = F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("week_number")
-    return (cohorts.crossJoin(F.broadcast(end))
+    return (with_scalars(cohorts, end)
             .select("cohort_month", "last_signup", "data_end", week)
             .filter(F.date_add(F.col("last_signup"), F.col("week_number") * 7) <= F.col("data_end"))
             .select("cohort_month", F.col("week_number").cast("int")))

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelcraft.functions.joins import with_scalars
 from funnelcraft.operators import document, metrics, quality, retention
 from funnelcraft.operators.merge import upsert_latest
 from funnelcraft.operators.model import FunnelModel
@@ -42,7 +43,7 @@ def load_checks(u: DataFrame, e: DataFrame) -> DataFrame:
                .alias("null_event_field"),
                F.count_if(bad_name).alias("invalid_event_name"))
     orphans = quality.orphan_events(u, e).select(F.col("problems").alias("orphan_event"))
-    row = us.crossJoin(es).crossJoin(orphans)
+    row = with_scalars(us, es, orphans)
     return row.select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("check_name"), F.col(name).cast("bigint").alias("problems"))
         for name in LOAD_CHECKS])))
