@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from funnelcraft.functions.rounding import exact_rate
+
 # An unsigned number: a digit, then digits or commas, then optionally a point
 # and digits. (?U) makes \d match every Unicode decimal digit.
 NUMBER_PATTERN = r"(?U)\d[\d,]*(?:\.\d+)?"
@@ -145,6 +147,22 @@ def allowed_numbers(facts: DataFrame, key: str = "doc_id") -> DataFrame:
             .distinct())
 
 
+def checked_figures(texts: DataFrame, strict: bool = False,
+                    key: str = "brief_id", ref: str = "doc_id") -> DataFrame:
+    """Numeric tokens of each text that the grounding check looks at.
+
+    Integers below 100 are skipped. Each row keeps the token, its comma-free
+    form and its zero-trimmed form (with ``strict`` trimmed only after a point).
+    """
+    tokens = extract_numbers(texts, key, keep=(ref,))
+    plain = F.col("plain")
+    value = ascii_digits(plain)
+    skipped = ~plain.contains(".") & (F.length(F.regexp_replace(value, "^0+", "")) <= 2)
+    trimmed = (F.when(plain.contains("."), _trim_zeros(plain)).otherwise(plain) if strict
+               else _trim_zeros(plain))
+    return tokens.filter(~skipped).select(key, ref, "token", plain, trimmed.alias("trimmed"))
+
+
 def ungrounded_numbers(briefs: DataFrame, spellings: DataFrame, strict: bool = False,
                        key: str = "brief_id", ref: str = "doc_id") -> DataFrame:
     """Per brief with text: distinct figures matching no spelling of its document, sorted.
@@ -154,13 +172,7 @@ def ungrounded_numbers(briefs: DataFrame, spellings: DataFrame, strict: bool = F
     document; with ``strict`` the zeros are trimmed only after a point.
     """
     texts = briefs.filter(F.col("text").isNotNull()).select(key, ref, "text")
-    tokens = extract_numbers(texts, key, keep=(ref,))
-    plain = F.col("plain")
-    value = ascii_digits(plain)
-    skipped = ~plain.contains(".") & (F.length(F.regexp_replace(value, "^0+", "")) <= 2)
-    trimmed = (F.when(plain.contains("."), _trim_zeros(plain)).otherwise(plain) if strict
-               else _trim_zeros(plain))
-    cands = tokens.filter(~skipped).select(key, ref, "token", plain, trimmed.alias("trimmed"))
+    cands = checked_figures(texts, strict, key, ref)
     forms = cands.select(key, ref, "token",
                          F.explode(F.array_distinct(F.array("token", "plain", "trimmed"))).alias("spelling"))
     grounded = (forms.join(spellings.select(F.col(ref), "spelling").distinct(), [ref, "spelling"], "left_semi")
@@ -182,6 +194,41 @@ def provider_of(model: Column) -> Column:
     return F.substring_index(model, "/", 1)
 
 
+def grounding_drift(briefs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Share of ungrounded figures per model provider and month of writing.
+
+    Providers are compared case-insensitively. The share is ungrounded over
+    checked figures (distinct per brief, integers below 100 skipped); briefs
+    without text count as briefs but add no figures. Every step is a keyed
+    aggregate or join, and the result has one row per (provider, month).
+    """
+    spellings = allowed_numbers(metric_facts(docs))
+    texts = briefs.filter(F.col("text").isNotNull()).select("brief_id", "doc_id", "text")
+    checked = (checked_figures(texts).select("brief_id", "token").distinct()
+               .groupBy("brief_id").agg(F.count(F.lit(1)).alias("n_checked")))
+    bad = ungrounded_numbers(briefs, spellings).select("brief_id", "n_ungrounded")
+    found = docs.select("doc_id").distinct().select("doc_id", F.lit(True).alias("_found"))
+    per_brief = (briefs.select("brief_id", "doc_id", "text",
+                               F.lower(F.trim(provider_of(F.col("model")))).alias("provider"),
+                               F.trunc(F.col("created_at"), "month").alias("month"))
+                 .join(found, "doc_id", "left")
+                 .join(checked, "brief_id", "left")
+                 .join(bad, "brief_id", "left"))
+    agg = per_brief.groupBy("provider", "month").agg(
+        F.count(F.lit(1)).alias("briefs"),
+        F.count("text").alias("briefs_with_text"),
+        F.count_if(F.col("_found").isNull()).alias("briefs_citing_missing_doc"),
+        F.coalesce(F.sum("n_checked"), F.lit(0)).cast("bigint").alias("checked_figures"),
+        F.coalesce(F.sum("n_ungrounded"), F.lit(0)).cast("bigint").alias("ungrounded_figures"),
+        F.count_if(F.col("n_ungrounded") == 0).alias("grounded_briefs"))
+    return agg.select(
+        "provider", "month", "briefs", "briefs_with_text", "briefs_citing_missing_doc",
+        "checked_figures", "ungrounded_figures",
+        exact_rate(F.col("ungrounded_figures"), F.col("checked_figures")).alias("ungrounded_share"),
+        "grounded_briefs",
+        exact_rate(F.col("grounded_briefs"), F.col("briefs_with_text")).alias("grounded_brief_share"))
+
+
 def token_budget(briefs: DataFrame, docs: DataFrame, limits: DataFrame, instruction: str = "") -> DataFrame:
     """Size each brief's request and flag it when over its provider's budget.
 

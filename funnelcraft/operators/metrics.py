@@ -99,6 +99,29 @@ def funnel(uf: DataFrame, stages=FUNNEL_STAGES) -> DataFrame:
             .orderBy("stage_order"))
 
 
+def cohort_funnel(uf: DataFrame, stages=FUNNEL_STAGES) -> DataFrame:
+    """The five-stage funnel within each monthly signup cohort.
+
+    Only eligible users count, so every cohort is read over a full window;
+    cohorts without eligible users have no rows. Counts come from one grouped
+    aggregate (one row per month), and the stage-to-stage rates are windows
+    over that small table.
+    """
+    elig = F.col("is_eligible")
+    counts = (uf.filter(elig).groupBy("signup_month")
+              .agg(*[_count_if(F.col(flag)).alias(f"s{order}") for order, _, flag in stages]))
+    rows = F.array(*[F.struct(F.lit(order).alias("stage_order"), F.lit(name).alias("stage_name"),
+                              F.col(f"s{order}").alias("users")) for order, name, _ in stages])
+    by_stage = Window.partitionBy("signup_month").orderBy("stage_order")
+    prev = F.lag("users").over(by_stage)
+    return (counts.select("signup_month", F.col("s1").alias("_top"), F.inline(rows))
+            .select("signup_month", F.col("stage_order").cast("int"), "stage_name", "users",
+                    exact_rate(F.col("users"), F.col("_top")).alias("pct_of_signups"),
+                    exact_rate(F.col("users"), prev).alias("pct_of_previous_stage"),
+                    (prev - F.col("users")).alias("users_lost_at_step"))
+            .orderBy("signup_month", "stage_order"))
+
+
 def feature_adoption(uf: DataFrame) -> DataFrame:
     """Eligible activated users split by early core-feature use."""
     group = F.when(F.col("adopted_core_feature_early"), F.lit(EARLY_GROUP)).otherwise(F.lit(OTHER_GROUP))

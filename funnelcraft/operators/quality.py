@@ -271,3 +271,33 @@ def quarantine_counts(classified: DataFrame) -> DataFrame:
     return (classified.groupBy(F.coalesce(F.col("reason"), F.lit("clean")).alias("reason"))
             .agg(F.count(F.lit(1)).alias("rows"))
             .orderBy(rank[F.col("reason")]))
+
+
+def event_latency_profile(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC,
+                          accuracy: int = 10000) -> DataFrame:
+    """Delay from ``event_timestamp`` to first receipt, per event day and known event name.
+
+    Only events dated inside the data window count, so broken clocks do not
+    open groups of their own. Retries of one ``event_id`` count once, at their first ``received_at``; the
+    de-duplication is a keyed aggregate on ``event_id``. The median and 95th
+    percentile are approximate (``percentile_approx`` keeps a fixed-size
+    summary per group and merges partial summaries), so a group holding a
+    third of all rows still fits in memory; the rank error is at most
+    ``1/accuracy`` of the group size. Delays are in seconds and negative when
+    the event clock runs ahead of the collector.
+    """
+    first = (events.filter(F.col("event_id").isNotNull() & F.col("event_timestamp").isNotNull()
+                           & F.col("event_name").isin(*spec.event_names)
+                           & date_between(events, "event_timestamp", spec.window_start, spec.window_end))
+             .groupBy("event_id", "event_timestamp", "event_name")
+             .agg(F.min("received_at").alias("received_at")))
+    delay = (F.unix_timestamp("received_at") - F.unix_timestamp("event_timestamp")).alias("delay_s")
+    timed = first.select(F.to_date("event_timestamp").alias("event_date"), "event_name", delay)
+    return (timed.groupBy("event_date", "event_name")
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.percentile_approx("delay_s", 0.5, accuracy).alias("median_delay_s"),
+                 F.percentile_approx("delay_s", 0.95, accuracy).alias("p95_delay_s"),
+                 F.max("delay_s").alias("max_delay_s"),
+                 F.count_if(F.col("delay_s") > 3600).alias("later_than_1h"),
+                 F.count_if(F.col("delay_s") < 0).alias("ahead_of_receipt"))
+            .orderBy("event_date", "event_name"))

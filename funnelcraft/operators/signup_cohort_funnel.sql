@@ -1,0 +1,22 @@
+, c AS (
+  SELECT signup_month,
+         count(*) AS s1,
+         count(*) FILTER (WHERE started_onboarding) AS s2,
+         count(*) FILTER (WHERE completed_onboarding) AS s3,
+         count(*) FILTER (WHERE used_core_feature) AS s4,
+         count(*) FILTER (WHERE converted) AS s5
+  FROM user_funnel WHERE is_eligible GROUP BY signup_month
+), s AS (
+  SELECT signup_month, s1 AS top, 1 AS stage_order, 'Signed up' AS stage_name, s1 AS users, NULL AS prev FROM c
+  UNION ALL SELECT signup_month, s1, 2, 'Started onboarding', s2, s1 FROM c
+  UNION ALL SELECT signup_month, s1, 3, 'Completed onboarding', s3, s2 FROM c
+  UNION ALL SELECT signup_month, s1, 4, 'Used core feature', s4, s3 FROM c
+  UNION ALL SELECT signup_month, s1, 5, 'Started subscription', s5, s4 FROM c
+)
+SELECT signup_month, CAST(stage_order AS INTEGER) AS stage_order, stage_name, CAST(users AS BIGINT) AS users,
+       CASE WHEN top = 0 THEN NULL
+            ELSE CAST(CAST((20000 * users + top) // (2 * top) AS DECIMAL(18,0)) / 10000 AS DECIMAL(10,4)) END AS pct_of_signups,
+       CASE WHEN prev IS NULL OR prev = 0 THEN NULL
+            ELSE CAST(CAST((20000 * users + prev) // (2 * prev) AS DECIMAL(18,0)) / 10000 AS DECIMAL(10,4)) END AS pct_of_previous_stage,
+       CAST(prev - users AS BIGINT) AS users_lost_at_step
+FROM s ORDER BY signup_month, stage_order

@@ -123,3 +123,8 @@ def funnel_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week-4 retention per value of each attribute."""
     return metrics.retention_by_segment(user_funnel(spark, data_dir))
+
+
+def signup_cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-stage funnel per monthly signup cohort, to follow onboarding over releases."""
+    return metrics.cohort_funnel(user_funnel(spark, data_dir))

@@ -108,3 +108,8 @@ def quarantine_bad_events(spark: SparkSession, data_dir: str, out_dir: str | Non
     (staged.filter(F.col("reason").isNotNull())
      .write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine")))
     return q.quarantine_counts(staged)
+
+
+def event_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collector delay per event day and name (median, 95th percentile), to size lateness allowances."""
+    return q.event_latency_profile(events(spark, data_dir))

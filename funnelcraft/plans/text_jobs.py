@@ -66,3 +66,8 @@ def brief_token_budget(spark: SparkSession, data_dir: str, instruction: str = ""
     """Request size per brief and whether it exceeds its provider's budget."""
     return g.token_budget(_briefs(spark, data_dir), _docs(spark, data_dir),
                           read_table(spark, data_dir, "provider_limits"), instruction).orderBy("brief_id")
+
+
+def brief_drift_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of ungrounded figures per model provider and month, to compare writers over time."""
+    return g.grounding_drift(_briefs(spark, data_dir), _docs(spark, data_dir)).orderBy("provider", "month")

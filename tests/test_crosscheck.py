@@ -31,6 +31,7 @@ JOBS = {
     "build_user_funnel": metric_jobs.build_user_funnel,
     "kpi_summary": metric_jobs.kpi_summary,
     "funnel": metric_jobs.funnel,
+    "signup_cohort_funnel": metric_jobs.signup_cohort_funnel,
     "cohort_sizes": metric_jobs.cohort_sizes,
     "observable_cells": metric_jobs.observable_cells,
     "cohort_retention": metric_jobs.cohort_retention,
