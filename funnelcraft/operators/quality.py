@@ -295,9 +295,11 @@ def event_latency_profile(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC,
     timed = first.select(F.to_date("event_timestamp").alias("event_date"), "event_name", delay)
     return (timed.groupBy("event_date", "event_name")
             .agg(F.count(F.lit(1)).alias("events"),
-                 F.percentile_approx("delay_s", 0.5, accuracy).alias("median_delay_s"),
-                 F.percentile_approx("delay_s", 0.95, accuracy).alias("p95_delay_s"),
+                 F.percentile_approx("delay_s", [0.5, 0.95], accuracy).alias("_q"),
                  F.max("delay_s").alias("max_delay_s"),
                  F.count_if(F.col("delay_s") > 3600).alias("later_than_1h"),
                  F.count_if(F.col("delay_s") < 0).alias("ahead_of_receipt"))
+            .select("event_date", "event_name", "events",
+                    F.col("_q")[0].alias("median_delay_s"), F.col("_q")[1].alias("p95_delay_s"),
+                    "max_delay_s", "later_than_1h", "ahead_of_receipt")
             .orderBy("event_date", "event_name"))
