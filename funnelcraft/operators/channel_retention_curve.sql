@@ -1,0 +1,22 @@
+, weeks AS (
+  SELECT CAST(unnest(range(1, 9)) AS INTEGER) AS week_number
+), seen AS (
+  SELECT a.user_id, a.acquisition_channel, a.signup_date, w.week_number
+  FROM acc a CROSS JOIN weeks w CROSS JOIN horizon h
+  WHERE a.signup_date + 7 * w.week_number <= h.data_end
+), hits AS (
+  SELECT s.acquisition_channel, s.week_number, count(DISTINCT s.user_id) AS retained
+  FROM seen s
+  WHERE EXISTS (SELECT 1 FROM ev e WHERE e.user_id = s.user_id AND e.name <> 'subscription_cancelled'
+                AND e.d - s.signup_date BETWEEN 7 * s.week_number - 6 AND 7 * s.week_number)
+  GROUP BY 1, 2
+), sizes AS (
+  SELECT acquisition_channel, week_number, count(*) AS users FROM seen GROUP BY 1, 2
+)
+SELECT z.acquisition_channel, CAST(z.week_number AS INTEGER) AS week_number, CAST(z.users AS BIGINT) AS users,
+       CAST(coalesce(h.retained, 0) AS BIGINT) AS retained_users,
+       CAST(CAST((20000 * coalesce(h.retained, 0) + z.users) // (2 * z.users) AS DECIMAL(18,0)) / 10000
+            AS DECIMAL(10,4)) AS retention_rate
+FROM sizes z LEFT JOIN hits h
+  ON h.acquisition_channel IS NOT DISTINCT FROM z.acquisition_channel AND h.week_number = z.week_number
+ORDER BY z.acquisition_channel NULLS FIRST, z.week_number

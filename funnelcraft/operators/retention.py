@@ -75,3 +75,37 @@ def cohort_retention(model: FunnelModel, weeks: int = 8, approximate: bool = Fal
                     F.coalesce(F.col("retained_users"), F.lit(0)).cast("bigint").alias("retained_users"))
             .withColumn("retention_rate", exact_rate(F.col("retained_users"), F.col("cohort_users")))
             .orderBy("cohort_month", "week_number"))
+
+
+def segment_retention_curve(model: FunnelModel, dim: str = "acquisition_channel", weeks: int = 8) -> DataFrame:
+    """Weekly retention per value of one account attribute, weeks ``1..weeks``.
+
+    An account counts for week ``w`` once the horizon has seen its whole week
+    (``signup_date + 7 * w <= data_end``), so every rate is over complete
+    weeks. Denominators come from accounts counted per (value, signup day)
+    before the weeks are unrolled; numerators are distinct (account, week)
+    pairs from the (account, day) table, whose partitioning by account they
+    reuse, so a hot account adds at most ``weeks`` rows.
+    """
+    horizon = model.data_end
+    observed = F.date_add(F.col("signup_date"), F.col("week_number") * 7) <= F.col("data_end")
+    week = F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("week_number")
+    sizes = (with_scalars(model.accounts.groupBy(dim, "signup_date").agg(F.count(F.lit(1)).alias("n")), horizon)
+             .select(dim, "signup_date", "n", "data_end", week)
+             .filter(observed)
+             .groupBy(dim, "week_number").agg(F.sum("n").alias("users")))
+    active = (with_scalars(model.days.filter(F.col("active") & F.col("day").between(1, 7 * weeks)), horizon)
+              .select("user_id", dim, "signup_date", "data_end",
+                      F.floor((F.col("day") + 6) / 7).cast("int").alias("week_number"))
+              .filter(observed)
+              .select("user_id", dim, "week_number").distinct()
+              .groupBy(dim, "week_number").agg(F.count(F.lit(1)).alias("retained_users")))
+    s, a = sizes.alias("s"), active.alias("a")
+    # null-safe on the attribute: accounts without a value form their own group
+    on = F.col(f"s.{dim}").eqNullSafe(F.col(f"a.{dim}")) & (F.col("s.week_number") == F.col("a.week_number"))
+    return (s.join(a, on, "left")
+            .select(F.col(f"s.{dim}").alias(dim), F.col("s.week_number").cast("int").alias("week_number"),
+                    F.col("users").cast("bigint"),
+                    F.coalesce(F.col("retained_users"), F.lit(0)).cast("bigint").alias("retained_users"))
+            .withColumn("retention_rate", exact_rate(F.col("retained_users"), F.col("users")))
+            .orderBy(F.col(dim).asc_nulls_first(), "week_number"))

@@ -128,3 +128,8 @@ def retention_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def signup_cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-stage funnel per monthly signup cohort, to follow onboarding over releases."""
     return metrics.cohort_funnel(user_funnel(spark, data_dir))
+
+
+def channel_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly retention (weeks 1-8) per acquisition channel, over fully observed weeks."""
+    return retention.segment_retention_curve(model(spark, data_dir), "acquisition_channel")

@@ -32,6 +32,7 @@ JOBS = {
     "kpi_summary": metric_jobs.kpi_summary,
     "funnel": metric_jobs.funnel,
     "signup_cohort_funnel": metric_jobs.signup_cohort_funnel,
+    "channel_retention_curve": metric_jobs.channel_retention_curve,
     "cohort_sizes": metric_jobs.cohort_sizes,
     "observable_cells": metric_jobs.observable_cells,
     "cohort_retention": metric_jobs.cohort_retention,

@@ -70,6 +70,7 @@ PLAN_JOBS = {
     "top_segments": metric_jobs.top_segments,
     "funnel_by_segment": metric_jobs.funnel_by_segment,
     "signup_cohort_funnel": metric_jobs.signup_cohort_funnel,
+    "channel_retention_curve": metric_jobs.channel_retention_curve,
     "integrity_report": quality_jobs.integrity_report,
     "volume_profile": quality_jobs.volume_profile,
     "event_mix": quality_jobs.event_mix,
