@@ -114,3 +114,41 @@ def time_to_activation_quantiles(enriched: DataFrame, accuracy: int = 10000) ->
             .select("acquisition_channel", "accounts", F.col("q")[0].alias("p50_hours"),
                     F.col("q")[1].alias("p90_hours"))
             .orderBy(F.col("acquisition_channel").asc_nulls_first()))
+
+
+# Consecutive funnel steps: (step order, earlier milestone, later milestone, earlier flag, later flag).
+FUNNEL_STEPS = (
+    (2, "onboarding_started", "onboarding_completed", "started_onboarding", "completed_onboarding"),
+    (3, "onboarding_completed", "core_feature_used", "completed_onboarding", "used_core_feature"),
+    (4, "core_feature_used", "subscription_started", "used_core_feature", "converted"),
+)
+
+
+def stage_time_by_cohort(enriched: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Hours between consecutive funnel stages per monthly signup cohort.
+
+    Counts eligible accounts that reached both stages within the window. A
+    later stage stamped before the earlier one is counted as out of order and
+    left out of the quantiles. Each account adds one row per step (three at
+    most), and the approximate median and 90th percentile come from
+    mergeable ``percentile_approx`` summaries per (cohort, step).
+    """
+    def micros(name: str):
+        return F.unix_micros(F.col(f"first_{name}").cast("timestamp"))
+
+    steps = F.array(*[
+        F.struct(F.lit(order).alias("step_order"), F.lit(a).alias("from_milestone"), F.lit(b).alias("to_milestone"),
+                 (F.coalesce(F.col(fa), F.lit(False)) & F.coalesce(F.col(fb), F.lit(False))).alias("both"),
+                 ((micros(b) - micros(a)) / F.lit(3.6e9)).alias("hours"))
+        for order, a, b, fa, fb in FUNNEL_STEPS])
+    rows = (enriched.filter(F.col("is_eligible"))
+            .select("signup_month", F.inline(steps))
+            .filter(F.col("both")))
+    in_order = F.col("hours") >= 0
+    return (rows.groupBy("signup_month", "step_order", "from_milestone", "to_milestone")
+            .agg(F.count_if(in_order).alias("accounts"),
+                 F.count_if(~in_order).alias("out_of_order"),
+                 F.percentile_approx(F.when(in_order, F.col("hours")), [0.5, 0.9], accuracy).alias("q"))
+            .select("signup_month", F.col("step_order").cast("int"), "from_milestone", "to_milestone",
+                    "accounts", "out_of_order", F.col("q")[0].alias("p50_hours"), F.col("q")[1].alias("p90_hours"))
+            .orderBy("signup_month", "step_order"))

@@ -136,3 +136,8 @@ def kpi_daily_backfill(spark: SparkSession, data_dir: str, history_dir: str | No
     out = spark.read.parquet(history_dir).filter(F.col("as_of").between(start, end))
     return (out.select("as_of", "metric_name", "display_order", "metric_value", "denominator")
             .orderBy("as_of", "display_order"))
+
+
+def stage_time_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours between consecutive funnel stages per signup cohort, to see which step slows down."""
+    return sequence.stage_time_by_cohort(model(spark, data_dir).enriched)

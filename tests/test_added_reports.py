@@ -137,3 +137,32 @@ def test_grounding_drift_matches_plain_python(spark, folder):
             for k, v in acc.items()}
     got = {(r.provider, r.month): tuple(r)[2:] for r in g.grounding_drift(briefs, docs).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_stage_time_by_cohort_matches_enriched_rows(spark, folder):
+    from funnelcraft.operators import sequence
+    users, events, _ = tables(spark, folder)
+    enriched = FunnelModel(users, events).enriched
+    groups = defaultdict(lambda: [[], 0])
+    for r in enriched.filter(F.col("is_eligible")).collect():
+        for order, a, b, fa, fb in sequence.FUNNEL_STEPS:
+            if not (r[fa] and r[fb]):
+                continue
+            hours = (r[f"first_{b}"] - r[f"first_{a}"]).total_seconds() / 3600
+            cell = groups[(r.signup_month, order)]
+            if hours >= 0:
+                cell[0].append(hours)
+            else:
+                cell[1] += 1
+    got = {(r.signup_month, r.step_order): r for r in sequence.stage_time_by_cohort(enriched).collect()}
+    assert set(got) == set(groups)
+    for key, (hours, late) in groups.items():
+        r = got[key]
+        assert (r.accounts, r.out_of_order) == (len(hours), late)
+        for p, value in ((0.5, r.p50_hours), (0.9, r.p90_hours)):
+            if not hours:
+                assert value is None
+                continue
+            low, high = nearest_rank_bounds(hours, p)
+            assert low - 1e-9 <= value <= high + 1e-9, (key, p, value)

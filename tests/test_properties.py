@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from funnelcraft.operators import metrics
 from funnelcraft.operators.model import FunnelModel
-from funnelcraft.plans import metric_jobs, quality_jobs, text_jobs
+from funnelcraft.plans import insight_jobs, metric_jobs, quality_jobs, text_jobs
 from tests.conftest import data_root
 
 AGGREGATES = ("HashAggregate", "ObjectHashAggregate", "SortAggregate")
@@ -71,6 +71,7 @@ PLAN_JOBS = {
     "funnel_by_segment": metric_jobs.funnel_by_segment,
     "signup_cohort_funnel": metric_jobs.signup_cohort_funnel,
     "channel_retention_curve": metric_jobs.channel_retention_curve,
+    "stage_time_by_cohort": insight_jobs.stage_time_by_cohort,
     "integrity_report": quality_jobs.integrity_report,
     "volume_profile": quality_jobs.volume_profile,
     "event_mix": quality_jobs.event_mix,
