@@ -2,7 +2,8 @@
 
 Every section is a small aggregate of a metric table folded into one array
 with ``collect_list`` of ordered structs; the one-row sections are then
-cross joined and serialised with ``to_json``, keeping NULL fields. The
+attached to each other as scalar subqueries and serialised with ``to_json``,
+keeping NULL fields. The
 document is built from the metric tables, never from raw rows, so it stays
 the same size however much data there is.
 """
