@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelcraft.llm import decontamination, lines, packing, quality, simhash
+from funnelcraft.llm import chat, decontamination, language_model, lines, packing, quality, simhash, urls, vectors, warc
+from funnelcraft.llm.staging import stage
 from funnelcraft.sources.tables import read_table
 
 
@@ -56,3 +57,52 @@ def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     names = F.array_join(F.array_sort(F.transform("items", lambda x: x.cast("string"))), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(names, 256).alias("items_sha256"), decontamination.contaminated().alias("contaminated"))
+
+
+def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of equal label with a cosine of 0.93 or more: number of links, group, and one kept per group."""
+    found = vectors.link_vectors(read_table(spark, data_dir, "embeddings"), least=0.93)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, then list the records that the archives hold."""
+    pages = read_table(spark, data_dir, "pages")
+    path = warc.new_archive_dir(spark)
+    warc.write_archives(pages, path)
+    kind = pages.schema["page_id"].dataType
+    return warc.read_archives(spark, path, with_payload=False).select(
+        F.col("page_id").cast(kind), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind))
+
+
+#: Hosts and paths that pages may or may not come from.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urls.judge(read_table(spark, data_dir, "pages"), rules)
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a word model learned from six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (~_held_out(7, 2)).alias("learn"))
+    return language_model.score_texts(docs, "learn").select(
+        "doc_id", _held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def digest_chats(chats: DataFrame) -> DataFrame:
+    """Format every conversation, then describe what can be read back from the result.
+
+    ``chats`` has ``conv_id``, ``turn``, ``role`` and ``text``. Digests are SHA-256: of all
+    roles and texts, each followed by a line feed, and of the texts under the loss mask.
+    """
+    replies = stage(chat.as_replies(chats), "turns")
+    paths = chat.best_branches(replies, "conv_id", "reply", "answers", "score")
+    formatted = chat.format_branches(replies, paths, "conv_id", "reply", "role", "text")
+    read = formatted.withColumn("turns", chat.turns_of("formatted")).withColumn("learned", F.array_join(chat.learned_texts("formatted", "spans"), ""))
+    lines_of = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines_of, 256).alias("turns_sha256"),
+                       F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+                       F.length("formatted").cast("long").alias("formatted_chars"))
