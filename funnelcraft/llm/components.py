@@ -12,8 +12,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links`` (long columns ``a``, ``b``).
 
     ``component`` is the smallest node reachable. In each pass every node moves to
-    the neighbour (or itself) that comes first in an order drawn anew, and links are
-    renamed accordingly; a component shrinks by a constant factor on average, whatever
+    the neighbour (or itself) that comes first in an order drawn anew, then to that one's
+    choice, and links are renamed accordingly; a star is done at once, and a component shrinks by a constant factor on average, whatever
     its shape, until one node is left. A node's choice is a minimum, which combines
     before the shuffle, so a node with very many links is no burden. Links from a
     node to itself and repeated links do nothing.
@@ -29,6 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             links.select(F.col("b").alias("node"), drawn("a").alias("to")))
         step = stage(ends.groupBy("node").agg(F.min("to").alias("to"))
                      .select("node", F.least("to", drawn("node"))["node"].alias("to")), "moves")
+        step = stage(step.join(step.select(F.col("node").alias("to"), F.col("to").alias("_next")), "to")
+                     .select("node", F.col("_next").alias("to")), "moves")
         links = stage(links.join(step.select(F.col("node").alias("a"), F.col("to").alias("a2")), "a")
                       .join(step.select(F.col("node").alias("b"), F.col("to").alias("b2")), "b")
                       .where("a2 != b2")
