@@ -13,8 +13,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``component`` is the smallest node reachable. In each pass every node moves to
     the neighbour (or itself) that comes first in an order drawn anew, then to that one's
-    choice, and links are renamed accordingly; a star is done at once, and a component shrinks by a constant factor on average, whatever
-    its shape, until one node is left. A node's choice is a minimum, which combines
+    choice, and links are renamed accordingly. A star is done at once, and a component
+    of any shape shrinks by a constant factor on average, until one node is left. A node's choice is a minimum, which combines
     before the shuffle, so a node with very many links is no burden. Links from a
     node to itself and repeated links do nothing.
     """

@@ -70,7 +70,8 @@ def find_passages(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
     """
     spark = docs.sparkSession
     passages = stage(item_windows(items, item_id, item_text, window).groupBy("words")
-                     .agg(F.collect_set("item").alias("items")), "passages")
+                     .agg(F.collect_set("item").alias("items"))
+                     .withColumn("passage_id", F.monotonically_increasing_id()), "passages")
     n = F.size(F.split("words", " "))
     sizes = [r[0] for r in passages.select(F.least(n, F.lit(shingle))).distinct().collect()]  # at most `shingle` values
     least = passages.agg(F.min(n)).first()[0] or 0
@@ -115,7 +116,8 @@ def find_passages(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
         .withColumn("row", F.monotonically_increasing_id()), "scanned")
 
     in_rows = scanned.select("row", F.explode("runs").alias("run"))
-    runs = stage(in_rows.groupBy("run").count().withColumn("words", F.split("run", " ")), "runs")
+    runs = stage(in_rows.groupBy("run").count().withColumn("words", F.split("run", " "))
+                 .withColumn("run_id", F.monotonically_increasing_id()), "runs")
     matched = stage(_match(runs, passages, sizes, shingle), "matched")
     hits = (in_rows.join(matched, "run").groupBy("row")
             .agg(F.sum("n_hit").alias("n_hit"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")))
@@ -133,21 +135,22 @@ def _shingles(words: str, size) -> Column:
 
 
 def _match(runs: DataFrame, passages: DataFrame, sizes: list[int], shingle: int) -> DataFrame:
-    """``(run, n_hit, items)`` for runs that hold a passage."""
-    each = runs.select("run", "words", "count", F.inline(F.flatten(F.array_compact(
-        F.array(*[_shingles("words", F.lit(s)) for s in sizes] or [F.lit(None).cast("array<struct<at:int,shingle:string>>")])))))
+    """``(run, n_hit, items)`` for runs that hold a passage. Texts stay behind until candidates are known."""
+    none = F.lit(None).cast("array<struct<at:int,shingle:string>>")
+    each = runs.select("run_id", "count", F.size("words").alias("length"), F.inline(F.flatten(F.array_compact(
+        F.array(*[_shingles("words", F.lit(s)) for s in sizes] or [none])))))
     rarity = each.groupBy("shingle").agg(F.sum("count").alias("seen"))
     passages = passages.withColumn("passage", F.split("words", " ")).withColumn("n", F.size("passage"))
-    keyed = (passages.select("words", "passage", "n", "items", F.inline(_shingles("passage", F.least("n", F.lit(shingle)))))
-             .join(rarity, "shingle")
-             .groupBy("words").agg(F.min(F.struct("seen", "shingle", "at")).alias("rarest"),
-                                   F.first("passage").alias("passage"), F.first("n").alias("n"), F.first("items").alias("items"))
-             .select(F.col("rarest.shingle").alias("shingle"), F.col("rarest.at").alias("offset"), "passage", "n", "items"))
-    start = F.col("at") - F.col("offset") + 1
-    fits = (start >= 1) & (start + F.col("n") - 1 <= F.size("words"))
-    found = (each.join(keyed, "shingle").where(fits)
-             .where(F.slice("words", F.greatest(start, F.lit(1)), F.col("n")) == F.col("passage"))
-             .select("run", "items", F.sequence(start, start + F.col("n") - 1).alias("at")))
+    rarest = (passages.select("passage_id", "n", F.inline(_shingles("passage", F.least("n", F.lit(shingle)))))
+              .join(rarity, "shingle")
+              .groupBy("passage_id", "n").agg(F.min(F.struct("seen", "shingle", "at")).alias("rarest"))
+              .select("passage_id", "n", F.col("rarest.shingle").alias("shingle"), F.col("rarest.at").alias("offset")))
+    candidates = (each.join(rarest, "shingle").withColumn("start", F.col("at") - F.col("offset") + 1)
+                  .where("start >= 1 and start + n - 1 <= length").select("run_id", "passage_id", "start", "n"))
+    found = (candidates.join(passages.select("passage_id", "passage", "items"), "passage_id")
+             .join(runs.select("run_id", "run", "words"), "run_id")
+             .where(F.slice("words", F.col("start"), F.col("n")) == F.col("passage"))
+             .select("run", "items", F.sequence("start", F.col("start") + F.col("n") - 1).alias("at")))
     return found.groupBy("run").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("at")))).alias("n_hit"),
         F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
