@@ -87,7 +87,7 @@ def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", m
     shared = windows.groupBy("low").agg(F.min(place).alias("p"), F.max(place).alias("q")).where("p != q").select("low")
     alive = windows.join(shared, "low", "left_semi")
     origin = F.struct("id", "row_key", "first")
-    firsts = alive.groupBy("content").agg(F.min(origin).alias("origin"), F.max(origin).alias("latest")).where("origin != latest")
+    firsts = stage(alive.groupBy("content").agg(F.min(origin).alias("origin"), F.max(origin).alias("latest")).where("origin != latest"), "firsts")
     inside = F.col("row_key") == F.col("origin.row_key")
     begin = F.when(inside, F.greatest(F.col("first"), F.col("origin.first") + F.col("last") - F.col("first"))).otherwise(F.col("first"))
     later = (alive.join(firsts, "content").where(origin != F.col("origin"))
