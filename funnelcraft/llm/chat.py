@@ -33,33 +33,32 @@ def best_branches(replies: DataFrame, tree: str, node: str, parent: str, score:
     and node one is used; null scores count 0. Replies in a circle belong to no path.
 
     Self-joins double the distance each time: knowing everyone's ancestor 2^k above gives
-    that 2^(k+1) above, so the longest path sets only the logarithm of the number of joins
-    and every table has a row per reply. Chosen leaves then collect their ancestors through
+    that 2^(k+1) above, so the longest path sets only the logarithm of the number of joins,
+    and each joins only the replies whose root isn't reached yet. Chosen leaves then collect their ancestors through
     the same tables.
     """
     rows = (replies.select(F.col(tree).alias("tree"), F.col(node).alias("node"), F.col(parent).alias("up"), F.coalesce(F.col(score), F.lit(0)).cast("double").alias("score"))
             .where("tree is not null and node is not null").groupBy("tree", "node").agg(F.min(F.struct("up", "score")).alias("r")).select("tree", "node", "r.*"))
     rows = stage(rows, "replies")
     above = rows.select("tree", F.col("node").alias("up"), F.lit(True).alias("there"))
-    jumps = [stage(rows.join(above, ["tree", "up"], "left").select("tree", "node", F.when(F.col("there"), F.col("up")).alias("up"), "score", F.lit(1).alias("depth")), "jumps")]
-    left = jumps[0].where("up is not null").count()
+    level = stage(rows.join(above, ["tree", "up"], "left").select("tree", "node", F.when(F.col("there"), F.col("up")).alias("up"), "score", F.lit(1).alias("depth")), "jumps")
+    ended, jumps = level.where("up is null"), [level.where("up is not null")]
+    left = jumps[0].count()
     while left:
         last = jumps[-1]
-        upper = last.select("tree", F.col("node").alias("up"), F.col("up").alias("_up"), F.col("score").alias("_score"), F.col("depth").alias("_depth"))
-        further = stage(last.join(upper, ["tree", "up"], "left").select(
-            "tree", "node", F.col("_up").alias("up"), (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score"),
-            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth")), "jumps")
-        jumps.append(further)
-        before, left = left, further.where("up is not null").count()
+        upper = last.union(ended).select("tree", F.col("node").alias("up"), F.col("up").alias("_up"), F.col("score").alias("_score"), F.col("depth").alias("_depth"))
+        level = stage(last.join(upper, ["tree", "up"]).select(
+            "tree", "node", F.col("_up").alias("up"), (F.col("score") + F.col("_score")).alias("score"), (F.col("depth") + F.col("_depth")).alias("depth")), "jumps")
+        ended = ended.union(level.where("up is null"))
+        jumps.append(level.where("up is not null"))
+        before, left = left, jumps[-1].count()
         if left == before:  # only circles are left
             break
-    ended = jumps[-1].where("up is null")
-    leaves = ended.join(jumps[0].select("tree", F.col("up").alias("node")).where("node is not null").distinct(), ["tree", "node"], "left_anti")
+    leaves = ended.join(jumps[0].select("tree", F.col("up").alias("node")).distinct(), ["tree", "node"], "left_anti")
     ranked = leaves.withColumn("rank", F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), "node"))).where(F.col("rank") <= best)
     paths = ranked.select("tree", F.col("node").alias("branch"), "rank", "node", "depth")
     for k, jump in enumerate(jumps[:-1]):
-        upper = jump.where("up is not null").select("tree", "node", "up")
-        paths = stage(paths.union(paths.join(upper, ["tree", "node"]).select("tree", "branch", "rank", F.col("up").alias("node"), F.col("depth") - (1 << k))), "paths")
+        paths = stage(paths.union(paths.join(jump.select("tree", "node", "up"), ["tree", "node"]).select("tree", "branch", "rank", F.col("up").alias("node"), F.col("depth") - (1 << k))), "paths")
     return paths
 
 

@@ -1,6 +1,6 @@
 """Score texts with a word model that backs off from pairs to single words (Katz).
 
-The corpus is cut into blocks of a few million tokens. What a block asks about its words and
+The corpus is cut into blocks of about a million tokens. What a block asks about its words and
 word pairs travels as packed arrays, one row per block and part of the model, so rows stay few
 while all counting and looking up is spread by Spark over the parts.
 """
@@ -21,7 +21,7 @@ from funnelcraft.llm.words import SPACED, hashed_words, slices
 from funnelcraft.sources.tables import new_work_dir
 
 #: Tokens of a block, unless one text has more.
-BLOCK = 2_000_000
+BLOCK = 1_600_000
 #: Counts above this are reliable and not discounted.
 RELIABLE = 5
 _END, _START = np.uint64(1), np.uint64(2**64 - 1)
