@@ -1,10 +1,8 @@
 """DuckDB statements that state what a job returns, for testing it.
 
 Each statement lives in its own ``<job>.sql`` file beside the module that
-computes the job. A file that starts with ``SELECT`` or ``,`` continues the
-shared CTE chain in ``operators/user_funnel_prefix.sql``; a file that starts
-with ``-- standalone`` is complete on its own. The statements read the raw
-tables under their own names (``app_users``, ``app_events``, ...).
+computes the job, and reads the raw tables under their own names
+(``app_users``, ``app_events``, ...).
 """
 
 from __future__ import annotations
@@ -12,11 +10,10 @@ from __future__ import annotations
 import pathlib
 
 _ROOT = pathlib.Path(__file__).resolve().parent
-_PREFIX = "user_funnel_prefix"
 
 
 def _files() -> dict[str, pathlib.Path]:
-    return {p.stem: p for p in _ROOT.rglob("*.sql") if p.stem != _PREFIX}
+    return {p.stem: p for p in _ROOT.rglob("*.sql")}
 
 
 def crosscheck_names() -> list[str]:
@@ -26,8 +23,4 @@ def crosscheck_names() -> list[str]:
 
 def crosscheck_sql(name: str) -> str:
     """The complete DuckDB statement for job ``name``."""
-    body = _files()[name].read_text().strip()
-    if body.startswith("-- standalone"):
-        return body
-    prefix = (_ROOT / "operators" / f"{_PREFIX}.sql").read_text().strip()
-    return prefix + "\n" + body
+    return _files()[name].read_text().strip()

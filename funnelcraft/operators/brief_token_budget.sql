@@ -1,4 +1,3 @@
--- standalone
 WITH b AS (
   SELECT b.brief_id, split_part(b.model, '/', 1) AS provider, length(coalesce(d.doc_json, '')) AS chars
   FROM briefs b LEFT JOIN metric_docs d ON d.doc_id = b.doc_id

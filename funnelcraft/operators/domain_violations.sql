@@ -1,4 +1,3 @@
--- standalone
 WITH vals AS (
   SELECT 'app_users' AS table_name, 'plan' AS column_name, plan AS v,
          plan NOT IN ('Free', 'Pro') AS bad FROM app_users

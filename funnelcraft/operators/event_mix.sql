@@ -1,4 +1,3 @@
--- standalone
 WITH g AS (SELECT event_name, count(*) AS events FROM app_events GROUP BY 1),
 t AS (SELECT sum(events) AS total FROM g)
 SELECT event_name, CAST(events AS BIGINT) AS events,

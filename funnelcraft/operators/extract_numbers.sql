@@ -1,4 +1,3 @@
--- standalone
 WITH found AS (
   SELECT brief_id, regexp_extract_all(text, '\p{Nd}[\p{Nd},]*(?:\.\p{Nd}+)?') AS toks
   FROM briefs WHERE text IS NOT NULL

@@ -1,4 +1,3 @@
--- standalone
 -- The per-user chain with events dated after 2026-01-31 removed.
 WITH acc AS (
   SELECT user_id, signup_date, country, plan, device, company_size, acquisition_channel

@@ -1,4 +1,3 @@
--- standalone
 WITH acc AS (
   SELECT user_id, signup_date FROM (
     SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY exported_at DESC) AS rn FROM app_users

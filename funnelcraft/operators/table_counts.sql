@@ -1,4 +1,3 @@
--- standalone
 SELECT 'app_users' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM app_users
 UNION ALL SELECT 'app_events', CAST(count(*) AS BIGINT) FROM app_events
 UNION ALL SELECT 'metric_docs', CAST(count(*) AS BIGINT) FROM metric_docs

@@ -1,4 +1,3 @@
--- standalone
 -- Brute force: for every day, the events on or before it and the per-user flags they give.
 WITH days AS (
   SELECT CAST(d AS DATE) AS as_of FROM generate_series(DATE '2025-10-01', DATE '2026-02-28', INTERVAL 1 DAY) t(d)

@@ -1,4 +1,3 @@
--- standalone
 WITH c AS (
   SELECT 1 AS k, 'duplicate_user_id' AS check_name, count(*) - count(DISTINCT user_id) AS problems FROM app_users
   UNION ALL SELECT 2, 'duplicate_event_id', count(*) - count(DISTINCT event_id) FROM app_events

@@ -19,6 +19,9 @@ RAW_USER_COLUMNS = ("user_id", "signup_date", "country", "plan", "device", "comp
                     "acquisition_channel")
 RAW_EVENT_COLUMNS = ("event_id", "user_id", "event_timestamp", "event_name")
 
+#: Spark trims text when it writes CSV unless told not to; stored values must stay as they are.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A headed CSV read by position into ``schema``; any unparsable row fails the read.
@@ -43,7 +46,7 @@ def write_raw_csv(df: DataFrame, dest: str, columns, timestamp_columns=()) -> No
     """
     out = df.select(*[F.date_format(c, "yyyy-MM-dd HH:mm:ss").alias(c) if c in timestamp_columns
                       else F.col(c) for c in columns])
-    (out.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd")
+    (out.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").options(**KEEP_SPACES)
      .option("escape", '"').option("quoteAll", False).csv(dest))
 
 
@@ -58,7 +61,7 @@ def write_single_csv(df: DataFrame, dest: str) -> None:
     Only for aggregated results: one task writes it. Decimals keep their
     scale and NULL is an empty field.
     """
-    (df.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"')
+    (df.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"').options(**KEEP_SPACES)
      .option("dateFormat", "yyyy-MM-dd").csv(dest))
 
 

@@ -1,4 +1,3 @@
--- standalone
 SELECT CAST(event_timestamp AS DATE) AS event_date, CAST(count(DISTINCT user_id) AS BIGINT) AS active_users
 FROM app_events
 WHERE user_id IS NOT NULL AND event_timestamp IS NOT NULL AND event_name IS NOT NULL

@@ -1,4 +1,3 @@
--- standalone
 SELECT event_id, user_id, event_timestamp, event_name, received_at, CAST(event_timestamp AS DATE) AS event_date
 FROM (
   SELECT *, row_number() OVER (

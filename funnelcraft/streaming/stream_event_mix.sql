@@ -1,4 +1,3 @@
--- standalone
 WITH first_copy AS (
   SELECT event_name, row_number() OVER (
            PARTITION BY event_id

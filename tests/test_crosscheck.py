@@ -105,13 +105,11 @@ def test_every_statement_has_a_job():
     assert set(crosscheck_names()) <= set(JOBS)
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
+@pytest.mark.parametrize("name", crosscheck_names())
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_job_matches_statement(spark, name, folder):
     import os
     from tests.conftest import data_root
-    if name not in crosscheck_names():
-        pytest.skip("no statement")
     data_dir = os.path.join(data_root(), folder)
     result = JOBS[name](spark, data_dir)
     if name in TIES_ANY:
