@@ -23,6 +23,18 @@ def day_offset(event_date: Column, signup_date: Column) -> Column:
     return F.datediff(event_date, signup_date)
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from one zone-less timestamp to another, whatever the session's time zone.
+
+    A day always has 24 hours here; going through zoned timestamps would add or lose one
+    where clocks change.
+    """
+    apart = end - start
+    part = lambda unit: F.extract(F.lit(unit), apart)
+    minutes = (part("DAY").cast("long") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    return minutes * 60_000_000 + (part("SECOND") * 1_000_000).cast("long")
+
+
 def timestamp_literal(df: DataFrame, column: str, day: dt.date) -> Column:
     """Midnight of ``day`` as a literal of the same timestamp type as ``df[column]``.
 

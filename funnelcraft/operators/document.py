@@ -21,7 +21,6 @@ from funnelcraft.operators.metrics import EARLY_GROUP
 UNITS = {
     "rates": "percent, one decimal place",
     "changes": "percentage points, one decimal place",
-    "pass_rate": "fraction, four decimal places",
 }
 
 DEFINITIONS = {
@@ -43,6 +42,11 @@ def _pct(c: str) -> Column:
     return report_percent(F.col(c)).alias(c)
 
 
+def _share(segments: DataFrame) -> list[Column]:
+    """The segment's share of signups, where the table has it."""
+    return [_pct("share_of_signups")] if "share_of_signups" in segments.columns else []
+
+
 def _map_literal(d: dict) -> Column:
     return F.struct(*[F.lit(v).alias(k) for k, v in d.items()])
 
@@ -62,7 +66,7 @@ def metrics_document(uf: DataFrame, kpis: DataFrame, funnel: DataFrame, trend: D
     sections = [
         dataset,
         _section(kpis, "kpis", F.col("display_order"),
-                 [F.col("metric_name"), F.col("metric_value").cast("double").alias("metric_value"),
+                 [F.col("metric_name"), _pct("metric_value"),
                   F.col("denominator")]),
         _section(funnel, "funnel", F.col("stage_order"),
                  [F.col("stage_order"), F.col("stage_name"), F.col("users"), _pct("pct_of_signups"),
@@ -77,11 +81,11 @@ def metrics_document(uf: DataFrame, kpis: DataFrame, funnel: DataFrame, trend: D
         _section(activation, "segment_activation",
                  F.struct("segment_type", -F.col("activation_rate"), "segment_value"),
                  [F.col("segment_type"), F.col("segment_value"), F.col("eligible_users"),
-                  _pct("activation_rate")]),
+                  _pct("activation_rate"), *_share(activation)]),
         _section(conversion, "segment_conversion",
                  F.struct("segment_type", -F.col("conversion_rate"), "segment_value"),
                  [F.col("segment_type"), F.col("segment_value"), F.col("eligible_users"),
-                  _pct("conversion_rate")]),
+                  _pct("conversion_rate"), *_share(conversion)]),
         _section(adoption, "feature_adoption_early_7_days",
                  F.when(F.col("adoption_group") == EARLY_GROUP, F.lit(0)).otherwise(F.lit(1)),
                  [F.col("adoption_group"), F.col("users"), _pct("share_of_activated"),
@@ -102,18 +106,18 @@ def metrics_document(uf: DataFrame, kpis: DataFrame, funnel: DataFrame, trend: D
                    insights.activation_change(trend).agg(F.first("change_pp").alias("activation_change_pp")),
                    insights.worst_monthly_drop(trend),
                    worst.agg(F.first(F.struct(
-                       "stage_name", F.col("pct_of_previous_stage").cast("double").alias("pass_rate"),
-                       "users_lost", F.col("next_stage_pass_rate").cast("double").alias("next_stage_pass_rate")),
+                       "stage_name", report_percent(F.col("pct_of_previous_stage")).alias("pass_rate"),
+                       "users_lost", _pct("next_stage_pass_rate")),
                        ignorenulls=True).alias("worst_step")),
                    spread.agg(
-                       F.max(F.when(F.col("segment_type") == "Device", F.col("gap_pp"))).alias("device_gap_pp"),
-                       F.max(F.when(F.col("segment_type") == "Acquisition channel", F.col("gap_pp")))
-                       .alias("channel_gap_pp")),
-                   insights.combo_spread(leaderboard).agg(F.first("spread_pp").alias("combo_spread_pp")),
+                       *[F.max(F.when(F.col("segment_type") == kind, F.struct("gap_pp", "best_value", "worst_value"))).alias(name)
+                         for kind, name in (("Device", "device_gap"), ("Acquisition channel", "channel_gap"))]),
+                   insights.combo_spread(leaderboard).agg(
+                       F.first(F.struct("spread_pp", "best_combination", "worst_combination")).alias("combo_spread")),
                    gaps.agg(F.first("conversion_gap_pp").alias("early_adopter_conversion_gap_pp"),
                             F.first("retention_gap_pp").alias("early_adopter_retention_gap_pp")))
                .select(F.struct("signup_growth", "activation_change_pp", "worst_change_pp", "worst_step",
-                                "device_gap_pp", "channel_gap_pp", "combo_spread_pp",
+                                "device_gap", "channel_gap", "combo_spread",
                                 "early_adopter_conversion_gap_pp", "early_adopter_retention_gap_pp")
                        .alias("derived_comparisons")))
     one = with_scalars(sections[0], *sections[1:], derived)

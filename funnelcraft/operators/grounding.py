@@ -264,11 +264,13 @@ DEFAULT_INSTRUCTION = (
 def build_prompts(docs: DataFrame, instruction: str = DEFAULT_INSTRUCTION) -> DataFrame:
     """Per document, the two request messages: the instruction and the document as compact JSON.
 
-    The document is re-serialised without whitespace; a document that does
-    not parse is passed on as stored and flagged.
+    Only white space outside strings is taken out, so keys keep their order and figures
+    stay as written, as the grounding checks read them. A document that does not parse is
+    passed on as stored and flagged.
     """
     parsed = F.try_parse_json(F.col("doc_json"))
-    compact = F.coalesce(F.to_json(parsed), F.col("doc_json"))
+    bare = F.regexp_replace("doc_json", r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|[ \t\r\n]+', "$1")
+    compact = F.when(parsed.isNotNull(), bare).otherwise(F.col("doc_json"))
     messages = F.array(
         F.struct(F.lit("system").alias("role"), F.lit(instruction).alias("content")),
         F.struct(F.lit("user").alias("role"), compact.alias("content")))

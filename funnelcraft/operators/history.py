@@ -20,13 +20,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelcraft.functions.dates import day_offset
 from funnelcraft.functions.rounding import exact_rate
 from funnelcraft.operators.metrics import KPI_DEFINITIONS
 from funnelcraft.operators.model import FunnelModel
+from funnelcraft.spec import DEFAULT_SPEC, FunnelSpec
 
 
 def milestone_days(model: FunnelModel) -> DataFrame:
@@ -51,20 +52,12 @@ def milestone_days(model: FunnelModel) -> DataFrame:
         met_on("k", spec.milestone_days).alias("core_date"))
 
 
-def kpi_history(spark: SparkSession, model: FunnelModel, as_of_days: list[dt.date]) -> DataFrame:
-    """The four KPIs as of the end of each listed day: (as_of, metric_name, ...).
+def calendar_counts(model: FunnelModel) -> tuple[DataFrame, DataFrame]:
+    """All that the KPIs of any past day depend on: the days with usable events, and accounts
+    counted by signup day and by the days on which they met each KPI's milestones.
 
-    ``as_of_days`` is a parameter list, so broadcasting it is bounded by the
-    caller; every other input is aggregated to at most one row per pair of
-    calendar days before it meets it.
+    Both are bounded by the calendar. Store them to answer many days from one reading of the events.
     """
-    spec = model.spec
-    cal = spark.createDataFrame([(d,) for d in as_of_days], "as_of date")
-    # horizon per day: latest usable event date on or before it
-    dates = model.daily.select("event_date").distinct()
-    horizon = (F.broadcast(cal).join(dates, F.col("event_date") <= F.col("as_of"), "left")
-               .groupBy("as_of").agg(F.max("event_date").alias("data_end"))
-               .withColumn("threshold", F.date_sub(F.col("data_end"), spec.eligibility_days)))
     per = milestone_days(model)
     # one row per account and KPI numerator, keyed by the day(s) it was met;
     # counted per (signup day, kind, day, day) - bounded by the calendar
@@ -78,6 +71,20 @@ def kpi_history(spark: SparkSession, model: FunnelModel, as_of_days: list[dt.dat
            .filter((F.col("kind") == 0) | F.col("d1").isNotNull())
            .filter((F.col("kind") != 4) | F.col("d2").isNotNull())
            .groupBy("signup_date", "kind", "d1", "d2").agg(F.count(F.lit(1)).alias("n")))
+    return model.daily.select("event_date").distinct(), met
+
+
+def kpi_history(dates: DataFrame, met: DataFrame, as_of_days: list[dt.date], spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The four KPIs as of the end of each listed day: (as_of, metric_name, ...).
+
+    ``dates`` and ``met`` come from :func:`calendar_counts`. ``as_of_days`` is a parameter
+    list, so broadcasting it is bounded by the caller.
+    """
+    cal = dates.sparkSession.createDataFrame([(d,) for d in as_of_days], "as_of date")
+    # horizon per day: latest usable event date on or before it
+    horizon = (F.broadcast(cal).join(dates, F.col("event_date") <= F.col("as_of"), "left")
+               .groupBy("as_of").agg(F.max("event_date").alias("data_end"))
+               .withColumn("threshold", F.date_sub(F.col("data_end"), spec.eligibility_days)))
     grid = F.broadcast(horizon).join(met, F.col("signup_date") <= F.col("threshold"))
     reached = (F.coalesce(F.col("d1") <= F.col("as_of"), F.lit(True))
                & F.coalesce(F.col("d2") <= F.col("as_of"), F.lit(True)))

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelcraft.functions.dates import date_between
+from funnelcraft.functions.dates import date_between, micros_between
 from funnelcraft.functions.joins import with_scalars
 from funnelcraft.functions.rounding import exact_ratio
 from funnelcraft.spec import DEFAULT_SPEC, EVENT_NAMES, FunnelSpec
@@ -230,22 +230,17 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
 QUARANTINE_REASONS = ("null_field", "invalid_name", "orphan", "outside_window", "before_signup", "duplicate")
 
 
-def classify_events(users: DataFrame, events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Every event row with ``reason``: the first rule it breaks, or NULL when clean.
+def tag_events(accounts: DataFrame, events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Every event row with ``reason``, the first rule it breaks by itself or NULL, and a number, ``_row``.
 
     Rules in order: a NULL required field, a name outside the eight, no
-    account row, a date outside the window, a date before the signup of the
-    account's latest export, and a repeated event_id (one copy per id, the
-    earliest received, survives).
+    account row, a date outside the window, and a date before the account's signup.
 
-    The account lookup is a left join of events to one row per account; a
-    hot account is split by adaptive execution's skew-join handling, and the
-    duplicate rule picks survivors with a partial aggregate, not a window.
+    ``accounts`` has one row per account and should be a stored table: then both sides of
+    the join are plain exchanges, and adaptive execution can split an account with very many events.
     """
-    from funnelcraft.operators.model import latest_rows
-    acc = latest_rows(users).select("user_id", F.col("signup_date").alias("_signup"), F.lit(True).alias("_known"))
-    tagged = events.withColumn("_row", F.monotonically_increasing_id())
-    joined = tagged.join(acc, "user_id", "left")
+    acc = accounts.select("user_id", F.col("signup_date").alias("_signup"), F.lit(True).alias("_known"))
+    joined = events.withColumn("_row", F.monotonically_increasing_id()).join(acc, "user_id", "left")
     event_date = F.to_date("event_timestamp")
     first_reason = (F.when(_any_null(EVENT_REQUIRED), F.lit("null_field"))
                     .when(~F.col("event_name").isin(*spec.event_names), F.lit("invalid_name"))
@@ -253,15 +248,21 @@ def classify_events(users: DataFrame, events: DataFrame, spec: FunnelSpec = DEFA
                     .when(~date_between(events, "event_timestamp", spec.window_start, spec.window_end),
                           F.lit("outside_window"))
                     .when(F.coalesce(event_date < F.col("_signup"), F.lit(False)), F.lit("before_signup")))
-    staged = joined.withColumn("reason", first_reason)
-    survivors = staged.filter(F.col("reason").isNull())
-    keep = (survivors.groupBy("event_id")
+    return joined.withColumn("reason", first_reason).drop("_known", "_signup")
+
+
+def tag_repeats(tagged: DataFrame) -> DataFrame:
+    """The stored result of :func:`tag_events` with repeats of an ``event_id`` tagged too.
+
+    Of the rows without a reason, the one received first survives per id.
+    """
+    keep = (tagged.filter(F.col("reason").isNull()).groupBy("event_id")
             .agg(F.min_by("_row", F.struct("received_at", "_row")).alias("_row"))
             .select("_row", F.lit(True).alias("_kept")))
-    return (staged.join(keep, "_row", "left")
+    return (tagged.join(keep, "_row", "left")
             .withColumn("reason", F.when(F.col("reason").isNotNull(), F.col("reason"))
                         .when(F.col("_kept").isNull(), F.lit("duplicate")))
-            .drop("_kept", "_known", "_signup", "_row"))
+            .drop("_kept", "_row"))
 
 
 def quarantine_counts(classified: DataFrame) -> DataFrame:
@@ -291,7 +292,7 @@ def event_latency_profile(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC,
                            & date_between(events, "event_timestamp", spec.window_start, spec.window_end))
              .groupBy("event_id", "event_timestamp", "event_name")
              .agg(F.min("received_at").alias("received_at")))
-    delay = (F.unix_timestamp("received_at") - F.unix_timestamp("event_timestamp")).alias("delay_s")
+    delay = F.floor(micros_between(F.col("event_timestamp"), F.col("received_at")) / 1_000_000).alias("delay_s")
     timed = first.select(F.to_date("event_timestamp").alias("event_date"), "event_name", delay)
     return (timed.groupBy("event_date", "event_name")
             .agg(F.count(F.lit(1)).alias("events"),

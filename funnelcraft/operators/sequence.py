@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelcraft.functions.dates import day_offset
+from funnelcraft.functions.dates import day_offset, micros_between
 from funnelcraft.functions.rounding import exact_rate
 
 MILESTONE_PAIRS = (
@@ -95,7 +95,7 @@ def hours_to_first(enriched: DataFrame, milestone: str = "onboarding_completed")
     """Hours from signup midnight to the first ``milestone``, as a double."""
     ts = F.col(f"first_{milestone}")
     start = F.col("signup_date").cast("timestamp_ntz")
-    return (F.unix_micros(ts.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))) / F.lit(3.6e9)
+    return micros_between(start, ts) / F.lit(3.6e9)
 
 
 def time_to_activation_quantiles(enriched: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -133,13 +133,10 @@ def stage_time_by_cohort(enriched: DataFrame, accuracy: int = 10000) -> DataFram
     most), and the approximate median and 90th percentile come from
     mergeable ``percentile_approx`` summaries per (cohort, step).
     """
-    def micros(name: str):
-        return F.unix_micros(F.col(f"first_{name}").cast("timestamp"))
-
     steps = F.array(*[
         F.struct(F.lit(order).alias("step_order"), F.lit(a).alias("from_milestone"), F.lit(b).alias("to_milestone"),
                  (F.coalesce(F.col(fa), F.lit(False)) & F.coalesce(F.col(fb), F.lit(False))).alias("both"),
-                 ((micros(b) - micros(a)) / F.lit(3.6e9)).alias("hours"))
+                 (micros_between(F.col(f"first_{a}"), F.col(f"first_{b}")) / F.lit(3.6e9)).alias("hours"))
         for order, a, b, fa, fb in FUNNEL_STEPS])
     rows = (enriched.filter(F.col("is_eligible"))
             .select("signup_month", F.inline(steps))

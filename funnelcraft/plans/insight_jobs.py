@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcraft.operators import history, insights, metrics, retention, sequence
-from funnelcraft.operators.model import FunnelModel
-from funnelcraft.plans.inputs import events, model, users
+from funnelcraft.operators.metrics import KPI_DEFINITIONS
+from funnelcraft.plans.inputs import model
 from funnelcraft.plans.metric_jobs import user_funnel
-from funnelcraft.sources.tables import shared_dir
+from funnelcraft.sources import files
+from funnelcraft.sources.tables import new_work_dir, shared_dir
 
 
 def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,53 +90,56 @@ def percent_rates(spark: SparkSession, data_dir: str) -> DataFrame:
               "share_of_signups"], {"activation_rate", "share_of_signups"})
 
 
-def _cut_off(spark: SparkSession, data_dir: str, as_of: dt.date) -> FunnelModel:
-    ev = events(spark, data_dir)
-    kept = ev.filter(F.col("event_timestamp").isNull() | (F.to_date("event_timestamp") <= F.lit(as_of)))
-    return FunnelModel(users(spark, data_dir), kept)
-
-
 def metrics_as_of(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2026, 1, 31)) -> DataFrame:
     """The four headline KPIs as they stood at the end of ``as_of``."""
-    return history.kpi_history(spark, model(spark, data_dir), [as_of])
+    return history.kpi_history(*history.calendar_counts(model(spark, data_dir)), [as_of])
 
 
 BACKFILL_START = dt.date(2025, 10, 1)
 BACKFILL_END = dt.date(2026, 2, 28)
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def kpi_daily_backfill(spark: SparkSession, data_dir: str, history_dir: str | None = None,
                        start: dt.date = BACKFILL_START, end: dt.date = BACKFILL_END,
                        chunk_days: int = 31) -> DataFrame:
     """Rebuild the KPI history for every day from ``start`` to ``end``.
 
-    Days are computed in chunks and appended to a history table partitioned
-    by ``as_of``. A rerun skips days already present, so a stopped backfill
-    resumes from the last completed chunk. The default history folder is a
-    stable place under the shared folder, one per input folder.
+    Days are computed in chunks, all from one reading of the events, and appended to a
+    history table partitioned by ``as_of``. A rerun skips days that have all their rows, so a
+    stopped backfill resumes after the last completed day; rows of a day that was left
+    half-written are appended again and count once. The default history folder is a
+    stable place under the shared folder, one per state of the input tables, so changed
+    input starts a new history.
     """
     if history_dir is None:
-        key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+        state = "".join(files.table_state(spark, os.path.join(data_dir, f"{t}.parquet")) for t in ("app_users", "app_events"))
+        key = hashlib.sha1(state.encode()).hexdigest()[:16]
         history_dir = os.path.join(shared_dir(spark), "funnelcraft", "kpi_history", key)
     wanted = history.day_range(start, end)
     done: set[dt.date] = set()
     try:
         stored = spark.read.parquet(history_dir)
-        done = {r.as_of for r in stored.select("as_of").distinct().collect()}
+        done = {r.as_of for r in stored.groupBy("as_of").agg(F.count_distinct("metric_name").alias("n"))
+                .where(F.col("n") == len(KPI_DEFINITIONS)).collect()}
     except Exception as exc:
         # no history yet: the folder is missing or holds no table
         if not any(m in str(exc) for m in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
             raise
     todo = [d for d in wanted if d not in done]
     if todo:
-        mod = model(spark, data_dir)
+        counts = [_stored(df, new_work_dir(spark, "kpi_counts")) for df in history.calendar_counts(model(spark, data_dir))]
         for i in range(0, len(todo), chunk_days):
             part = todo[i:i + chunk_days]
-            (history.kpi_history(spark, mod, part)
+            (history.kpi_history(*counts, part)
              .write.mode("append").partitionBy("as_of").parquet(history_dir))
     out = spark.read.parquet(history_dir).filter(F.col("as_of").between(start, end))
     return (out.select("as_of", "metric_name", "display_order", "metric_value", "denominator")
-            .orderBy("as_of", "display_order"))
+            .dropDuplicates(["as_of", "metric_name"]).orderBy("as_of", "display_order"))
 
 
 def stage_time_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:

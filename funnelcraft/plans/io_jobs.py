@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from funnelcraft.functions.joins import with_scalars
 from funnelcraft.operators import document, metrics, quality, retention
@@ -27,6 +29,20 @@ def _stable_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     return os.path.join(shared_dir(spark), "funnelcraft", job, key)
 
 
+def _store_tables(spark: SparkSession, u: DataFrame, e: DataFrame, dest: str) -> DataFrame:
+    """Replace both stored tables at once; returns their row counts, read back from the files.
+
+    Events are laid out by event date, and by account, name and time within each date.
+    """
+    files.write_versioned(
+        spark, dest, files.Table("app_users", u, sort_by=("user_id",)),
+        files.Table("app_events", e.withColumn("event_date", F.to_date("event_timestamp")),
+                    partition_by=("event_date",), sort_by=("user_id", "event_name", "event_timestamp")))
+    counts = [files.read_versioned(spark, dest, t).agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(t).alias("table_name"), "rows") for t in ("app_users", "app_events")]
+    return counts[0].unionByName(counts[1])
+
+
 def load_checks(u: DataFrame, e: DataFrame) -> DataFrame:
     """The load constraints as (check_name, problems), in one aggregate per table."""
     spec = DEFAULT_SPEC
@@ -53,8 +69,7 @@ def load_validated_tables(spark: SparkSession, data_dir: str, dest: str | None =
     """Load accounts and events with their declared schemas and write them only if every constraint holds.
 
     Returns one row per constraint with its problem count and ``loaded``.
-    When clean, both tables are replaced atomically, events laid out by
-    event date and sorted by account, name and time within each date.
+    When clean, both tables are replaced atomically and their row counts are logged.
     """
     dest = dest or _stable_dir(spark, "validated", data_dir)
     u = spark.read.schema(APP_USERS_SCHEMA).parquet(os.path.join(data_dir, "app_users.parquet"))
@@ -62,10 +77,8 @@ def load_validated_tables(spark: SparkSession, data_dir: str, dest: str | None =
     checks = load_checks(u, e).collect()
     clean = all(r.problems == 0 for r in checks)
     if clean:
-        files.write_versioned(spark, u, os.path.join(dest, "app_users"), sort_by=("user_id",))
-        files.write_versioned(spark, e.withColumn("event_date", F.to_date("event_timestamp")),
-                              os.path.join(dest, "app_events"), partition_by=("event_date",),
-                              sort_by=("user_id", "event_name", "event_timestamp"))
+        for table in _store_tables(spark, u, e, dest).collect():
+            logging.getLogger(__name__).info("%s: %d rows written", table.table_name, table.rows)
     rows = [(r.check_name, int(r.problems), clean) for r in checks]
     return spark.createDataFrame(rows, "check_name string, problems bigint, loaded boolean")
 
@@ -73,20 +86,11 @@ def load_validated_tables(spark: SparkSession, data_dir: str, dest: str | None =
 def rebuild_tables(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """Replace the stored accounts and events with the raw files, unchanged and complete.
 
-    Each table goes to a new version folder and is published by an atomic
-    pointer swap; events are laid out by event date and sorted by account,
-    name and time. Rows with NULL keys are kept. Returns the written row
-    counts, read back from the published tables.
+    Both go to one new version folder and are published together. Rows with NULL
+    keys are kept. Returns the written row counts, read back from the published tables.
     """
     dest = dest or _stable_dir(spark, "tables", data_dir)
-    u, e = users(spark, data_dir), events(spark, data_dir)
-    files.write_versioned(spark, u, os.path.join(dest, "app_users"), sort_by=("user_id",))
-    files.write_versioned(spark, e.withColumn("event_date", F.to_date("event_timestamp")),
-                          os.path.join(dest, "app_events"), partition_by=("event_date",),
-                          sort_by=("user_id", "event_name", "event_timestamp"))
-    counts = [files.read_versioned(spark, os.path.join(dest, t)).agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(t).alias("table_name"), "rows") for t in ("app_users", "app_events")]
-    return counts[0].unionByName(counts[1])
+    return _store_tables(spark, users(spark, data_dir), events(spark, data_dir), dest)
 
 
 def write_raw_csv(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
@@ -105,6 +109,32 @@ def write_raw_csv(spark: SparkSession, data_dir: str, dest: str | None = None) -
     return out[0].unionByName(out[1])
 
 
+def load_raw_csv(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Export accounts and events as CSV, then load both files into typed tables; returns the loaded events.
+
+    See :func:`load_csv_tables` for the load alone.
+    """
+    dest = dest or new_work_dir(spark, "raw_csv")
+    write_raw_csv(spark, data_dir, dest)
+    load_csv_tables(spark, os.path.join(dest, "app_users"), os.path.join(dest, "app_events"), os.path.join(dest, "loaded"))
+    return files.read_versioned(spark, os.path.join(dest, "loaded"), "app_events")
+
+
+def load_csv_tables(spark: SparkSession, users_csv: str, events_csv: str, dest: str) -> None:
+    """Load accounts and events from headed CSV files and publish both tables under ``dest``.
+
+    A field that doesn't fit its column, or a row with too few or too many, stops the load
+    before anything is published. Row counts are logged.
+    """
+    typed = lambda schema, columns: T.StructType([schema[c] for c in columns])
+    files.write_versioned(
+        spark, dest,
+        files.Table("app_users", files.load_csv(spark, users_csv, typed(APP_USERS_SCHEMA, files.RAW_USER_COLUMNS))),
+        files.Table("app_events", files.load_csv(spark, events_csv, typed(APP_EVENTS_SCHEMA, files.RAW_EVENT_COLUMNS))))
+    for name in ("app_users", "app_events"):
+        logging.getLogger(__name__).info("%s: %d rows loaded", name, files.read_versioned(spark, dest, name).count())
+
+
 def _stored_user_funnel(spark: SparkSession, data_dir: str, work: str) -> tuple[DataFrame, FunnelModel]:
     mod = FunnelModel(users(spark, data_dir), events(spark, data_dir))
     path = os.path.join(work, "user_funnel")
@@ -155,27 +185,25 @@ def read_metrics_csv(spark: SparkSession, data_dir: str, dest: str | None = None
     return files.read_metrics_csv(spark, os.path.join(dest, "07_monthly_trends"))
 
 
-def metrics_document(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nested metrics document: dataset facts, units, definitions, tables and comparisons."""
-    mod = FunnelModel(users(spark, data_dir), events(spark, data_dir))
-    uf = mod.user_funnel
-    t = metric_tables(uf, mod)
-    return document.metrics_document(uf, t["kpi_summary"], t["funnel"], t["monthly_trends"],
-                                     t["cohort_retention"], t["segment_activation"], t["segment_conversion"],
-                                     t["feature_adoption"], t["top_segments"], mod.data_end).select("doc_json")
-
+def metrics_document(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """The nested metrics document: dataset facts, units, definitions, tables and comparisons.
 
-def write_metrics_json(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
-    """Save the metrics document as JSON with NULL fields kept; returns the saved text."""
+    The per-user table is stored first, so all sections read it instead of raw events. The
+    document is saved as JSON with NULL fields kept; the saved text is returned.
+    """
     dest = dest or new_work_dir(spark, "metrics_json")
-    mod = FunnelModel(users(spark, data_dir), events(spark, data_dir))
-    uf = mod.user_funnel
+    uf, mod = _stored_user_funnel(spark, data_dir, new_work_dir(spark, "metrics_json_input"))
     t = metric_tables(uf, mod)
     doc = document.metrics_document(uf, t["kpi_summary"], t["funnel"], t["monthly_trends"],
                                     t["cohort_retention"], t["segment_activation"], t["segment_conversion"],
                                     t["feature_adoption"], t["top_segments"], mod.data_end)
     files.write_json_keep_nulls(doc.select(F.col("doc.*")).coalesce(1), dest)
-    return spark.read.text(dest).select(F.col("value").alias("json"))
+    return spark.read.text(dest).select(F.col("value").alias("doc_json"))
+
+
+def write_metrics_json(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Save the metrics document as JSON; returns the saved text as ``json``."""
+    return metrics_document(spark, data_dir, dest).withColumnRenamed("doc_json", "json")
 
 
 def incremental_event_merge(spark: SparkSession, data_dir: str, dest: str | None = None,
@@ -190,13 +218,12 @@ def incremental_event_merge(spark: SparkSession, data_dir: str, dest: str | None
     dest = dest or new_work_dir(spark, "event_merge")
     ev = events(spark, data_dir).withColumn("_day", F.to_date("received_at"))
     days = sorted(r._day for r in ev.select("_day").distinct().collect())
-    root = os.path.join(dest, "events")
     for i in range(0, len(days), batch_days):
         lo, hi = days[i], days[min(i + batch_days, len(days)) - 1]
         batch = ev.filter(F.col("_day").between(lo, hi)).drop("_day")
-        table = files.read_versioned(spark, root) if files.current_version(spark, root) else None
-        files.write_versioned(spark, upsert_latest(table, batch, "event_id", "received_at"), root)
-    return files.read_versioned(spark, root).select("event_id", "user_id", "event_timestamp", "event_name",
+        table = files.read_versioned(spark, dest, "app_events") if files.current_version(spark, dest) else None
+        files.write_versioned(spark, dest, files.Table("app_events", upsert_latest(table, batch, "event_id", "received_at")))
+    return files.read_versioned(spark, dest, "app_events").select("event_id", "user_id", "event_timestamp", "event_name",
                                                     "received_at")
 
 
@@ -206,11 +233,10 @@ def latest_user_rows(spark: SparkSession, data_dir: str, dest: str | None = None
     dest = dest or new_work_dir(spark, "account_merge")
     u = users(spark, data_dir).withColumn("_day", F.to_date("exported_at"))
     days = sorted(r._day for r in u.select("_day").distinct().collect())
-    root = os.path.join(dest, "app_users")
     for i in range(0, len(days), batch_days):
         lo, hi = days[i], days[min(i + batch_days, len(days)) - 1]
         batch = u.filter(F.col("_day").between(lo, hi)).drop("_day")
-        table = files.read_versioned(spark, root) if files.current_version(spark, root) else None
-        files.write_versioned(spark, upsert_latest(table, batch, "user_id", "exported_at"), root)
-    return files.read_versioned(spark, root).select(
+        table = files.read_versioned(spark, dest, "app_users") if files.current_version(spark, dest) else None
+        files.write_versioned(spark, dest, files.Table("app_users", upsert_latest(table, batch, "user_id", "exported_at")))
+    return files.read_versioned(spark, dest, "app_users").select(
         "user_id", "signup_date", "country", "plan", "device", "company_size", "acquisition_channel", "exported_at")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcraft.operators import quality as q
+from funnelcraft.operators.model import latest_rows
 from funnelcraft.plans.inputs import events, users
 from funnelcraft.sources.tables import new_work_dir, read_table
 
@@ -93,17 +94,22 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split raw events into a clean events table and a tagged quarantine table.
 
-    The classification is written once; the clean table (laid out by event
-    date) and the quarantine table are both cut from that written copy, and
-    the reason counts are read from it, so nothing is computed twice.
+    Accounts, tagged events and the final classification are each written once. The
+    clean table (laid out by event date), the quarantine table and the reason counts
+    all come from the last, so events meet their accounts only once.
     """
     out_dir = out_dir or new_work_dir(spark, "quarantine")
-    classified = q.classify_events(users(spark, data_dir), events(spark, data_dir))
-    staging = os.path.join(out_dir, "classified")
-    classified.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(out_dir, name)
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    accounts = stored(latest_rows(users(spark, data_dir)).select("user_id", "signup_date"), "accounts")
+    staged = stored(q.tag_repeats(stored(q.tag_events(accounts, events(spark, data_dir)), "tagged")), "classified")
     (staged.filter(F.col("reason").isNull()).drop("reason")
      .withColumn("event_date", F.to_date("event_timestamp"))
+     .hint("rebalance", F.col("event_date"))
      .write.mode("overwrite").partitionBy("event_date").parquet(os.path.join(out_dir, "events")))
     (staged.filter(F.col("reason").isNotNull())
      .write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine")))

@@ -1,15 +1,16 @@
 """CSV and JSON readers and writers, validated loads and atomic table refreshes.
 
-Tables are written to fresh version folders and published by replacing a
-small pointer file, so a reader sees either the previous complete version
-or the new one, never a mixture, and a refresh stopped part-way leaves the
-previous version in place.
+Tables that belong together are written to one fresh version folder and published
+by creating one empty marker file, so a reader sees either the previous complete
+version or the new one, never a mixture, and a refresh stopped part-way leaves
+the previous version in place.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +23,19 @@ RAW_EVENT_COLUMNS = ("event_id", "user_id", "event_timestamp", "event_name")
 #: Spark trims text when it writes CSV unless told not to; stored values must stay as they are.
 KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+#: What the CSV reader takes an empty field without quotes for. No text consists of this
+#: noncharacter, so NULL and empty text stay apart.
+UNQUOTED_EMPTY = "\uffff"
+
 
 def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A headed CSV read by position into ``schema``; any unparsable row fails the read.
 
-    Spark validates lazily and only the columns a query touches, so callers
-    that must reject bad files should touch every column (``checked_load``
-    does).
+    Spark checks a field only when it is read, so callers that must reject bad files
+    should write the whole result somewhere before they use it. Empty fields are NULL,
+    quoted empty fields are empty text.
     """
-    return (spark.read.option("header", True).option("mode", "FAILFAST")
+    return (spark.read.option("header", True).option("mode", "FAILFAST").option("nullValue", UNQUOTED_EMPTY)
             .option("multiLine", True).option("escape", '"')
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").option("dateFormat", "yyyy-MM-dd")
             .schema(schema).csv(path))
@@ -44,7 +49,7 @@ def write_raw_csv(df: DataFrame, dest: str, columns, timestamp_columns=()) -> No
     written quoted, so the two stay apart. Values holding commas, quotes or
     line breaks are quoted.
     """
-    out = df.select(*[F.date_format(c, "yyyy-MM-dd HH:mm:ss").alias(c) if c in timestamp_columns
+    out = df.select(*[F.substring(F.col(c).cast("string"), 1, 19).alias(c) if c in timestamp_columns
                       else F.col(c) for c in columns])
     (out.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").options(**KEEP_SPACES)
      .option("escape", '"').option("quoteAll", False).csv(dest))
@@ -81,70 +86,67 @@ def write_json_keep_nulls(df: DataFrame, dest: str) -> None:
 
 # ---------------------------------------------------------------- versioned tables
 
-_POINTER = "_CURRENT"
+_PUBLISHED = "_published"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p, jvm
+class Table(NamedTuple):
+    """Rows to store, the columns that name their folders, and their order within files."""
 
+    name: str
+    rows: DataFrame
+    partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
 
+def hadoop_fs(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as its own type."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p, jvm = _hadoop_fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    line = reader.readLine()
-    reader.close()
-    return line
 
+def table_state(spark: SparkSession, path: str) -> str:
+    """Text that changes when a stored table is rewritten: its full path, size, number of files and time of change."""
+    fs, p = hadoop_fs(spark, path)
+    status, content = fs.getFileStatus(p), fs.getContentSummary(p)
+    return f"{status.getPath()} {content.getLength()} {content.getFileCount()} {status.getModificationTime()}\n"
 
-def publish_version(spark: SparkSession, root: str, version: str) -> None:
-    """Point ``root`` at ``version``: write a temporary pointer, then rename it over the old one.
 
-    A rename within one folder is atomic on HDFS and local file systems.
-    """
-    fs, p, jvm = _hadoop_fs(spark, os.path.join(root, _POINTER))
-    tmp = jvm.org.apache.hadoop.fs.Path(os.path.join(root, f"_pointer-{uuid.uuid4().hex}"))
-    out = fs.create(tmp, True)
-    out.write(bytearray(version.encode("utf-8")))
-    out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+def _published(spark: SparkSession, root: str) -> list[str]:
+    fs, p = hadoop_fs(spark, os.path.join(root, _PUBLISHED))
+    return sorted(f.getPath().getName() for f in fs.listStatus(p)) if fs.exists(p) else []
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
-    """The folder ``root`` currently points at, or None before the first write."""
-    version = _read_text(spark, os.path.join(root, _POINTER))
-    return os.path.join(root, version) if version else None
+    """The folder of the version published last, or None before the first."""
+    versions = _published(spark, root)
+    return os.path.join(root, versions[-1]) if versions else None
 
 
-def write_versioned(spark: SparkSession, df: DataFrame, root: str, partition_by=(), sort_by=()) -> str:
-    """Write ``df`` to a new version folder under ``root``, then publish it.
+def write_versioned(spark: SparkSession, root: str, *tables: Table) -> str:
+    """Write ``tables`` to a new version folder under ``root``, then publish them all at once.
 
-    ``sort_by`` orders rows within each file so Parquet statistics let
-    readers skip row groups by those columns.
+    Versions are numbered and published by an empty file of their name, which either exists
+    or doesn't; nothing is replaced or removed. The rows of a partition folder are brought
+    together before writing, and a large one is split, so the number of files follows the
+    amount of data. Order within files lets readers skip row groups.
     """
-    version = f"v-{uuid.uuid4().hex}"
-    path = os.path.join(root, version)
-    out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    writer = out.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    publish_version(spark, root, version)
-    return path
-
-
-def read_versioned(spark: SparkSession, root: str) -> DataFrame:
-    """The current version of a table written with ``write_versioned``."""
+    done = _published(spark, root)
+    version = f"v{int(done[-1][1:13]) + 1 if done else 1:012d}-{uuid.uuid4().hex}"
+    for table in tables:
+        rows = table.rows
+        if table.partition_by:
+            rows = rows.hint("rebalance", *map(F.col, table.partition_by))
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
+        rows.write.partitionBy(*table.partition_by).parquet(os.path.join(root, version, table.name))
+    fs, marker = hadoop_fs(spark, os.path.join(root, _PUBLISHED, version))
+    fs.create(marker, False).close()
+    return os.path.join(root, version)
+
+
+def read_versioned(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One table of the version published last."""
     path = current_version(spark, root)
     if path is None:
         raise FileNotFoundError(f"no published version under {root}")
-    return spark.read.parquet(path)
+    return spark.read.parquet(os.path.join(path, name))

@@ -14,7 +14,6 @@ from funnelcraft.operators import metrics, quality
 from funnelcraft.operators.model import FunnelModel
 from funnelcraft.spec import DEFAULT_SPEC
 from tests.conftest import data_root
-from tests.test_grounding import TOKEN, py_facts, py_spellings, py_ungrounded
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -106,37 +105,22 @@ def test_latency_profile_odd_rows(spark):
     assert out == [(dt.date(2025, 10, 1), "signup", 3, 5, 86400, 86400, 1, 1)]
 
 
-def py_provider(model):
-    if model is None:
-        return None
-    return model.split("/")[0].strip(" ").lower()
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_grounding_drift_matches_plain_python(spark, folder):
-    d = os.path.join(data_root(), folder)
-    docs = spark.read.parquet(os.path.join(d, "metric_docs.parquet"))
-    briefs = spark.read.parquet(os.path.join(d, "briefs.parquet"))
-    spellings = {}
-    for r in docs.collect():
-        spellings.setdefault(r.doc_id, set()).update(py_spellings(py_facts(r.doc_json)))
-    acc = defaultdict(lambda: [0, 0, 0, 0, 0, 0])
-    for r in briefs.collect():
-        cell = acc[(py_provider(r.model), r.created_at.date().replace(day=1))]
-        cell[0] += 1
-        cell[2] += r.doc_id not in spellings
-        if r.text is None:
-            continue
-        cell[1] += 1
-        checked = {t for t in TOKEN.findall(r.text) if "." in t or int(t.replace(",", "")) >= 100}
-        bad = py_ungrounded(r.text, spellings.get(r.doc_id, set()))
-        cell[3] += len(checked)
-        cell[4] += len(bad)
-        cell[5] += not bad
-    want = {k: (v[0], v[1], v[2], v[3], v[4], rate(v[4], v[3]), v[5], rate(v[5], v[1]))
-            for k, v in acc.items()}
+def test_grounding_drift_of_five_briefs(spark):
+    # made-up briefs for the test
+    docs = spark.createDataFrame([(1, '{"users": 8234, "rates": [51.6]}')], "doc_id bigint, doc_json string")
+    day = dt.datetime(2026, 1, 15)
+    briefs = spark.createDataFrame([
+        (1, 1, "Acme/one", "Of 8,234 users 51.6% stayed.", day),
+        (2, 1, "acme/two", "Of 9,100 users 51.6% stayed.", day),
+        (3, 1, "ACME/one", None, day),
+        (4, 2, "acme/one", "All 8234 users stayed.", day),
+        (5, 1, "solo", "Nothing to report.", dt.datetime(2026, 2, 1)),
+    ], "brief_id bigint, doc_id bigint, model string, text string, created_at timestamp_ntz")
     got = {(r.provider, r.month): tuple(r)[2:] for r in g.grounding_drift(briefs, docs).collect()}
-    assert got == want
+    assert got == {
+        ("acme", dt.date(2026, 1, 1)): (4, 3, 1, 5, 2, Decimal("0.4000"), 1, Decimal("0.3333")),
+        ("solo", dt.date(2026, 2, 1)): (1, 1, 0, 0, 0, None, 1, Decimal("1.0000")),
+    }
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

@@ -24,7 +24,7 @@ def test_kpi_history_equals_recomputed_cut_offs(spark, tables):
     users, events = tables
     days = [dt.date(2025, 9, 20), dt.date(2025, 10, 1), dt.date(2025, 12, 15), dt.date(2026, 1, 31),
             dt.date(2026, 2, 28)]
-    got = history.kpi_history(spark, FunnelModel(users, events), days)
+    got = history.kpi_history(*history.calendar_counts(FunnelModel(users, events)), days)
     for d in days:
         cut = prepare.censor_events(events, d)
         want = metrics.kpi_summary(FunnelModel(users, cut).user_funnel)
