@@ -84,6 +84,19 @@ class SingleWords(NamedTuple):
         return np.where(counts > 0, self.factors[np.minimum(counts, RELIABLE + 1)] * counts * self.scale, self.unknown)
 
 
+def numbered(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values of ``x`` in order, and the place of each element among them.
+
+    As ``np.unique`` with its inverse, in about half the memory: the values are looked up
+    instead of sorting their places along.
+    """
+    values = np.unique(x)
+    places = np.empty(len(x), np.int32)
+    for a in range(0, len(x), 1 << 18):
+        places[a : a + (1 << 18)] = np.searchsorted(values, x[a : a + (1 << 18)])
+    return values, places
+
+
 class Pairs(NamedTuple):
     """The different word pairs of a block, ordered by part of the model, first word, second word.
 
@@ -100,16 +113,19 @@ class Pairs(NamedTuple):
 def _pairs(vocabulary: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, counts: np.ndarray, total: int, parts: int) -> Pairs:
     """``parts`` is the number of parts. The pairs of a first word with a large share of all tokens are dealt over all of them."""
     n = len(vocabulary)
-    before = np.concatenate(([n], tokens[:-1]))
-    before[np.cumsum(lengths)[:-1]] = n
-    keys, of_token = np.unique(before * (n + 1) + tokens, return_inverse=True)
+    keys = np.concatenate(([n], tokens[:-1]))
+    keys[np.cumsum(lengths)[:-1]] = n
+    keys *= n + 1
+    keys += tokens
+    keys, of_token = numbered(keys)
     first, second = np.divmod(keys, n + 1)
+    del keys
     names = np.append(vocabulary, _START)
     often = np.append(counts, counts[vocabulary == _END].sum()) * 4 * parts > total
     part = np.where(often[first], vocabulary[second] >> np.uint64(8), names[first] >> np.uint64(20)) % np.uint64(parts)
     order = np.argsort(part, kind="stable")
-    place = np.empty_like(order)
-    place[order] = np.arange(len(order))
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order), dtype=np.int32)
     first, second, part = first[order], second[order], part[order].astype(np.int64)
     runs = np.flatnonzero(np.concatenate(([True], (first[1:] != first[:-1]) | (part[1:] != part[:-1]))))
     return Pairs(first, second, place[of_token], runs, part)
@@ -133,12 +149,12 @@ def _blocks(docs: DataFrame, doc_id: str, text: str, learn: str) -> DataFrame:
 
         def block() -> pa.RecordBatch:
             ids, keys, learned, lengths, tokens = zip(*held, strict=True)
-            vocabulary, local = np.unique(np.concatenate(tokens), return_inverse=True)
+            vocabulary, local = numbered(np.concatenate(tokens))
             one = lambda arrays: pa.ListArray.from_arrays(pa.array([0, sum(map(len, arrays))], pa.int32()), pa.concat_arrays(arrays))
             binary = lambda x: pa.array([x], pa.binary())
             return pa.RecordBatch.from_arrays(
                 [one(ids), one(keys), binary(squeeze(np.concatenate(learned))), binary(squeeze(np.concatenate(lengths))),
-                 binary(vocabulary.tobytes()), binary(squeeze(local.astype(np.int32)))],
+                 binary(vocabulary.tobytes()), binary(squeeze(local))],
                 ["ids", "keys", "learned", "lengths", "vocabulary", "tokens"])
 
         for batch in slices(batches, 3):
@@ -210,7 +226,7 @@ def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str =
     def count_words(packs: pa.Table) -> pa.Table:
         packs = packs.to_pylist()
         words = [np.frombuffer(x["words"], np.uint64) for x in packs]
-        names, at = np.unique(np.concatenate(words), return_inverse=True)
+        names, at = numbered(np.concatenate(words))
         totals = np.bincount(at, np.concatenate([expand(x["counts"], np.int64) for x in packs])).astype(np.int64)
         ends = np.cumsum([len(x) for x in words])
         rows = [{"part": x["part"], "block": x["block"], "totals": squeeze(totals[at[b - len(w) : b]])} for x, w, b in zip(packs, words, ends, strict=True)]
@@ -248,10 +264,12 @@ def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str =
     def count_pairs(packs: pa.Table) -> pa.Table:
         packs = packs.to_pylist()
         firsts, fans = [np.frombuffer(x["first"], np.uint64) for x in packs], [expand(x["fans"], np.int32) for x in packs]
-        names, of_run = np.unique(np.concatenate(firsts), return_inverse=True)
-        second = np.concatenate([expand(x["second"], np.uint64, _SHORT // 8) for x in packs])
-        keys = np.repeat(of_run, np.concatenate(fans)).astype(np.uint64) << np.uint64(_SHORT) | second
-        keys, where, at = np.unique(keys, return_index=True, return_inverse=True)
+        names, of_run = numbered(np.concatenate(firsts))
+        keys = np.concatenate([expand(x["second"], np.uint64, _SHORT // 8) for x in packs])
+        keys |= np.repeat(of_run.astype(np.uint64) << np.uint64(_SHORT), np.concatenate(fans))
+        keys, at = numbered(keys)
+        where = np.empty(len(keys), np.int32)  # any place of each pair
+        where[at] = np.arange(len(at), dtype=np.int32)
         totals = np.bincount(at, np.concatenate([expand(x["counts"], np.int32) for x in packs])).astype(np.int64)
         chance = single.probability(np.concatenate([expand(x["single"], np.int64) for x in packs])[where])
         first, known = (keys >> np.uint64(_SHORT)).astype(np.int64), totals > 0
