@@ -87,13 +87,15 @@ class SingleWords(NamedTuple):
 def numbered(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different values of ``x`` in order, and the place of each element among them.
 
-    As ``np.unique`` with its inverse, in about half the memory: the values are looked up
-    instead of sorting their places along.
+    As ``np.unique`` with its inverse, but with places of four bytes and fewer copies.
     """
-    values = np.unique(x)
+    order = np.argsort(x)
+    values = x[order]
+    new = np.ones(len(x), bool)
+    new[1:] = values[1:] != values[:-1]
+    values = values[new]
     places = np.empty(len(x), np.int32)
-    for a in range(0, len(x), 1 << 18):
-        places[a : a + (1 << 18)] = np.searchsorted(values, x[a : a + (1 << 18)])
+    places[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
     return values, places
 
 
