@@ -87,15 +87,15 @@ class SingleWords(NamedTuple):
 def numbered(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different values of ``x`` in order, and the place of each element among them.
 
-    As ``np.unique`` with its inverse, but with places of four bytes and fewer copies.
+    As ``np.unique`` with its inverse, in about half the memory: elements look up their
+    values stretch by stretch, each stretch in order, which is fast.
     """
-    order = np.argsort(x)
-    values = x[order]
-    new = np.ones(len(x), bool)
-    new[1:] = values[1:] != values[:-1]
-    values = values[new]
+    values, step = np.unique(x), 1 << 17
     places = np.empty(len(x), np.int32)
-    places[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
+    for a in range(0, len(x), step):
+        part = x[a : a + step]
+        order = np.argsort(part)
+        places[a : a + step][order] = np.searchsorted(values, part[order])
     return values, places
 
 
