@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelcraft.functions.dates import month_label
+from funnelcraft.functions.joins import with_scalars
 from funnelcraft.functions.rounding import (exact_gap_pp, exact_rate, fraction_sort_key,
                                             round_decimal_half_up)
 from funnelcraft.spec import SEGMENT_LABELS
@@ -194,11 +195,14 @@ def segment_rates(uf: DataFrame, flag: str = "converted",
            .agg(F.grouping_id().alias("_gid"),
                 F.count(F.lit(1)).alias("eligible_users"),
                 _count_if(F.col(flag)).alias(count_name)))
-    all_eligible = F.sum("eligible_users").over(Window.partitionBy("segment_type"))
-    return (agg.select(*_dimension_columns(dims, labels), "eligible_users", count_name)
+    # each dimension counts every eligible user once; the total reads the shuffled counts again, not the users
+    totals = agg.agg((F.sum("eligible_users") / len(dims)).cast("bigint").alias("_all_eligible"),
+                     F.sum(count_name).alias("_all_flagged"))
+    counts = with_scalars(agg, totals)
+    return (counts.select(*_dimension_columns(dims, labels), "eligible_users", count_name, "_all_eligible")
             .select("segment_type", "segment_value", "eligible_users", count_name,
                     exact_rate(F.col(count_name), F.col("eligible_users")).alias(rate_name),
-                    exact_rate(F.col("eligible_users"), all_eligible).alias("share_of_signups")))
+                    exact_rate(F.col("eligible_users"), F.col("_all_eligible")).alias("share_of_signups")))
 
 
 def _sorted_segments(df: DataFrame, rate_name: str) -> DataFrame:

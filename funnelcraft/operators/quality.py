@@ -127,10 +127,10 @@ def completed_before_started(events: DataFrame, days: DataFrame | None = None) -
 
 def integrity_report(users: DataFrame, events: DataFrame, start: dt.date = DEFAULT_SPEC.window_start,
                      end: dt.date = DEFAULT_SPEC.window_end) -> DataFrame:
-    """The nine integrity checks as one table.
+    """The nine integrity checks as one table, from two passes over the events.
 
-    Row-level counts over each table come from one fused aggregate; the
-    account-relating checks share one reduced (user, day) event table.
+    One pass counts single rows. The other reduces events to one row per user, which meets
+    the user's account rows in one join, so all account-relating checks share it.
     """
     user_stats = users.agg(
         (F.count(F.lit(1)) - F.count_distinct("user_id")).alias("c0"),
@@ -140,17 +140,39 @@ def integrity_report(users: DataFrame, events: DataFrame, start: dt.date = DEFAU
         (F.count(F.lit(1)) - F.count_distinct("event_id")).alias("c1"),
         F.count_if(_any_null(EVENT_REQUIRED)).alias("c3"),
         F.count_if(outside).alias("c6"))
-    days = event_user_days(events)
-    joined = [orphan_events(users, events, days), events_before_signup(users, events, days),
-              users_missing_event(users, events, "signup", days), completed_before_started(events, days)]
-    stats = with_scalars(user_stats, event_stats)
-    fused = stats.select(F.inline(F.array(*[
-        F.struct(F.lit(CHECK_NAMES[i]).alias("check_name"), F.col(f"c{i}").cast("bigint").alias("problems"))
-        for i in (0, 1, 2, 3, 6)])))
-    order = {name: i for i, name in enumerate(CHECK_NAMES)}
-    out = reduce(DataFrame.unionByName, joined, fused)
-    rank = F.create_map(*[x for name, i in order.items() for x in (F.lit(name), F.lit(i))])
-    return out.orderBy(rank[F.col("check_name")]).select("check_name", "problems")
+    stats = with_scalars(user_stats, event_stats, _account_checks(users, events))
+    return stats.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("check_name"), F.col(f"c{i}").cast("bigint").alias("problems"))
+        for i, name in enumerate(CHECK_NAMES)])))
+
+
+def _account_checks(users: DataFrame, events: DataFrame) -> DataFrame:
+    """Problem counts of the four checks that relate events to accounts, as one row.
+
+    The lists per user hold one entry per calendar day, however many events a user has.
+    """
+    per_user = (event_user_days(events).groupBy("user_id")
+                .agg(F.sum("n").alias("n"), F.min("s").alias("s"), F.min("c").alias("c"),
+                     F.max("has_required").alias("has_signup"),
+                     F.collect_list(F.struct("event_date", "n")).alias("days")))
+    per_account = (users.groupBy("user_id", "signup_date").agg(F.count(F.lit(1)).alias("k"))
+                   .groupBy("user_id").agg(F.sum("k").alias("account_rows"),
+                                           F.collect_list(F.struct("signup_date", "k")).alias("signups")))
+    # NULL keys match nothing, so those events stay orphans and those accounts stay without events
+    both = per_user.join(per_account, "user_id", "full_outer")
+    none = F.lit(0).cast("bigint")
+
+    def later_signups(day: Column) -> Column:
+        later = F.filter("signups", lambda a: a["signup_date"] > day["event_date"])
+        return F.aggregate(later, none, lambda total, a: total + a["k"])
+
+    early = F.aggregate("days", none, lambda total, day: total + day["n"] * later_signups(day))
+    unordered = F.col("user_id").isNotNull() & F.col("c").isNotNull() & (F.col("s").isNull() | (F.col("c") < F.col("s")))
+    return both.agg(
+        F.coalesce(F.sum(F.when(F.col("account_rows").isNull(), F.col("n"))), none).alias("c4"),
+        F.coalesce(F.sum(early), none).alias("c5"),
+        F.coalesce(F.sum(F.when(~F.coalesce("has_signup", F.lit(False)), F.col("account_rows"))), none).alias("c7"),
+        F.count_if(unordered).alias("c8"))
 
 
 def domain_violations(users: DataFrame, events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -193,18 +215,16 @@ def volume_profile(users: DataFrame, events: DataFrame) -> DataFrame:
 
 def event_mix(events: DataFrame) -> DataFrame:
     """Count and share of events per stored name, largest first."""
-    from pyspark.sql import Window
-    total = F.sum("events").over(Window.partitionBy(F.lit(0)))
-    return (events.groupBy("event_name").agg(F.count(F.lit(1)).alias("events"))
+    counts = events.groupBy("event_name").agg(F.count(F.lit(1)).alias("events"))
+    return (with_scalars(counts, events.agg(F.count(F.lit(1)).alias("_all")))
             .select("event_name", "events",
-                    exact_ratio(F.col("events"), total, places=1, scale=100, precision=5).alias("pct_of_events"))
+                    exact_ratio(F.col("events"), F.col("_all"), places=1, scale=100, precision=5).alias("pct_of_events"))
             .orderBy(F.col("events").desc(), F.col("event_name").asc_nulls_first()))
 
 
 def segment_distribution(users: DataFrame,
                          dims=("acquisition_channel", "device", "plan", "company_size")) -> DataFrame:
     """Count and share of account rows per value of each attribute, in one pass."""
-    from pyspark.sql import Window
     n = len(dims)
     agg = users.groupingSets([[d] for d in dims], *dims).agg(
         F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("users"))
@@ -213,10 +233,10 @@ def segment_distribution(users: DataFrame,
         hit = F.col("_gid") == F.lit((2 ** n - 1) ^ (1 << (n - 1 - i)))
         seg = F.when(hit, F.lit(d)) if seg is None else seg.when(hit, F.lit(d))
         val = F.when(hit, F.col(d)) if val is None else val.when(hit, F.col(d))
-    total = F.sum("users").over(Window.partitionBy("segment"))
-    return (agg.select(seg.alias("segment"), val.cast("string").alias("value"), "users")
+    counts = agg.select(seg.alias("segment"), val.cast("string").alias("value"), "users")
+    return (with_scalars(counts, users.agg(F.count(F.lit(1)).alias("_all")))
             .select("segment", "value", "users",
-                    exact_ratio(F.col("users"), total, places=1, scale=100, precision=5).alias("pct"))
+                    exact_ratio(F.col("users"), F.col("_all"), places=1, scale=100, precision=5).alias("pct"))
             .orderBy("segment", F.col("users").desc(), F.col("value").asc_nulls_first()))
 
 
