@@ -41,15 +41,15 @@ def build_user_funnel(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write the per-user table, publish it as ``user_funnel`` and return it.
 
     The horizon is computed once inside the plan. The table is written to a
-    fresh folder (replacing nothing another run is reading) and the view is
-    re-pointed at it, so every later job reads the stored copy.
+    fresh folder (replacing nothing another run is reading) and the catalog's view is
+    re-pointed at it. With a lasting catalog, later sessions read the stored copy too.
     """
     out_dir = out_dir or new_work_dir(spark, "user_funnel")
     path = os.path.join(out_dir, "user_funnel")
     user_funnel(spark, data_dir).write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
-    stored.createOrReplaceTempView("user_funnel")
-    return stored
+    spark.catalog.dropTempView("user_funnel")
+    spark.sql(f"CREATE OR REPLACE VIEW user_funnel AS SELECT * FROM parquet.`{path}`")
+    return spark.read.parquet(path)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,12 +39,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, from ``spark.checkpoint.dir``.
 
     Executors must all see it, so a machine-local folder is only used when
-    the session runs in local mode and names none.
+    the session runs in local mode and names none. ``setCheckpointDir`` adds a
+    folder of a new name in each session; the one above it is used, so that
+    later sessions find what earlier ones stored.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         jdir = spark.sparkContext.getCheckpointDir()
-        path = jdir if jdir else None
+        path = os.path.dirname(jdir) if jdir else None
     if not path:
         master = spark.sparkContext.master
         if not master.startswith("local"):

@@ -21,24 +21,27 @@ event whatever its delay.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from funnelcraft.functions.dates import date_between
 from funnelcraft.operators.model import (account_days, accounts, daily_activity, milestone_flags,
                                          milestone_times, usable_events)
+from funnelcraft.sources.files import hadoop_fs
 from funnelcraft.sources.tables import APP_EVENTS_SCHEMA
 from funnelcraft.spec import DEFAULT_SPEC, FunnelSpec
 
 EVENT_COLUMNS = ("event_id", "user_id", "event_timestamp", "event_name", "received_at")
+STORED_EVENTS = T.StructType(APP_EVENTS_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
+STORED_COUNTS = T.StructType([T.StructField("event_name", T.StringType()), T.StructField("events", T.LongType())])
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: a folder as is, a single file as a one-file glob."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = hadoop_fs(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
         return path
     return path[:-1] + "[" + path[-1] + "]"
@@ -77,9 +80,51 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by=()) -> No
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs, p = hadoop_fs(spark, path)
+    return fs.exists(p)
+
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows written by :func:`_write_batch`; none before the first batch."""
+    schema = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+
+
+class UpdateLog:
+    """Rows of a keyed table as each micro-batch changed them, and the table they add up to.
+
+    A batch writes only the rows that it changed. ``merge`` reduces all rows of a key to its
+    current one. Every ``snapshot_every`` batches the merged table is written too, so a reader
+    needs the last snapshot and the updates after it, however long the stream has run.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame],
+                 snapshot_every: int = 20):
+        self.spark, self.schema, self.merge, self.snapshot_every = spark, schema, merge, snapshot_every
+        self.updates, self.snapshots = os.path.join(path, "updates"), os.path.join(path, "snapshots")
+
+    def _snapshot(self, batch_id: int) -> str:
+        return os.path.join(self.snapshots, str(batch_id))
+
+    def _complete(self, batch_id: int) -> bool:
+        return _exists(self.spark, os.path.join(self._snapshot(batch_id), "_SUCCESS"))
+
+    def current(self) -> DataFrame:
+        """The table after all batches written so far."""
+        updates = _stored(self.spark, self.updates, self.schema)
+        if _exists(self.spark, self.snapshots):
+            fs, p = hadoop_fs(self.spark, self.snapshots)
+            done = [n for n in (int(f.getPath().getName()) for f in fs.listStatus(p)) if self._complete(n)]
+            if done:
+                snapshot = self.spark.read.schema(self.schema).parquet(self._snapshot(max(done)))
+                return self.merge(updates.filter(F.col("batch_id") > max(done)).drop("batch_id").unionByName(snapshot))
+        return self.merge(updates.drop("batch_id"))
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch's changed rows; a replayed batch replaces its earlier attempt."""
+        _write_batch(batch, self.updates, batch_id)
+        if (batch_id + 1) % self.snapshot_every == 0 and not self._complete(batch_id):
+            self.current().write.mode("overwrite").parquet(self._snapshot(batch_id))
 
 
 # --------------------------------------------------------------------------- ingest
@@ -92,6 +137,9 @@ def ingest_events(spark: SparkSession, source: str, work: str,
     ids already stored by earlier batches, and appends the rest under its
     batch id, laid out by event date. Per-batch event-name counts are
     written beside it for the running event mix.
+
+    Stored ids are only looked up between the batch's lowest and highest id. Where
+    ids are given out in order, file statistics then skip all but recent batches.
     """
     table = os.path.join(work, "events")
     mix = os.path.join(work, "event_mix_deltas")
@@ -102,28 +150,30 @@ def ingest_events(spark: SparkSession, source: str, work: str,
         earliest = (batch.filter(F.col("event_id").isNotNull())
                     .groupBy("event_id").agg(F.min_by(packed, copy_order()).alias("_r"))
                     .select("event_id", *[F.col("_r")[c].alias(c) for c in cols]))
-        if _exists(spark, table):
-            seen = spark.read.parquet(table).filter(F.col("batch_id") < batch_id).select("event_id")
+        if batch_id > 0:
+            low, high = batch.agg(F.min("event_id"), F.max("event_id")).first()
+            seen = (_stored(spark, table, STORED_EVENTS)
+                    .filter((F.col("batch_id") < batch_id) & F.col("event_id").between(low, high)).select("event_id"))
             earliest = earliest.join(seen, "event_id", "left_anti")
         fresh = earliest.withColumn("event_date", F.to_date("event_timestamp"))
         _write_batch(fresh, table, batch_id, ("event_date",))
-        stored = spark.read.parquet(table).filter(F.col("batch_id") == batch_id)
+        stored = _stored(spark, table, STORED_EVENTS).filter(F.col("batch_id") == batch_id)
         _write_batch(stored.groupBy("event_name").agg(F.count(F.lit(1)).alias("events")), mix, batch_id)
 
     _run(event_stream(spark, source, max_files_per_trigger).writeStream
          .foreachBatch(process).option("checkpointLocation", os.path.join(work, "ingest_checkpoint"))
          .trigger(availableNow=True).start())
-    return spark.read.parquet(table)
+    return _stored(spark, table, STORED_EVENTS)
 
 
 def ingested_events(spark: SparkSession, work: str) -> DataFrame:
     """The deduplicated events table, one row per event id."""
-    return spark.read.parquet(os.path.join(work, "events")).select(*EVENT_COLUMNS, "event_date")
+    return _stored(spark, os.path.join(work, "events"), STORED_EVENTS).select(*EVENT_COLUMNS, "event_date")
 
 
 def running_event_mix(spark: SparkSession, work: str) -> DataFrame:
     """Events per stored name over everything ingested so far."""
-    return (spark.read.parquet(os.path.join(work, "event_mix_deltas"))
+    return (_stored(spark, os.path.join(work, "event_mix_deltas"), STORED_COUNTS)
             .groupBy("event_name").agg(F.sum("events").cast("bigint").alias("events"))
             .orderBy(F.col("events").desc(), F.col("event_name").asc_nulls_first()))
 
@@ -149,7 +199,7 @@ def stream_active_pairs(spark: SparkSession, source: str, work: str, spec: Funne
     _run(active.writeStream.format("parquet").option("path", path)
          .option("checkpointLocation", os.path.join(work, "active_checkpoint"))
          .outputMode("append").trigger(availableNow=True).start())
-    return spark.read.parquet(path)
+    return spark.read.schema(active.schema).parquet(path)
 
 
 def daily_active_users(pairs: DataFrame) -> DataFrame:
@@ -165,26 +215,18 @@ def stream_first_milestones(spark: SparkSession, source: str, work: str, spec: F
     """Maintain each account's first milestone times from the stream; return the state table.
 
     A streaming aggregation keeps per-account minima in the state store and
-    emits the accounts each batch changed; each batch's updates are written
-    under its batch id, and the current value of an account is the minimum
-    over its updates.
+    emits the accounts each batch changed, which go to an :class:`UpdateLog`.
     """
-    ev = event_stream(spark, source, max_files_per_trigger)
-    usable = usable_events(ev, spec)
-    aggs = [F.min(F.when(F.col("event_name") == event, F.col("event_timestamp"))).alias(f"first_{name}")
-            for name, event in spec.milestones]
-    state = usable.groupBy("user_id").agg(*aggs)
-    path = os.path.join(work, "milestone_updates")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, path, batch_id)
-
-    _run(state.writeStream.outputMode("update").foreachBatch(process)
+    usable = usable_events(event_stream(spark, source, max_files_per_trigger), spec)
+    state = usable.groupBy("user_id").agg(
+        *[F.min(F.when(F.col("event_name") == event, F.col("event_timestamp"))).alias(f"first_{name}")
+          for name, event in spec.milestones])
+    log = UpdateLog(spark, os.path.join(work, "milestones"), state.schema, lambda rows: rows.groupBy("user_id").agg(
+        *[F.min(f"first_{name}").alias(f"first_{name}") for name, _ in spec.milestones]))
+    _run(state.writeStream.outputMode("update").foreachBatch(log.write)
          .option("checkpointLocation", os.path.join(work, "milestone_checkpoint"))
          .trigger(availableNow=True).start())
-    updates = spark.read.parquet(path)
-    return updates.groupBy("user_id").agg(*[F.min(f"first_{name}").alias(f"first_{name}")
-                                            for name, _ in spec.milestones])
+    return log.current()
 
 
 def milestones_for_accounts(users: DataFrame, state: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -198,35 +240,31 @@ def stream_user_funnel(spark: SparkSession, source: str, users: DataFrame, work:
                        view: str = "user_funnel") -> DataFrame:
     """Keep the per-user funnel table current from the stream.
 
-    A streaming aggregation maintains the (account, event day) activity
-    table; after each batch the per-user table is rebuilt from that table
-    (far smaller than the events) and the accounts, written to a fresh folder
-    and published under ``view``. The horizon and eligibility move with it.
+    A streaming aggregation maintains the (account, event day) activity in an
+    :class:`UpdateLog`, so a batch writes only the days it changed. ``view`` is
+    computed from that log, far smaller than the events, when it is read; it is
+    published at the start and again after each batch. The horizon and
+    eligibility move with it.
     """
-    ev = event_stream(spark, source, max_files_per_trigger)
-    daily = daily_activity(usable_events(ev, spec), spec)
-    updates = os.path.join(work, "daily_updates")
-    published = os.path.join(work, "user_funnel")
-
-    def current_daily() -> DataFrame:
-        return (spark.read.parquet(updates).groupBy("user_id", "event_date")
-                .agg(*[F.min(f"first_{name}").alias(f"first_{name}") for name, _ in spec.milestones],
-                     F.max("last_core_feature_used").alias("last_core_feature_used"),
-                     F.max("active").alias("active")))
+    daily = daily_activity(usable_events(event_stream(spark, source, max_files_per_trigger), spec), spec)
+    log = UpdateLog(spark, os.path.join(work, "daily_activity"), daily.schema, lambda rows: (
+        rows.groupBy("user_id", "event_date")
+        .agg(*[F.min(f"first_{name}").alias(f"first_{name}") for name, _ in spec.milestones],
+             F.max("last_core_feature_used").alias("last_core_feature_used"), F.max("active").alias("active"))))
+
+    def publish() -> DataFrame:
+        days = log.current()
+        end = days.agg(F.max("event_date").alias("data_end"))
+        table = milestone_flags(milestone_times(account_days(accounts(users), days), spec), end, spec)
+        table.createOrReplaceTempView(view)
+        return table
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, updates, batch_id)
-        d = current_daily()
-        acc = accounts(users)
-        end = d.agg(F.max("event_date").alias("data_end"))
-        uf = milestone_flags(milestone_times(account_days(acc, d), spec), end, spec)
-        path = os.path.join(published, f"batch-{batch_id}")
-        uf.write.mode("overwrite").parquet(path)
-        spark.read.parquet(path).createOrReplaceTempView(view)
+        log.write(batch, batch_id)
+        publish()
 
+    publish()
     _run(daily.writeStream.outputMode("update").foreachBatch(process)
          .option("checkpointLocation", os.path.join(work, "funnel_checkpoint"))
          .trigger(availableNow=True).start())
-    d = current_daily()
-    end = d.agg(F.max("event_date").alias("data_end"))
-    return milestone_flags(milestone_times(account_days(accounts(users), d), spec), end, spec)
+    return publish()

@@ -13,15 +13,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelcraft.sources.files import hadoop_fs
 from funnelcraft.sources.tables import read_table, shared_dir
 from funnelcraft.streaming import events as s
 
-STATE_LAYOUT = "v1"
+STATE_LAYOUT = "v2"
 
 
 def work_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """The stable checkpoint-and-output folder of ``job`` for ``data_dir``."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    fs, path = hadoop_fs(spark, data_dir)
+    key = hashlib.sha1(fs.makeQualified(path).toString().encode()).hexdigest()[:16]
     return os.path.join(shared_dir(spark), "funnelcraft", "streams", STATE_LAYOUT, job, key)
 
 

@@ -101,3 +101,46 @@ def test_state_jobs_match_batch_definitions(spark, split_source, sf0001):
     want = (usable_events(ev).filter(F.col("event_name") != "subscription_cancelled")
             .groupBy("event_date").agg(F.count_distinct("user_id").alias("active_users")))
     assert_same_rows(_rows(got), _rows(want))
+
+
+def test_update_log_reads_from_its_last_snapshot(spark):
+    batches = [[(1, 9), (2, 5)], [(1, 7)], [(3, 4)], [(2, 3), (3, 6)], [(1, 8)]]
+    schema = "key bigint, low bigint"
+    empty = spark.createDataFrame([], schema)
+    log = s.UpdateLog(spark, tempfile.mkdtemp(prefix="update-log-"), empty.schema,
+                      lambda rows: rows.groupBy("key").agg(F.min("low").alias("low")), snapshot_every=2)
+    assert log.current().count() == 0
+    lowest = {}
+    for i, rows in enumerate(batches):
+        for _ in range(2):  # the second time is a replay after a failure
+            log.write(spark.createDataFrame(rows, schema), i)
+        for key, low in rows:
+            lowest[key] = min(low, lowest.get(key, low))
+        assert {r.key: r.low for r in log.current().collect()} == lowest
+    read = {f.split("/")[-2] for f in log.current().inputFiles()}
+    assert "3" in read and "1" not in read
+
+
+def test_streams_over_an_empty_folder_give_empty_tables(spark, sf0001):
+    source, work = tempfile.mkdtemp(prefix="stream-none-"), tempfile.mkdtemp(prefix="stream-work-")
+    users = spark.read.parquet(os.path.join(sf0001, "app_users.parquet"))
+    s.ingest_events(spark, source, work)
+    assert s.ingested_events(spark, work).count() == 0
+    assert s.running_event_mix(spark, work).count() == 0
+    assert s.stream_first_milestones(spark, source, work).count() == 0
+    s.stream_user_funnel(spark, source, users, work, view="funnel_of_nothing")
+    assert spark.table("funnel_of_nothing").filter("converted").count() == 0
+
+
+def test_first_batch_without_usable_rows(spark):
+    source, work = tempfile.mkdtemp(prefix="stream-null-"), tempfile.mkdtemp(prefix="stream-work-")
+    spark.createDataFrame([(None, 1, None, "signup", None)], s.APP_EVENTS_SCHEMA).write.mode("append").parquet(source)
+    s.ingest_events(spark, source, work)
+    assert s.ingested_events(spark, work).count() == 0
+    assert s.running_event_mix(spark, work).count() == 0
+
+
+def test_user_funnel_is_published_to_other_sessions(spark, sf0001):
+    from funnelcraft.plans.metric_jobs import build_user_funnel
+    stored = build_user_funnel(spark, sf0001)
+    assert spark.newSession().table("user_funnel").count() == stored.count()
