@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = ("plan", "device", "company_size", "acquisition_channel", "country")
+COUNTRY_SLOTS = 256
 
 
 def _encoders(columns, drop_last: bool):
@@ -29,11 +30,11 @@ def _encoders(columns, drop_last: bool):
     otherwise every level keeps a slot and unseen values get a spare one.
     """
     order = "frequencyAsc" if drop_last else "frequencyDesc"
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="error" if drop_last else "keep",
-                              stringOrderType=order) for c in columns]
+    indexer = StringIndexer(inputCols=columns, outputCols=[f"{c}_ix" for c in columns],
+                            handleInvalid="error" if drop_last else "keep", stringOrderType=order)
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in columns], outputCols=[f"{c}_oh" for c in columns],
                             dropLast=drop_last, handleInvalid="error" if drop_last else "keep")
-    return indexers, encoder
+    return indexer, encoder
 
 
 def _filled(df: DataFrame, columns) -> DataFrame:
@@ -48,17 +49,19 @@ def conversion_propensity(uf: DataFrame, seed: int = 42, reg: float = 0.0, max_i
     (plan, company size, channel) cell. Without regularisation the fitted
     probabilities of each cell sum to its observed conversions, so the model
     is calibrated cell by cell, while the main effects share strength across
-    small cells.
+    small cells. Country is free text, so its values share ``COUNTRY_SLOTS``
+    slots by hash and the model's size doesn't depend on how many there are.
     """
     cols = list(FEATURES) + ["cell"]
     data = (_filled(uf.filter(F.col("is_eligible")), FEATURES)
             .withColumn("cell", F.concat_ws("|", "plan", "company_size", "acquisition_channel"))
+            .withColumn("country", F.pmod(F.xxhash64("country"), F.lit(COUNTRY_SLOTS)).cast("string"))
             .withColumn("label", F.col("converted").cast("double")))
-    indexers, encoder = _encoders(cols, drop_last=False)
+    indexer, encoder = _encoders(cols, drop_last=False)
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in cols], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=max_iter,
                             tol=1e-9, standardization=False)
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(data)
+    model = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(data)
     scored = model.transform(data)
     return scored.select("user_id", vector_to_array("probability")[1].alias("p_convert"))
 
@@ -77,16 +80,15 @@ def segment_effects(uf: DataFrame, outcomes=("is_activated", "converted"),
     data = _filled(uf.filter(F.col("is_eligible")), dims)
     rows = []
     for outcome in outcomes:
-        indexers, encoder = _encoders(dims, drop_last=True)
+        indexer, encoder = _encoders(dims, drop_last=True)
         assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in dims], outputCol="features")
         glm = GeneralizedLinearRegression(family="poisson", link="log", featuresCol="features",
                                           labelCol="label", maxIter=50)
-        model = Pipeline(stages=[*indexers, encoder, assembler, glm]).fit(
+        model = Pipeline(stages=[indexer, encoder, assembler, glm]).fit(
             data.withColumn("label", F.col(outcome).cast("double")))
         fitted = model.stages[-1]
         pos = 0
-        for c, ix in zip(dims, model.stages[:len(dims)]):
-            labels = list(ix.labels)
+        for c, labels in zip(dims, model.stages[0].labelsArray):
             rows.append((outcome, c, labels[-1], 1.0, True))
             for label in labels[:-1]:
                 rows.append((outcome, c, label, math.exp(float(fitted.coefficients[pos])), False))

@@ -18,6 +18,7 @@ from funnelcraft.operators.model import FunnelModel
 from funnelcraft.plans.inputs import events, users
 from funnelcraft.sources import files
 from funnelcraft.sources.tables import APP_EVENTS_SCHEMA, APP_USERS_SCHEMA, new_work_dir, shared_dir
+from funnelcraft.sources.updates import UpdateLog
 from funnelcraft.spec import DEFAULT_SPEC
 
 LOAD_CHECKS = ("duplicate_user_id", "duplicate_event_id", "null_user_field", "null_event_field", "orphan_event",
@@ -206,37 +207,33 @@ def write_metrics_json(spark: SparkSession, data_dir: str, dest: str | None = No
     return metrics_document(spark, data_dir, dest).withColumnRenamed("doc_json", "json")
 
 
+def _upsert_by_day(spark: SparkSession, rows: DataFrame, key: str, order: str, dest: str, batch_days: int) -> DataFrame:
+    """Apply ``rows`` in batches of days of ``order``, keeping the latest row per ``key``; returns the table.
+
+    A batch writes its own latest rows only, under its number, so a replay changes nothing.
+    """
+    dated = rows.withColumn("_day", F.to_date(order))
+    days = sorted(r._day for r in dated.select("_day").distinct().collect() if r._day is not None)
+    log = UpdateLog(spark, dest, rows.schema, lambda updates: upsert_latest(None, updates, key, order))
+    for number, i in enumerate(range(0, len(days), batch_days)):
+        batch = dated.filter(F.col("_day").between(days[i], days[min(i + batch_days, len(days)) - 1])).drop("_day")
+        log.write(upsert_latest(None, batch, key, order), number)
+    return log.current().select(*rows.columns)
+
+
 def incremental_event_merge(spark: SparkSession, data_dir: str, dest: str | None = None,
                             batch_days: int = 31) -> DataFrame:
     """Upsert event batches, grouped by receipt date and applied in date order, keyed by event_id.
 
-    Each merge keeps the copy with the latest ``received_at`` per event id
-    and is written as a new table version, so a replayed batch leaves the
-    table unchanged. Receipt days are grouped ``batch_days`` at a time; the
-    keep-latest rule gives the same table for any grouping.
+    The copy with the latest ``received_at`` wins. Receipt days are grouped ``batch_days``
+    at a time; the keep-latest rule gives the same table for any grouping.
     """
-    dest = dest or new_work_dir(spark, "event_merge")
-    ev = events(spark, data_dir).withColumn("_day", F.to_date("received_at"))
-    days = sorted(r._day for r in ev.select("_day").distinct().collect())
-    for i in range(0, len(days), batch_days):
-        lo, hi = days[i], days[min(i + batch_days, len(days)) - 1]
-        batch = ev.filter(F.col("_day").between(lo, hi)).drop("_day")
-        table = files.read_versioned(spark, dest, "app_events") if files.current_version(spark, dest) else None
-        files.write_versioned(spark, dest, files.Table("app_events", upsert_latest(table, batch, "event_id", "received_at")))
-    return files.read_versioned(spark, dest, "app_events").select("event_id", "user_id", "event_timestamp", "event_name",
-                                                    "received_at")
+    return _upsert_by_day(spark, events(spark, data_dir).select(*APP_EVENTS_SCHEMA.names), "event_id", "received_at",
+                          dest or new_work_dir(spark, "event_merge"), batch_days)
 
 
 def latest_user_rows(spark: SparkSession, data_dir: str, dest: str | None = None,
                      batch_days: int = 31) -> DataFrame:
     """Upsert account exports, applied in export order, keeping each account's latest row."""
-    dest = dest or new_work_dir(spark, "account_merge")
-    u = users(spark, data_dir).withColumn("_day", F.to_date("exported_at"))
-    days = sorted(r._day for r in u.select("_day").distinct().collect())
-    for i in range(0, len(days), batch_days):
-        lo, hi = days[i], days[min(i + batch_days, len(days)) - 1]
-        batch = u.filter(F.col("_day").between(lo, hi)).drop("_day")
-        table = files.read_versioned(spark, dest, "app_users") if files.current_version(spark, dest) else None
-        files.write_versioned(spark, dest, files.Table("app_users", upsert_latest(table, batch, "user_id", "exported_at")))
-    return files.read_versioned(spark, dest, "app_users").select(
-        "user_id", "signup_date", "country", "plan", "device", "company_size", "acquisition_channel", "exported_at")
+    return _upsert_by_day(spark, users(spark, data_dir).select(*APP_USERS_SCHEMA.names), "user_id", "exported_at",
+                          dest or new_work_dir(spark, "account_merge"), batch_days)

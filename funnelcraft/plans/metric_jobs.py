@@ -37,6 +37,13 @@ def user_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return model(spark, data_dir).user_funnel
 
 
+def stored_user_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-user table, written once for jobs that read it many times."""
+    path = new_work_dir(spark, "user_funnel")
+    user_funnel(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def build_user_funnel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the per-user table, publish it as ``user_funnel`` and return it.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelcraft.operators import modeling, prepare
 from funnelcraft.plans.inputs import events, users
-from funnelcraft.plans.metric_jobs import user_funnel
+from funnelcraft.plans.metric_jobs import stored_user_funnel
 from funnelcraft.sources.tables import read_table
 
 DEVICE_WEIGHTS = {"Desktop": 55, "Mobile": 35, "Tablet": 10}
@@ -35,9 +35,9 @@ def resequence_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_propensity_model(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Learned probability of paid conversion for every eligible account."""
-    return modeling.conversion_propensity(user_funnel(spark, data_dir), seed)
+    return modeling.conversion_propensity(stored_user_funnel(spark, data_dir), seed)
 
 
 def segment_effect_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multiplicative effect of each segment value on activation and conversion."""
-    return modeling.segment_effects(user_funnel(spark, data_dir))
+    return modeling.segment_effects(stored_user_funnel(spark, data_dir))

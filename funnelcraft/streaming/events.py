@@ -21,7 +21,6 @@ event whatever its delay.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +31,7 @@ from funnelcraft.operators.model import (account_days, accounts, daily_activity,
                                          milestone_times, usable_events)
 from funnelcraft.sources.files import hadoop_fs
 from funnelcraft.sources.tables import APP_EVENTS_SCHEMA
+from funnelcraft.sources.updates import UpdateLog, stored_rows, write_batch
 from funnelcraft.spec import DEFAULT_SPEC, FunnelSpec
 
 EVENT_COLUMNS = ("event_id", "user_id", "event_timestamp", "event_name", "received_at")
@@ -72,61 +72,6 @@ def copy_order():
                     F.coalesce(F.col("event_timestamp"), F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")))
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by=()) -> None:
-    """Write one micro-batch's rows under ``batch_id``, replacing that batch's earlier attempt."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id", *partition_by).parquet(path))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = hadoop_fs(spark, path)
-    return fs.exists(p)
-
-
-def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Rows written by :func:`_write_batch`; none before the first batch."""
-    schema = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
-
-
-class UpdateLog:
-    """Rows of a keyed table as each micro-batch changed them, and the table they add up to.
-
-    A batch writes only the rows that it changed. ``merge`` reduces all rows of a key to its
-    current one. Every ``snapshot_every`` batches the merged table is written too, so a reader
-    needs the last snapshot and the updates after it, however long the stream has run.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame],
-                 snapshot_every: int = 20):
-        self.spark, self.schema, self.merge, self.snapshot_every = spark, schema, merge, snapshot_every
-        self.updates, self.snapshots = os.path.join(path, "updates"), os.path.join(path, "snapshots")
-
-    def _snapshot(self, batch_id: int) -> str:
-        return os.path.join(self.snapshots, str(batch_id))
-
-    def _complete(self, batch_id: int) -> bool:
-        return _exists(self.spark, os.path.join(self._snapshot(batch_id), "_SUCCESS"))
-
-    def current(self) -> DataFrame:
-        """The table after all batches written so far."""
-        updates = _stored(self.spark, self.updates, self.schema)
-        if _exists(self.spark, self.snapshots):
-            fs, p = hadoop_fs(self.spark, self.snapshots)
-            done = [n for n in (int(f.getPath().getName()) for f in fs.listStatus(p)) if self._complete(n)]
-            if done:
-                snapshot = self.spark.read.schema(self.schema).parquet(self._snapshot(max(done)))
-                return self.merge(updates.filter(F.col("batch_id") > max(done)).drop("batch_id").unionByName(snapshot))
-        return self.merge(updates.drop("batch_id"))
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch's changed rows; a replayed batch replaces its earlier attempt."""
-        _write_batch(batch, self.updates, batch_id)
-        if (batch_id + 1) % self.snapshot_every == 0 and not self._complete(batch_id):
-            self.current().write.mode("overwrite").parquet(self._snapshot(batch_id))
-
-
 # --------------------------------------------------------------------------- ingest
 
 def ingest_events(spark: SparkSession, source: str, work: str,
@@ -152,28 +97,28 @@ def ingest_events(spark: SparkSession, source: str, work: str,
                     .select("event_id", *[F.col("_r")[c].alias(c) for c in cols]))
         if batch_id > 0:
             low, high = batch.agg(F.min("event_id"), F.max("event_id")).first()
-            seen = (_stored(spark, table, STORED_EVENTS)
+            seen = (stored_rows(spark, table, STORED_EVENTS)
                     .filter((F.col("batch_id") < batch_id) & F.col("event_id").between(low, high)).select("event_id"))
             earliest = earliest.join(seen, "event_id", "left_anti")
         fresh = earliest.withColumn("event_date", F.to_date("event_timestamp"))
-        _write_batch(fresh, table, batch_id, ("event_date",))
-        stored = _stored(spark, table, STORED_EVENTS).filter(F.col("batch_id") == batch_id)
-        _write_batch(stored.groupBy("event_name").agg(F.count(F.lit(1)).alias("events")), mix, batch_id)
+        write_batch(fresh, table, batch_id, ("event_date",))
+        stored = stored_rows(spark, table, STORED_EVENTS).filter(F.col("batch_id") == batch_id)
+        write_batch(stored.groupBy("event_name").agg(F.count(F.lit(1)).alias("events")), mix, batch_id)
 
     _run(event_stream(spark, source, max_files_per_trigger).writeStream
          .foreachBatch(process).option("checkpointLocation", os.path.join(work, "ingest_checkpoint"))
          .trigger(availableNow=True).start())
-    return _stored(spark, table, STORED_EVENTS)
+    return stored_rows(spark, table, STORED_EVENTS)
 
 
 def ingested_events(spark: SparkSession, work: str) -> DataFrame:
     """The deduplicated events table, one row per event id."""
-    return _stored(spark, os.path.join(work, "events"), STORED_EVENTS).select(*EVENT_COLUMNS, "event_date")
+    return stored_rows(spark, os.path.join(work, "events"), STORED_EVENTS).select(*EVENT_COLUMNS, "event_date")
 
 
 def running_event_mix(spark: SparkSession, work: str) -> DataFrame:
     """Events per stored name over everything ingested so far."""
-    return (_stored(spark, os.path.join(work, "event_mix_deltas"), STORED_COUNTS)
+    return (stored_rows(spark, os.path.join(work, "event_mix_deltas"), STORED_COUNTS)
             .groupBy("event_name").agg(F.sum("events").cast("bigint").alias("events"))
             .orderBy(F.col("events").desc(), F.col("event_name").asc_nulls_first()))
 

@@ -132,3 +132,23 @@ def test_first_milestones_ignore_unknown_users(spark, tables):
     users, events = tables
     fm = first_milestones(users, events)
     assert fm.count() == latest_rows(users.filter(F.col("signup_date").isNotNull())).count()
+
+
+def test_segment_effects_recover_known_ratios(spark):
+    # conversion is made up: half of Pro accounts and a quarter of Free ones, on either device
+    rows = [(plan, device, True, k % share == 0) for plan, share in (("Pro", 2), ("Free", 4)) for device in ("Desktop", "Mobile")
+            for k in range(400 if device == "Desktop" and plan == "Free" else 200)]
+    uf = spark.createDataFrame(rows, "plan string, device string, is_eligible boolean, converted boolean")
+    from funnelcraft.operators import modeling
+    got = {(r.dimension, r.value): r for r in modeling.segment_effects(uf, ("converted",), ("plan", "device")).collect()}
+    assert got["plan", "Free"].is_reference and got["device", "Desktop"].is_reference
+    assert got["plan", "Pro"].effect == pytest.approx(2, rel=1e-3) and got["device", "Mobile"].effect == pytest.approx(1, rel=1e-3)
+    assert got["plan", "Pro"].accounts == 400
+
+
+def test_replayed_upserts_change_nothing(spark, odd, tmp_path):
+    from funnelcraft.plans import io_jobs
+    once = io_jobs.latest_user_rows(spark, odd, str(tmp_path), batch_days=40)
+    before = rows_of_spark(once)
+    assert_same_rows(rows_of_spark(io_jobs.latest_user_rows(spark, odd, str(tmp_path), batch_days=40)), before)
+    assert len(before) == spark.read.parquet(os.path.join(odd, "app_users.parquet")).selectExpr("count(distinct user_id)").first()[0]

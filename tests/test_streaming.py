@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelcraft.operators.model import first_milestones, user_funnel
+from funnelcraft.sources.updates import UpdateLog
 from funnelcraft.streaming import events as s
 from tests.compare import assert_same_rows, rows_of_spark
 
@@ -107,7 +108,7 @@ def test_update_log_reads_from_its_last_snapshot(spark):
     batches = [[(1, 9), (2, 5)], [(1, 7)], [(3, 4)], [(2, 3), (3, 6)], [(1, 8)]]
     schema = "key bigint, low bigint"
     empty = spark.createDataFrame([], schema)
-    log = s.UpdateLog(spark, tempfile.mkdtemp(prefix="update-log-"), empty.schema,
+    log = UpdateLog(spark, tempfile.mkdtemp(prefix="update-log-"), empty.schema,
                       lambda rows: rows.groupBy("key").agg(F.min("low").alias("low")), snapshot_every=2)
     assert log.current().count() == 0
     lowest = {}
