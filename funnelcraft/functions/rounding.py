@@ -87,11 +87,12 @@ def report_percent(rate: Column) -> Column:
 
 
 def fraction_sort_key(num: Column, den: Column) -> Column:
-    """An integer key that orders ``num / den`` exactly for counts below 10**9.
+    """A key that orders ``num / den`` exactly for counts up to 10**18.
 
-    Two different fractions of such counts differ by at least 10**-18, so
-    their values scaled by 10**19 and floored never collide or swap.
+    It holds the first 19 decimal places and then the next 19. Two different fractions of
+    such counts differ by at least 10**-36, so their keys differ and keep their order.
     """
-    d = _int(den)
-    a = _int(_int(num) * F.lit(str(10**19)).cast(_INT))
-    return F.when(d.isNull() | (d == 0), F.lit(None).cast(_INT)).otherwise(_floor_div(a, d))
+    d, shift = _int(den), F.lit(str(10**19)).cast(_INT)
+    first = _int(_int(num) * shift)
+    rest = _int(F.pmod(first, d) * shift)
+    return F.when(d > 0, F.struct(_floor_div(first, d).alias("places"), _floor_div(rest, d).alias("more_places")))

@@ -71,12 +71,13 @@ def dense_sequence(spark: SparkSession, df: DataFrame, order: list[Column], name
     within its partition. Per-partition counts (one row per partition) are
     summed into offsets and broadcast. The partitioned rows are checkpointed
     to the shared folder first, so indexes and counts come from one copy even
-    if an executor is lost and tasks rerun.
+    if an executor is lost and tasks rerun. Without ``partitions`` there are
+    ``spark.sql.shuffle.partitions``, of which Spark joins small neighbours.
     """
     from funnelcraft.sources.tables import shared_dir
     shared_dir(spark)
-    n = partitions or spark.sparkContext.defaultParallelism
-    staged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    by = [partitions, *order] if partitions else order
+    staged = (df.repartitionByRange(*by).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id())
               .checkpoint(eager=True))

@@ -1,11 +1,13 @@
 """Properties of the per-user table and checks on the physical plans of the metric jobs."""
 
 import os
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from funnelcraft.functions.rounding import fraction_sort_key
 from funnelcraft.operators import metrics
 from funnelcraft.operators.model import FunnelModel
 from funnelcraft.plans import insight_jobs, metric_jobs, quality_jobs, text_jobs
@@ -127,3 +129,12 @@ def test_repartitioning_changes_nothing(model):
                            events.repartition(11).orderBy(F.rand(2))).user_funnel
     assert base.exceptAll(shuffled).count() == 0
     assert shuffled.exceptAll(base).count() == 0
+
+
+def test_fractions_of_large_counts_keep_their_order(spark):
+    n = 10**17
+    pairs = [(n - 2, n - 1), (n - 1, n), (n - 1, n), (1, 3), (n, n), (0, 5)]
+    keyed = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, a long, b long").withColumn("key", fraction_sort_key(F.col("a"), F.col("b")))
+    ranks = keyed.select("i", F.rank().over(Window.orderBy("key")).alias("r")).orderBy("i").collect()
+    exact = [Fraction(*p) for p in pairs]
+    assert [r.r for r in ranks] == [1 + sum(other < f for other in exact) for f in exact]
