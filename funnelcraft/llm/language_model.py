@@ -100,7 +100,8 @@ def numbered(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class Pairs(NamedTuple):
     """The different word pairs of a block, ordered by part of the model, first word, second word.
 
-    ``of_token`` leads from each token to its pair. A run has one part and one first word.
+    ``of_token`` leads from each token to its pair. A run has one part and one first word;
+    ``dealt`` tells the runs whose first word has pairs in other parts too.
     """
 
     first: np.ndarray
@@ -108,6 +109,7 @@ class Pairs(NamedTuple):
     of_token: np.ndarray
     runs: np.ndarray
     parts: np.ndarray
+    dealt: np.ndarray
 
 
 def _pairs(vocabulary: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, counts: np.ndarray, total: int, parts: int) -> Pairs:
@@ -128,7 +130,7 @@ def _pairs(vocabulary: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, coun
     place[order] = np.arange(len(order), dtype=np.int32)
     first, second, part = first[order], second[order], part[order].astype(np.int64)
     runs = np.flatnonzero(np.concatenate(([True], (first[1:] != first[:-1]) | (part[1:] != part[:-1]))))
-    return Pairs(first, second, place[of_token], runs, part)
+    return Pairs(first, second, place[of_token], runs, part, often[first[runs]])
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -189,6 +191,25 @@ def _joined(row: dict, name: str, kind: type) -> np.ndarray:
     return np.concatenate([expand(x[name], kind) for x in row["answers" if name == "totals" else "pair_answers"]])
 
 
+def _whole(shares: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First words with pairs in several parts, and their ``levels`` and ``others`` over all parts.
+
+    Only words with a large share of all tokens are dealt, fewer than four for each part.
+    """
+
+    def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            levels = expand(row["levels"], np.int64).reshape(-1, RELIABLE + 1)
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(row["first"], np.int64)), *map(pa.array, levels.T.copy()), pa.array(expand(row["others"], np.float64))],
+                                             ["first", *sizes, "others"])
+
+    sizes = [f"level_{k}" for k in range(RELIABLE + 1)]
+    rows = (shares.select("first", "levels", "others").mapInArrow(single_rows, f"first long, {', '.join(f'{c} long' for c in sizes)}, others double")
+            .groupBy("first").agg(*[F.sum(c) for c in (*sizes, "others")]).collect())
+    return (np.array([x[0] for x in rows], np.int64).view(np.uint64), np.array([x[1:-1] for x in rows], np.int64).reshape(-1, RELIABLE + 1),
+            np.array([x[-1] for x in rows], np.float64))
+
+
 def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Probability of every text under a model learned from the rows where the boolean column ``learn`` is true.
 
@@ -243,7 +264,7 @@ def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str =
     answers = words.where("block is not null").groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "totals"))).alias("answers"))
     informed = blocks.join(answers, "block")
 
-    pair_asked = pa.schema([("part", pa.int32()), ("block", pa.int64()), *[(c, pa.binary()) for c in ("first", "fans", "second", "single", "counts")]])
+    pair_asked = pa.schema([("part", pa.int32()), ("block", pa.int64()), *[(c, pa.binary()) for c in ("first", "dealt", "fans", "second", "single", "counts")]])
 
     def ask_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
@@ -255,7 +276,7 @@ def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str =
             edges, run_edges = (np.searchsorted(x, np.arange(parts + 1)) for x in (pairs.parts, pairs.parts[pairs.runs]))
             for part in np.flatnonzero(np.diff(edges)).tolist():
                 a, b, c, d = *edges[part : part + 2], *run_edges[part : part + 2]
-                yield _batch(pair_asked, part=part, block=row["block"], first=names[c:d].tobytes(), fans=squeeze(fans[c:d]),
+                yield _batch(pair_asked, part=part, block=row["block"], first=names[c:d].tobytes(), dealt=squeeze(pairs.dealt[c:d]), fans=squeeze(fans[c:d]),
                              second=squeeze(vocabulary[pairs.second[a:b]], _SHORT // 8), single=squeeze(single_counts[pairs.second[a:b]]), counts=squeeze(counts[a:b]))
 
     pair_counted = pa.schema([("part", pa.int32()), ("block", pa.int64()), *[(c, pa.binary()) for c in ("first", "fans", "second", "pairs", "levels", "others")],
@@ -277,7 +298,10 @@ def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str =
         levels = np.stack([*(np.bincount(first[totals == r], minlength=len(names)) for r in range(1, RELIABLE + 1)),
                            np.bincount(first, np.where(totals > RELIABLE, totals, 0), len(names))], axis=1).astype(np.int64)
         others = np.bincount(first[known], chance[known], len(names))
-        rows, a, c = [], 0, 0
+        dealt = np.zeros(len(names), bool)
+        dealt[of_run] = np.concatenate([expand(x["dealt"], np.bool_) for x in packs])
+        # This part's share of the first words that are dealt over all parts.
+        rows, a, c = [{"part": packs[0]["part"], "first": names[dealt].tobytes(), "levels": squeeze(levels[dealt].reshape(-1)), "others": squeeze(others[dealt])}], 0, 0
         for pack, f, n in zip(packs, firsts, fans, strict=True):
             b, d = a + int(n.sum()), c + len(f)
             rows.append({"part": pack["part"], "block": pack["block"], "pairs": squeeze(totals[at[a:b]]),
@@ -289,10 +313,11 @@ def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str =
         return pa.Table.from_pylist(rows, pair_counted)
 
     pairs = stage(informed.select("block", "vocabulary", "tokens", "lengths", "learned", "answers")
-                  .mapInArrow(ask_pairs, "part int, block long, first binary, fans binary, second binary, single binary, counts binary")
+                  .mapInArrow(ask_pairs, "part int, block long, first binary, dealt binary, fans binary, second binary, single binary, counts binary")
                   .groupBy("part").applyInArrow(count_pairs, "part int, block long, first binary, fans binary, second binary, pairs binary, "
                                                 "levels binary, others binary, seen array<long>"), "pairs")
     factors = discounts([0, *sums(pairs)[1:]])
+    frequent = spark.sparkContext.broadcast(_whole(pairs.where("block is null and seen is null")))
     pair_answers = (pairs.where("block is not null").groupBy("block")
                     .agg(F.array_sort(F.collect_list(F.struct("part", "pairs", "levels", "others"))).alias("pair_answers")))
 
@@ -305,6 +330,9 @@ def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str =
             levels = _joined(row, "levels", np.int64).reshape(-1, RELIABLE + 1)
             levels = np.stack([np.bincount(of_run, x, n) for x in levels.T], axis=1)
             others = np.bincount(of_run, _joined(row, "others", np.float64), n)
+            names, all_levels, all_others = frequent.value
+            _, here, there = np.intersect1d(np.append(vocabulary, _START), names, assume_unique=True, return_indices=True)
+            levels[here], others[here] = all_levels[there], all_others[there]
             chance = back_off(levels, others, factors, single)
             logs = np.log10(chance(own.first, _joined(row, "pairs", np.int64), single.probability(counts[own.second])))
             begins = np.cumsum(lengths) - lengths

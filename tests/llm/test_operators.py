@@ -140,6 +140,34 @@ def test_language_model_adds_up_to_one(spark):
     assert chance(np.zeros(4, int), counts, alone).sum() == pytest.approx(1)
 
 
+def test_language_model_matches_brute_force_over_many_blocks(spark):
+    rng = random.Random(8)
+    words = [f"w{k}" for k in range(60)]
+    texts = {k: rng.choices(words, weights=[1 / (n + 1) for n in range(60)], k=rng.randint(1, 25)) for k in range(240)}
+    docs = documents(spark, [(k, " ".join(t)) for k, t in texts.items()]).repartition(12, "doc_id").selectExpr("*", "doc_id % 4 > 0 as learn")
+    found = {r.doc_id: r.score for r in language_model.score_texts(docs, "learn").collect()}
+    pairs_of = lambda t: list(zip(["<start>", *t], [*t, "<end>"], strict=True))
+    pairs = Counter(p for k, t in texts.items() if k % 4 for p in pairs_of(t))
+    counts = Counter()
+    for (_, b), n in pairs.items():
+        counts[b] += n
+    levels = lambda c: [0, *(sum(min(n, 7) == r for n in c.values()) for r in range(1, 8))]
+    single, factors = language_model.SingleWords.of(sum(counts.values()), levels(counts)), language_model.discounts(levels(pairs))
+    alone = lambda b: float(single.probability(np.array([counts[b]]))[0])
+
+    def chance(a, b):
+        after = {y: n for (x, y), n in pairs.items() if x == a}
+        whole, kept = sum(after.values()), sum(n * factors[min(n, 6)] for n in after.values())
+        if not after:
+            return alone(b)
+        bare = whole - kept < 1e-9 * whole
+        if b in after:
+            return after[b] / (whole + 1) if bare else after[b] * factors[min(after[b], 6)] / whole
+        return (1 / (whole + 1) if bare else 1 - kept / whole) / max(1 - sum(map(alone, after)), single.unknown) * alone(b)
+
+    assert found == pytest.approx({k: sum(np.log10(chance(*p)) for p in pairs_of(t)) for k, t in texts.items()})
+
+
 def test_language_model_on_odd_rows(odd):
     rows = language_model.score_texts(odd.selectExpr("*", "doc_id > 2 as learn"), "learn").collect()
     assert len(rows) == odd.count() and all(np.isfinite(r.score) for r in rows)
