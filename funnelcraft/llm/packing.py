@@ -22,16 +22,16 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 def byte_level_encoder(path: str) -> tiktoken.Encoding:
     """An encoder for a byte-level BPE vocabulary (the path of its JSON file).
 
-    Gives the ids that the file's own library gives, several times faster. Strings of
-    special tokens in a text are ordinary text.
+    Gives the ids that the file's own library gives, several times faster, if asked with
+    ``allowed_special="all"``: the string of an added token in a text is that one token.
     """
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     spelled = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in printable)}
     with open(path, encoding="utf-8") as file:
         described = json.load(file)
-    special = {x["content"] for x in described.get("added_tokens", [])}
+    special = {x["content"]: x["id"] for x in described.get("added_tokens", [])}
     ranks = {bytes(spelled[c] for c in word): k for word, k in described["model"]["vocab"].items() if word not in special}
-    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text",
@@ -47,11 +47,11 @@ def pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str =
     last = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_level_encoder(tokenizer).encode_ordinary
+        encoder = byte_level_encoder(tokenizer)
         for batch in slices(batches, 2):
             rows, values = [], []
             for row, content in enumerate(batch.column(2).to_pylist()):
-                ids = np.array(encode(content or ""), "<u4").tobytes() + last
+                ids = np.array(encoder.encode(content or "", allowed_special="all"), "<u4").tobytes() + last
                 n = len(ids) // 4
                 edges = [0, *range(n % max_tokens or max_tokens, n + 1, max_tokens)]
                 for k, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):

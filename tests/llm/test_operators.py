@@ -32,13 +32,14 @@ def test_packing_is_gapless_and_ids_are_those_of_the_vocabulary(spark, odd):
     assert (parts.groupby("sequence_id")["length"].cumsum() - parts["length"] == parts["offset"]).all()
     assert parts.groupby("sequence_id")["length"].sum().max() <= 1024 or parts.empty
     reference = Tokenizer.from_file(tokenizer_path())
-    reference.encode_special_tokens = True
     expected = Counter((None if i is None else float(i), len(reference.encode(t or "", add_special_tokens=False).ids) + 1) for i, t in ODD[:-2] + ODD[-1:])
     got = Counter({(float(i), n): 1 for i, n in parts.groupby("doc_id")["length"].sum().items()})
     if not parts.empty:
         assert got[(6.0, int(parts[parts.doc_id == 6]["length"].sum()))] and {k for k in expected if k[0] != 3} <= set(got)
-        encode = packing.byte_level_encoder(tokenizer_path()).encode_ordinary
-        assert all(encode(t or "") == reference.encode(t or "", add_special_tokens=False).ids for _, t in ODD)
+        encoder = packing.byte_level_encoder(tokenizer_path())
+        # Made up: texts that hold the string of a special token, or nearly.
+        marked = ["a<|endoftext|>b", "<|endoftext|><|endoftext|>", "x  <|endoftext|>\n\n y", "<|endoftext|", " <|endoftext|> it's"]
+        assert all(encoder.encode(t or "", allowed_special="all") == reference.encode(t or "", add_special_tokens=False).ids for t in [*(t for _, t in ODD), *marked])
 
 
 def test_plan_fills_sequences_as_best_fit_does():
