@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelcraft.llm import chat, decontamination, language_model, lines, packing, quality, simhash, urls, vectors, warc
+from funnelcraft.llm import chat, decontamination, filter_audit, language_model, lines, packing, quality, repetition, sharding, simhash, urls, vectors, warc
 from funnelcraft.llm.staging import stage
 from funnelcraft.sources.tables import read_table
 
@@ -106,3 +106,49 @@ def digest_chats(chats: DataFrame) -> DataFrame:
     return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines_of, 256).alias("turns_sha256"),
                        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
                        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def digest_runs(docs: DataFrame) -> DataFrame:
+    """Cut stretches that repeat a pattern of words, then describe per document what was found and what is left.
+
+    ``docs`` has ``doc_id`` and ``text``. ``start``, ``length`` and ``period`` are those of the
+    longest run. Digests are SHA-256: of all runs, one line each, and of the text that stays.
+    """
+    found = repetition.collapse_runs(docs).withColumn("longest", F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period")))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    length, period = F.col("longest.length"), -F.col("longest.period")
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), length.alias("length"), period.alias("period"),
+                        F.floor((length * 1000 - F.pmod(length * 1000, period)) / period).alias("exponent_milli"),
+                        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def shard_documents(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
+    """All documents in random order in shards of equal counts, with size and checksum of what arrived there.
+
+    ``law`` says what holds for the shards: counts of rows differ by one at most.
+    """
+    text = F.coalesce("text", F.lit(""))
+    return sharding.shuffle_into_shards(read_table(spark, data_dir, "documents").select("doc_id", "text"), shards).select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five common document filters remove per language, in each of their 120 orders.
+
+    A: fewer than 100 words. B: fewer than 80% of the words differ. C: more than 10% of the
+    characters are A-Z. D: a character of ``#$%&*|``. E: a copy of a text with a smaller id.
+    """
+    marks = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.coalesce(F.max(F.col("quality") == 1), F.lit(False)).alias("good"), F.coalesce(F.max(F.col("toxic") == 1), F.lit(False)).alias("toxic"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))
+    words = docs.withColumn("words", F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0))
+    checked = words.select(
+        "doc_id", "lang", F.sha2("text", 256).alias("digest"), F.size("words").alias("n_words"), F.size(F.array_distinct("words")).alias("n_distinct"),
+        F.length("text").alias("n_chars"), F.length(F.regexp_replace("text", "[^A-Z]+", "")).alias("n_capitals"), F.col("text").rlike("[#$%&*|]").alias("marked"))
+    fails = {"A": F.col("n_words") < 100, "B": F.col("n_distinct") * 100 < F.col("n_words") * 80,
+             "C": F.col("n_capitals").cast("long") * 100 > F.col("n_chars").cast("long") * 10, "D": F.col("marked")}
+    counts = filter_audit.count_failures(checked.join(marks, "doc_id", "left"), fails, F.coalesce("lang", F.lit("")), "doc_id", "digest",
+                                         {"good": F.col("good"), "toxic": F.col("toxic")})
+    return filter_audit.audit_orders(counts, "".join(fails) + "E")
