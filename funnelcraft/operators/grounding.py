@@ -20,7 +20,9 @@ from __future__ import annotations
 import json
 import sys
 import unicodedata
+from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,38 +76,66 @@ _FACT = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()),
                                   T.StructField("value", T.StringType())]))
 
 
-def _leaves(doc: str) -> list[dict]:
-    """Typed leaf values of one JSON document; an unparsable document has none."""
+class _Fact(NamedTuple):
+    """A leaf of a document as it is reported: its kind and its text."""
+
+    kind: str
+    value: str
+
+
+def _plain(text: str) -> _Fact | None:
+    """A number with point or exponent as the shortest plain decimal that reads back to the same double."""
+    x = float(text)
+    return _Fact("float", np.format_float_positional(x, trim="0")) if np.isfinite(x) else None
+
+
+def _not_json(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _parsed(doc: str | None) -> list:
+    """The document's root in a list of one, numbers as facts; an empty list if it can't be read."""
     try:
-        root = json.loads(doc)
-    except (TypeError, ValueError):
+        return [json.loads(doc, parse_int=lambda text: _Fact("int", "0" if text == "-0" else text), parse_float=_plain, parse_constant=_not_json)]
+    except (TypeError, ValueError, RecursionError):
         return []
-    out, stack = [], [root]
+
+
+def _leaves(doc: str | None) -> list[_Fact]:
+    """Typed leaf values of one JSON document; booleans and nulls have none."""
+    out, stack = [], _parsed(doc)
     while stack:
         node = stack.pop()
         if isinstance(node, dict):
             stack.extend(node.values())
         elif isinstance(node, list):
             stack.extend(node)
-        elif isinstance(node, bool) or node is None:
-            continue
-        elif isinstance(node, int):
-            out.append({"kind": "int", "value": str(node)})
-        elif isinstance(node, float):
-            out.append({"kind": "float", "value": repr(node)})
+        elif isinstance(node, _Fact):
+            out.append(node)
         elif isinstance(node, str):
-            out.append({"kind": "text", "value": node})
+            out.append(_Fact("text", node.encode("utf-8", "replace").decode()))  # half a surrogate pair can't be stored
     return out
 
 
 @F.pandas_udf(_FACT)
 def json_leaves(docs: pd.Series) -> pd.Series:
     """Arrow-batched walk of JSON documents to their (kind, value) leaves."""
-    return docs.map(_leaves)
+    return docs.map(lambda doc: [fact._asdict() for fact in _leaves(doc)])
+
+
+@F.pandas_udf(T.BooleanType())
+def is_readable(docs: pd.Series) -> pd.Series:
+    """Whether each text is a JSON document that facts can be taken from."""
+    return docs.map(lambda doc: bool(_parsed(doc))).astype(bool)
 
 
 def metric_facts(docs: DataFrame, key: str = "doc_id", doc: str = "doc_json") -> DataFrame:
-    """Distinct (key, kind, value) leaves of each document; booleans and nulls give none."""
+    """Distinct (key, kind, value) leaves of each document; booleans and nulls give none.
+
+    Integers are reported as written, however long. Other numbers are plain decimals with a
+    point; one too large for a double gives no fact. A document that isn't JSON, or is nested
+    too deeply to be read, has no facts.
+    """
     return (docs.select(key, F.explode(json_leaves(F.col(doc))).alias("f"))
             .select(key, F.col("f.kind").alias("kind"), F.col("f.value").alias("value"))
             .distinct())
@@ -116,6 +146,11 @@ def _fixed(x: Column, places: int) -> Column:
     return F.regexp_replace(F.format_number(x, places), ",", "")
 
 
+def _with_commas(digits: Column) -> Column:
+    """Text of digits with commas between thousands, whatever its length."""
+    return F.reverse(F.regexp_replace(F.reverse(digits), r"(\d{3})(?=\d)", "$1,"))
+
+
 def allowed_numbers(facts: DataFrame, key: str = "doc_id") -> DataFrame:
     """Every accepted spelling of every fact, one row per distinct (key, spelling).
 
@@ -134,7 +169,7 @@ def allowed_numbers(facts: DataFrame, key: str = "doc_id") -> DataFrame:
                                         lambda t: F.array(t, F.regexp_replace(t, ",", ""))))
     per_kind = (
         F.when(F.col("kind") == "int",
-               F.array(v, absolute, F.format_number(absolute.cast("decimal(38,0)"), 0)))
+               F.array(v, absolute, _with_commas(absolute)))
         .when(F.col("kind") == "float",
               F.array(v, absolute, _fixed(x, 0), _fixed(x, 1), _fixed(x, 2),
                       F.when(small, _fixed(pct, 0)), F.when(small, _fixed(pct, 1)),
@@ -275,3 +310,30 @@ def build_prompts(docs: DataFrame, instruction: str = DEFAULT_INSTRUCTION) -> Da
         F.struct(F.lit("system").alias("role"), F.lit(instruction).alias("content")),
         F.struct(F.lit("user").alias("role"), compact.alias("content")))
     return docs.select("doc_id", messages.alias("messages"), parsed.isNotNull().alias("valid_json"))
+
+
+def judge_briefs(briefs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Per brief, the first rule that keeps it from going out, as ``status``; NULL if it passes them all.
+
+    ``missing_text``: no text or only white space. ``missing_document``: the cited document
+    doesn't exist. ``unreadable_document``: it isn't JSON. ``ungrounded_figures``: the text
+    has a figure that the document doesn't.
+    """
+    found = docs.select("doc_id", is_readable("doc_json").alias("readable"))
+    figures = ungrounded_numbers(briefs, allowed_numbers(metric_facts(docs))).select("brief_id", "n_ungrounded")
+    status = (F.when(F.col("blank"), "missing_text").when(F.col("readable").isNull(), "missing_document")
+              .when(~F.col("readable"), "unreadable_document").when(F.col("n_ungrounded") > 0, "ungrounded_figures"))
+    blank = F.coalesce(F.col("text").rlike(r"(?U)\A\s*\z"), F.lit(True))
+    return (briefs.select("brief_id", "doc_id", "created_at", blank.alias("blank"))
+            .join(found, "doc_id", "left").join(figures, "brief_id", "left")
+            .select("brief_id", "doc_id", "created_at", status.alias("status")))
+
+
+def choose_briefs(judged: DataFrame) -> DataFrame:
+    """Of the briefs that pass, publish the newest per document and mark the others as superseded.
+
+    Of equally new ones the largest ``brief_id`` goes out. Takes the result of :func:`judge_briefs`.
+    """
+    newest = (judged.where(F.col("status").isNull()).groupBy("doc_id")
+              .agg(F.max(F.struct("created_at", "brief_id")).alias("newest")).select(F.col("newest.brief_id").alias("brief_id"), F.lit("published").alias("chosen")))
+    return judged.join(newest, "brief_id", "left").select("brief_id", "doc_id", F.coalesce("status", "chosen", F.lit("superseded")).alias("status"))

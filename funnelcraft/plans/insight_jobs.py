@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelcraft.operators import history, insights, metrics, retention, sequence
+from funnelcraft.operators import comparisons, history, insights, metrics, retention, sequence, survival
 from funnelcraft.operators.metrics import KPI_DEFINITIONS
 from funnelcraft.plans.inputs import model
 from funnelcraft.plans.metric_jobs import user_funnel
@@ -145,3 +145,18 @@ def kpi_daily_backfill(spark: SparkSession, data_dir: str, history_dir: str | No
 def stage_time_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours between consecutive funnel stages per signup cohort, to see which step slows down."""
     return sequence.stage_time_by_cohort(model(spark, data_dir).enriched)
+
+
+def adjusted_adoption_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do early core-feature users do better than other accounts with the same attributes?"""
+    return comparisons.adjusted_adoption_gap(user_funnel(spark, data_dir))
+
+
+def segment_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each channel and device cell's activation gap could be chance."""
+    return comparisons.rate_intervals(user_funnel(spark, data_dir))
+
+
+def conversion_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion by day since signup for every signup month, the most recent included."""
+    return survival.conversion_survival(model(spark, data_dir))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcraft.operators import grounding as g
-from funnelcraft.sources.tables import read_table
+from funnelcraft.sources.files import Table, write_versioned
+from funnelcraft.sources.tables import new_work_dir, read_table
 
 
 def _briefs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +74,23 @@ def brief_token_budget(spark: SparkSession, data_dir: str, instruction: str = ""
 def brief_drift_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of ungrounded figures per model provider and month, to compare writers over time."""
     return g.grounding_drift(_briefs(spark, data_dir), _docs(spark, data_dir)).orderBy("provider", "month")
+
+
+def publish_briefs(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Decide which briefs go out; write those with their text, and the others with the reason.
+
+    ``dest`` gets the tables ``published`` and ``held_back``, which are replaced together.
+    Returns the decision on every brief.
+    """
+    dest = dest or new_work_dir(spark, "publish_briefs")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(new_work_dir(spark, "brief_decisions"), name)
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    briefs = _briefs(spark, data_dir)
+    decided = stored(g.choose_briefs(stored(g.judge_briefs(briefs, _docs(spark, data_dir)), "judged")), "decided")
+    out = decided.where("status = 'published'").select("brief_id")
+    write_versioned(spark, dest, Table("published", briefs.join(out, "brief_id", "left_semi")), Table("held_back", decided.where("status != 'published'")))
+    return decided.orderBy("brief_id")

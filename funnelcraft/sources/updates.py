@@ -49,12 +49,19 @@ class UpdateLog:
     def _complete(self, batch_id: int) -> bool:
         return _exists(self.spark, os.path.join(self._snapshot(batch_id), "_SUCCESS"))
 
-    def current(self) -> DataFrame:
-        """The table after all batches written so far."""
+    def next_batch(self) -> int:
+        """The number after that of the last batch."""
+        last = stored_rows(self.spark, self.updates, self.schema).agg(F.max("batch_id")).first()[0]
+        return 0 if last is None else last + 1
+
+    def current(self, before: int | None = None) -> DataFrame:
+        """The table after all batches written so far, or after those ``before`` one of them."""
         updates = stored_rows(self.spark, self.updates, self.schema)
+        if before is not None:
+            updates = updates.filter(F.col("batch_id") < before)
         if _exists(self.spark, self.snapshots):
             fs, p = hadoop_fs(self.spark, self.snapshots)
-            done = [n for n in (int(f.getPath().getName()) for f in fs.listStatus(p)) if self._complete(n)]
+            done = [n for n in (int(f.getPath().getName()) for f in fs.listStatus(p)) if self._complete(n) and (before is None or n < before)]
             if done:
                 snapshot = self.spark.read.schema(self.schema).parquet(self._snapshot(max(done)))
                 return self.merge(updates.filter(F.col("batch_id") > max(done)).drop("batch_id").unionByName(snapshot))

@@ -55,7 +55,8 @@ def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(stream_path(spark, source))
 
 
-def _run(query) -> None:
+def run_to_end(query) -> None:
+    """Wait for a stream to end; raise what stopped it, if anything did."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -105,7 +106,7 @@ def ingest_events(spark: SparkSession, source: str, work: str,
         stored = stored_rows(spark, table, STORED_EVENTS).filter(F.col("batch_id") == batch_id)
         write_batch(stored.groupBy("event_name").agg(F.count(F.lit(1)).alias("events")), mix, batch_id)
 
-    _run(event_stream(spark, source, max_files_per_trigger).writeStream
+    run_to_end(event_stream(spark, source, max_files_per_trigger).writeStream
          .foreachBatch(process).option("checkpointLocation", os.path.join(work, "ingest_checkpoint"))
          .trigger(availableNow=True).start())
     return stored_rows(spark, table, STORED_EVENTS)
@@ -141,7 +142,7 @@ def stream_active_pairs(spark: SparkSession, source: str, work: str, spec: Funne
               .select(F.to_date("event_timestamp").alias("event_date"), "user_id")
               .dropDuplicates(["event_date", "user_id"]))
     path = os.path.join(work, "active_pairs")
-    _run(active.writeStream.format("parquet").option("path", path)
+    run_to_end(active.writeStream.format("parquet").option("path", path)
          .option("checkpointLocation", os.path.join(work, "active_checkpoint"))
          .outputMode("append").trigger(availableNow=True).start())
     return spark.read.schema(active.schema).parquet(path)
@@ -168,7 +169,7 @@ def stream_first_milestones(spark: SparkSession, source: str, work: str, spec: F
           for name, event in spec.milestones])
     log = UpdateLog(spark, os.path.join(work, "milestones"), state.schema, lambda rows: rows.groupBy("user_id").agg(
         *[F.min(f"first_{name}").alias(f"first_{name}") for name, _ in spec.milestones]))
-    _run(state.writeStream.outputMode("update").foreachBatch(log.write)
+    run_to_end(state.writeStream.outputMode("update").foreachBatch(log.write)
          .option("checkpointLocation", os.path.join(work, "milestone_checkpoint"))
          .trigger(availableNow=True).start())
     return log.current()
@@ -209,7 +210,7 @@ def stream_user_funnel(spark: SparkSession, source: str, users: DataFrame, work:
         publish()
 
     publish()
-    _run(daily.writeStream.outputMode("update").foreachBatch(process)
+    run_to_end(daily.writeStream.outputMode("update").foreachBatch(process)
          .option("checkpointLocation", os.path.join(work, "funnel_checkpoint"))
          .trigger(availableNow=True).start())
     return publish()

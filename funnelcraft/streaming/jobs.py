@@ -13,17 +13,26 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelcraft.sources.files import hadoop_fs
+from funnelcraft.sources.files import hadoop_fs, table_state
 from funnelcraft.sources.tables import read_table, shared_dir
+from funnelcraft.streaming import alerts
 from funnelcraft.streaming import events as s
 
 STATE_LAYOUT = "v2"
 
 
 def work_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """The stable checkpoint-and-output folder of ``job`` for ``data_dir``."""
+    """The stable checkpoint-and-output folder of ``job`` for ``data_dir``.
+
+    Events that are a folder grow by files, which the saved progress tells apart. A single
+    file can only be replaced as a whole; then the job starts anew.
+    """
     fs, path = hadoop_fs(spark, data_dir)
-    key = hashlib.sha1(fs.makeQualified(path).toString().encode()).hexdigest()[:16]
+    name = fs.makeQualified(path).toString()
+    source = hadoop_fs(spark, _source(data_dir))[1]
+    if fs.exists(source) and fs.getFileStatus(source).isFile():
+        name += table_state(spark, _source(data_dir))
+    key = hashlib.sha1(name.encode()).hexdigest()[:16]
     return os.path.join(shared_dir(spark), "funnelcraft", "streams", STATE_LAYOUT, job, key)
 
 
@@ -64,6 +73,11 @@ def stream_user_funnel(spark: SparkSession, data_dir: str, work: str | None = No
     return s.stream_user_funnel(spark, _source(data_dir), read_table(spark, data_dir, "app_users"), work)
 
 
+def stalled_onboarding_alerts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Accounts that started onboarding but didn't finish within a week, alerted from the stream."""
+    return alerts.stalled_onboarding(spark, _source(data_dir), work or work_dir(spark, "stalled", data_dir))
+
+
 def approx_daily_active_users(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct active accounts per event day, as a batch over the stored events.
 
