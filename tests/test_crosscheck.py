@@ -5,7 +5,7 @@ import tempfile
 import pytest
 
 from funnelcraft.crosscheck import crosscheck_names, crosscheck_sql
-from funnelcraft.plans import insight_jobs, io_jobs, metric_jobs, prep_jobs, quality_jobs, text_jobs
+from funnelcraft.plans import insight_jobs, io_jobs, prep_jobs, quality_jobs, text_jobs
 from funnelcraft.streaming import jobs as stream_jobs
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -24,55 +24,16 @@ def _fresh_history(job):
 
 
 JOBS = {
-    "data_end": metric_jobs.data_end,
-    "first_milestones": metric_jobs.first_milestones,
-    "week4_activity": metric_jobs.week4_activity,
-    "eligible_cohort": metric_jobs.eligible_cohort,
-    "build_user_funnel": metric_jobs.build_user_funnel,
-    "kpi_summary": metric_jobs.kpi_summary,
-    "funnel": metric_jobs.funnel,
-    "signup_cohort_funnel": metric_jobs.signup_cohort_funnel,
-    "channel_retention_curve": metric_jobs.channel_retention_curve,
-    "cohort_sizes": metric_jobs.cohort_sizes,
-    "observable_cells": metric_jobs.observable_cells,
-    "cohort_retention": metric_jobs.cohort_retention,
-    "segment_activation": metric_jobs.segment_activation,
-    "segment_conversion": metric_jobs.segment_conversion,
-    "segment_rates": metric_jobs.segment_rates,
-    "feature_adoption": metric_jobs.feature_adoption,
-    "monthly_trends": metric_jobs.monthly_trends,
-    "top_segments": metric_jobs.top_segments,
-    "funnel_by_segment": metric_jobs.funnel_by_segment,
-    "retention_by_segment": metric_jobs.retention_by_segment,
     "duplicate_users": quality_jobs.duplicate_users,
     "duplicate_events": quality_jobs.duplicate_events,
     "null_user_fields": quality_jobs.null_user_fields,
     "null_event_fields": quality_jobs.null_event_fields,
     "orphan_events": quality_jobs.orphan_events,
-    "events_before_signup": quality_jobs.events_before_signup,
     "events_outside_window": quality_jobs.events_outside_window,
-    "users_missing_signup": quality_jobs.users_missing_signup,
-    "completed_before_started": quality_jobs.completed_before_started,
-    "integrity_report": quality_jobs.integrity_report,
     "domain_violations": quality_jobs.domain_violations,
-    "volume_profile": quality_jobs.volume_profile,
     "event_mix": quality_jobs.event_mix,
-    "segment_distribution": quality_jobs.segment_distribution,
     "table_counts": quality_jobs.table_counts,
     "quarantine_bad_events": quality_jobs.quarantine_bad_events,
-    "ordered_funnel": insight_jobs.ordered_funnel,
-    "order_violations": insight_jobs.order_violations,
-    "adoption_window_sensitivity": insight_jobs.adoption_window_sensitivity,
-    "signup_growth": insight_jobs.signup_growth,
-    "activation_change": insight_jobs.activation_change,
-    "worst_monthly_drop": insight_jobs.worst_monthly_drop,
-    "worst_funnel_step": insight_jobs.worst_funnel_step,
-    "segment_spread": insight_jobs.segment_spread,
-    "combo_spread": insight_jobs.combo_spread,
-    "adoption_gaps": insight_jobs.adoption_gaps,
-    "leaderboard_extremes": insight_jobs.leaderboard_extremes,
-    "retention_checkpoints": insight_jobs.retention_checkpoints,
-    "percent_rates": insight_jobs.percent_rates,
     "metrics_as_of": insight_jobs.metrics_as_of,
     "extract_numbers": text_jobs.extract_numbers,
     "brief_token_budget": text_jobs.brief_token_budget,
@@ -84,13 +45,10 @@ JOBS = {
     "resequence_users": prep_jobs.resequence_users,
     "resequence_events": prep_jobs.resequence_events,
     "score_propensity": prep_jobs.score_propensity,
-    "export_metric_tables": io_jobs.export_metric_tables,
     "kpi_daily_backfill": _fresh_history(insight_jobs.kpi_daily_backfill),
     "stream_event_ingest": _fresh(stream_jobs.stream_event_ingest),
     "stream_event_mix": _fresh(stream_jobs.stream_event_mix),
     "stream_daily_active_users": _fresh(stream_jobs.stream_daily_active_users),
-    "stream_first_milestones": _fresh(stream_jobs.stream_first_milestones),
-    "stream_user_funnel": _fresh(stream_jobs.stream_user_funnel),
 }
 
 
@@ -102,7 +60,7 @@ TIES_ANY = {
 
 
 def test_every_statement_has_a_job():
-    assert set(crosscheck_names()) <= set(JOBS)
+    assert set(crosscheck_names()) == set(JOBS)
 
 
 @pytest.mark.parametrize("name", crosscheck_names())
