@@ -15,6 +15,8 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from funnelcraft.llm.staging import row_key, stage
 from funnelcraft.llm.words import SPACED, hashed_words, slices
@@ -223,13 +225,24 @@ def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str =
     own probability, which is found the same way one level down, where unseen words share what
     is left. Probabilities after any word add up to 1. The counts of words and of pairs are
     stored as tables in the shared folder, in parts by hash.
+
+    Repeated rows are texts like any others: each counts in training and has its own result.
+    An empty table gives an empty result.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     path, table = new_work_dir(spark, "blocks"), f"blocks_{id(docs)}_{np.random.default_rng().integers(2**60)}"
-    # Buckets keep the blocks where they are; only the answers move to them.
-    _blocks(docs, doc_id, text, learn).write.bucketBy(parts, "block").option("path", path).saveAsTable(table)
-    blocks = spark.table(table)
+    try:
+        # Buckets keep the blocks where they are; only the answers move to them.
+        _blocks(docs, doc_id, text, learn).write.bucketBy(parts, "block").option("path", path).saveAsTable(table)
+        return _score_blocks(spark.table(table), parts, docs.schema[doc_id].dataType).withColumnRenamed("id", doc_id)
+    finally:
+        spark.sql(f"drop table if exists {table}")  # the entry only; its files stay, as those of other written tables
+
+
+def _score_blocks(blocks: DataFrame, parts: int, id_kind: DataType) -> DataFrame:
+    """The result of :func:`score_texts`, written, from the blocks of :func:`_blocks` in ``parts`` buckets."""
+    spark = blocks.sparkSession
 
     asked = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("words", pa.binary()), ("counts", pa.binary())])
 
@@ -342,12 +355,10 @@ def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str =
                 [pa.array(row["ids"], id_type), pa.array(row["keys"], pa.int64()), pa.array(lengths), pa.array(add((counts > 0)[tokens].astype(np.int64))),
                  pa.array(add(base[tokens])), pa.array(add(logs[own.of_token]))], ["id", "row_key", "n_tokens", "n_known", "base_score", "score"])
 
-    kind = docs.schema[doc_id].dataType.simpleString()
-    id_type = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[kind]
+    kind, id_type = id_kind.simpleString(), to_arrow_type(id_kind)
     scored = stage(informed.join(pair_answers, "block").select("block", "ids", "keys", "vocabulary", "tokens", "lengths", "learned", "answers", "pair_answers")
                    .mapInArrow(evaluate, f"id {kind}, row_key long, n_tokens long, n_known long, base_score double, score double"), "scores")
-    spark.sql(f"drop table {table}")  # the entry only; its files stay, as those of other written tables
-    return scored.withColumnRenamed("id", doc_id).withColumn("train_tokens", F.lit(total).cast("long"))
+    return scored.withColumn("train_tokens", F.lit(total).cast("long"))
 
 
 def back_off(levels: np.ndarray, others: np.ndarray, factors: np.ndarray, single: SingleWords):

@@ -84,7 +84,8 @@ def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", m
         docs.select(F.col(doc_id).alias("id"), row_key(doc_id, text).alias("row_key"), F.col(text).cast("binary").alias("text"))
         .mapInArrow(cut, f"id {kind}, row_key long, " + ", ".join(f"{c} long" for c in WINDOW_COLUMNS)), "line-windows")
     place = F.xxhash64("row_key", "at")
-    shared = windows.groupBy("low").agg(F.min(place).alias("p"), F.max(place).alias("q")).where("p != q").select("low")
+    # Stored, so that Spark can split the join where one line is in very many windows.
+    shared = stage(windows.groupBy("low").agg(F.min(place).alias("p"), F.max(place).alias("q")).where("p != q").select("low"), "shared-lines")
     alive = windows.join(shared, "low", "left_semi")
     origin = F.struct("id", "row_key", "first")
     firsts = stage(alive.groupBy("content").agg(F.min(origin).alias("origin"), F.max(origin).alias("latest")).where("origin != latest"), "firsts")

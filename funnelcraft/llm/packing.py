@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from funnelcraft.llm.staging import row_key, stage
 from funnelcraft.llm.words import slices
@@ -34,6 +36,24 @@ def byte_level_encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(path: str) -> Callable[[str], list[int]]:
+    """A function from a text to its ids in the vocabulary, whatever the text.
+
+    The fast encoder can't split some texts, such as a million spaces in a row; these few
+    go to the vocabulary's own library.
+    """
+    encoder = byte_level_encoder(path)
+    slow = cache(lambda: Tokenizer.from_file(path))
+
+    def ids(text: str) -> list[int]:
+        try:
+            return encoder.encode(text, allowed_special="all")
+        except ValueError:
+            return slow().encode(text, add_special_tokens=False).ids
+
+    return ids
+
+
 def pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text",
            max_tokens: int = 1024, end_id: int = 2) -> DataFrame:
     """Cut each document's token ids, ``end_id`` after the last, into pieces of ``max_tokens`` at most.
@@ -47,11 +67,11 @@ def pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str =
     last = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_level_encoder(tokenizer)
+        encode = token_ids(tokenizer)
         for batch in slices(batches, 2):
             rows, values = [], []
             for row, content in enumerate(batch.column(2).to_pylist()):
-                ids = np.array(encoder.encode(content or "", allowed_special="all"), "<u4").tobytes() + last
+                ids = np.array(encode(content or ""), "<u4").tobytes() + last
                 n = len(ids) // 4
                 edges = [0, *range(n % max_tokens or max_tokens, n + 1, max_tokens)]
                 for k, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):

@@ -10,13 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelcraft.llm.staging import row_key, stage
+from funnelcraft.llm.staging import drawn, row_key, stage
 from funnelcraft.llm.words import SPACED, hashed_words, slices
 
 #: Words share this many vectors, by hash; with the dimensions, the size of the word table (2 MB).
 BUCKETS = 1 << 14
 DIMENSIONS = 32
-#: Labelled documents that the network is fitted on, at most; which ones is decided by a hash of their rows.
+#: Labelled documents that the network is fitted on, about; which ones is decided by a hash of their rows.
 MOST_LABELLED = 60_000
 
 #: A byte's kind in the shape of a word: upper-case, lower-case, digit, beyond ASCII, else the character itself.
@@ -168,16 +168,16 @@ def score(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     """Probability of label 1 for every document, learned from ``labels`` (``doc_id``, ``label`` 0 or 1).
 
     Word vectors come from all texts, by random indexing; a document is the mean of its
-    words' vectors. A network of two layers is fitted on up to ``MOST_LABELLED`` labelled
-    documents. Returns for each row: id, ``row_key``, ``score`` and ``predicted`` (1 from
+    words' vectors. A network of two layers is fitted on about ``MOST_LABELLED`` labelled
+    documents, or all if there are no more. Repeated rows are scored alike. Returns for each row: id, ``row_key``, ``score`` and ``predicted`` (1 from
     0.5 on). Null and empty texts are scored as texts without words. Labels that are null,
     or contradict each other for an id, teach nothing.
     """
     vectors = stage(pooled(docs, word_vectors(docs, text), doc_id, text), "pooled")
     known = (labels.where(F.col(label).isin(0, 1)).groupBy(F.col(doc_id).alias("__id")).agg(F.min(label).alias("low"), F.max(label).alias("high"))
              .where("low = high").select("__id", F.col("low").alias("label")))
-    examples = (vectors.join(known, F.col(doc_id) == F.col("__id")).select("pooled", "label", "row_key")
-                .orderBy(F.xxhash64("row_key"), "label").limit(MOST_LABELLED).select("pooled", "label").toPandas())
+    labelled = vectors.join(known, F.col(doc_id) == F.col("__id")).select("pooled", "label", "row_key")
+    examples = drawn(labelled, "row_key", MOST_LABELLED).orderBy(F.xxhash64("row_key"), "label").select("pooled", "label").toPandas()
     x = np.frombuffer(b"".join(map(bytes, examples["pooled"])), np.float32).reshape(-1, DIMENSIONS)
     network = docs.sparkSession.sparkContext.broadcast(fit(x, examples["label"].to_numpy(np.int64)))
 

@@ -19,6 +19,16 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def drawn(rows: DataFrame, by: str, most: int) -> DataFrame:
+    """Rows whose hash of ``by`` lies under a limit that lets about ``most`` pass; all if there are no more.
+
+    What passes doesn't depend on the number of tasks, and no task passes on more than its
+    share, so the result may be collected if ``most`` rows may.
+    """
+    share = most / max(rows.count(), 1)
+    return rows if share >= 1 else rows.where(F.pmod(F.xxhash64(F.lit(most), by), F.lit(1 << 32)) < int(share * (1 << 32)))
+
+
 def row_key(id_column: str, text_column: str) -> Column:
     """A hash of a row's id and text; never null. Rows equal in both are copies and share it."""
     return F.xxhash64(F.col(id_column), F.col(text_column))

@@ -10,10 +10,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelcraft.llm.staging import drawn
 
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Keys that the borders between ranges are taken from.
+#: Keys that the borders between ranges are taken from, about.
 SAMPLED = 4096
 
 
@@ -50,7 +51,7 @@ def judge(pages: DataFrame, rules: DataFrame, page_id: str = "page_id", url: str
              .withColumn("host", host_of("url")).withColumn("path", path_of("url")).drop("url")
              .withColumn("key", host_key("host")).withColumn("tie", F.xxhash64("page", "path")))
     ranges = max(1, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    sample = sorted((r["key"], r["tie"]) for r in keyed.orderBy("tie").select("key", F.xxhash64("tie").alias("tie")).limit(SAMPLED).collect())
+    sample = sorted((r["key"], r["tie"]) for r in drawn(keyed, "tie", SAMPLED).select("key", F.xxhash64("tie").alias("tie")).collect())
     borders = sorted({sample[len(sample) * k // ranges] for k in range(1, ranges)}) if sample else []
 
     def placed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

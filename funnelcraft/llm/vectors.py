@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from funnelcraft.llm.components import connected_components
 from funnelcraft.llm.grouping import bounds, meet_in_tiles, whole_groups
 from funnelcraft.llm.simhash import Forest
-from funnelcraft.llm.staging import stage
+from funnelcraft.llm.staging import drawn, stage
 
-#: Vectors that the rotations are learned from, at most; chosen by a hash of their ids.
+#: Vectors that the rotations are learned from, about; chosen by a hash of their ids.
 MOST_LEARNED = 20_000
 #: Vectors compared in one group; a more common key is dealt out over several groups.
 GROUP = 2048
@@ -95,7 +95,7 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
     usable = rows.where("vector is not null and label is not null")
     points = stage(usable.groupBy("label", "vector").agg(F.min("id").alias("point"), F.count("*").alias("weight")), "points")
     size = (points.agg(F.max(F.length("vector"))).first()[0] or 8) // int(kind[-1])
-    sample = points.select("vector").orderBy(F.xxhash64("point")).limit(MOST_LEARNED).toArrow()["vector"].combine_chunks()
+    sample = drawn(points.select("point", "vector"), "point", MOST_LEARNED).orderBy(F.xxhash64("point")).toArrow()["vector"].combine_chunks()
     quantiser = learn_codes(_unit_rows(sample, kind, size) if len(sample) else np.zeros((1, size)), tables, width)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,6 +22,8 @@ SEPARATOR = "P*M\x18\0\0\0\0"
 DICTIONARY_FRAME = 0x184D2A5D
 #: Bytes of records that an archive's dictionary is built from, at most, and of the dictionary itself.
 SAMPLE, DICTIONARY = 4 << 20, 64 << 10
+#: Bytes of payload in an archive, about, where there is enough for that; a reader holds an archive in memory.
+ARCHIVE = 256 << 20
 
 
 def record(page: object, url: str | None, payload: bytes, size: int, digest: str, refers_to: object) -> bytes:
@@ -47,11 +49,14 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
 
     Each archive begins with a skippable frame holding a dictionary built from its own first
     records; every record is a frame of its own, compressed with it. Pages are dealt evenly
-    over ``files`` archives (default: the number of shuffle partitions), which should keep
-    one under 1 GB. Spark's own writer commits them, so a lost executor leaves no torn file.
+    over ``files`` archives; by default one per shuffle partition, or more if they would
+    hold over ``ARCHIVE`` bytes of payload. Spark's own writer commits them, so a lost
+    executor leaves no torn file.
     """
     spark = pages.sparkSession
-    files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if files is None:
+        total = pages.agg(F.sum(F.octet_length(html))).first()[0] or 0
+        files = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // ARCHIVE))
     rows = pages.select(F.col(page_id).alias("page"), F.col(url).alias("url"), F.coalesce(F.col(html).cast("binary"), F.lit(b"")).alias("payload"))
     rows = rows.withColumn("size", F.length("payload")).withColumn("digest", F.sha1("payload"))
     shared = stage(rows.where(F.col("size") >= least).groupBy("digest").agg(F.max("page").alias("original"), F.count("*").alias("copies"))

@@ -172,6 +172,8 @@ def test_language_model_matches_brute_force_over_many_blocks(spark):
 def test_language_model_on_odd_rows(odd):
     rows = language_model.score_texts(odd.selectExpr("*", "doc_id > 2 as learn"), "learn").collect()
     assert len(rows) == odd.count() and all(np.isfinite(r.score) for r in rows)
+    short = language_model.score_texts(odd.selectExpr("cast(doc_id as smallint) as doc_id", "text", "true as learn"), "learn")
+    assert short.count() == len(rows) and not [t for t in odd.sparkSession.catalog.listTables() if t.name.startswith("blocks_")]
 
 
 def test_vectors_link_as_brute_force_says(spark):
