@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelcraft.functions.joins import with_scalars
@@ -67,3 +67,31 @@ def rate_intervals(user_funnel: DataFrame, flag: str = "is_activated", by: tuple
             .select(*by, "eligible_users", rate.alias("activation_rate"), (100 * (rate - F.col("all_reached") / F.col("everyone"))).alias("gap_pp"),
                     F.col("range.low").alias("gap_low_pp"), F.col("range.high").alias("gap_high_pp"))
             .orderBy(*by))
+
+
+def activation_change_drivers(user_funnel: DataFrame, by: tuple[str, ...] = ("acquisition_channel", "device")) -> DataFrame:
+    """Split each month's change in activation into what cells did differently and which cells brought the signups.
+
+    Every signup month with eligible users is compared with the one before it. Per cell,
+    ``rate_effect_pp`` is the part of the change due to its own rate and ``mix_effect_pp``
+    the part due to its share of signups; a month's effects add up to the whole change. A
+    cell without users in one of the months keeps its rate of the other.
+    """
+    cells = user_funnel.where("is_eligible").groupBy("signup_month", *by).agg(F.count("*").alias("users"), F.count_if(F.col("is_activated")).alias("active"))
+    in_order = Window.partitionBy(F.lit(0)).orderBy("signup_month")  # one row per month
+    months = cells.groupBy("signup_month").agg(F.struct(F.sum("users").alias("users"), F.sum("active").alias("active")).alias("now"))
+    months = months.select("signup_month", "now", F.lag("now").over(in_order).alias("before"), F.lead("signup_month").over(in_order).alias("next_month"))
+    none, own = F.lit(None).cast("struct<users: bigint, active: bigint>"), F.struct("users", "active")
+    both = (cells.join(months.select("signup_month", "next_month"), "signup_month")
+            .select(*by, F.inline(F.array(F.struct("signup_month", own.alias("cell_now"), none.alias("cell_before")),
+                                          F.struct(F.col("next_month").alias("signup_month"), none.alias("cell_now"), own.alias("cell_before")))))
+            .groupBy("signup_month", *by).agg(F.max("cell_now").alias("cell_now"), F.max("cell_before").alias("cell_before")))
+    users = lambda side: F.coalesce(F.col(f"cell_{side}.users"), F.lit(0))
+    share = lambda side: users(side) / F.col(f"{side}.users")
+    rate = lambda side: F.col(f"{side}.active") / F.col(f"{side}.users")
+    now, before = F.coalesce(rate("cell_now"), rate("cell_before")), F.coalesce(rate("cell_before"), rate("cell_now"))
+    return (both.join(months.where("before is not null"), "signup_month")
+            .select("signup_month", *by, users("before").alias("eligible_before"), users("now").alias("eligible_now"),
+                    (100 * (share("now") + share("before")) / 2 * (now - before)).alias("rate_effect_pp"),
+                    (100 * (share("now") - share("before")) * ((now + before) / 2 - (rate("now") + rate("before")) / 2)).alias("mix_effect_pp"))
+            .orderBy("signup_month", *by))

@@ -157,6 +157,11 @@ def segment_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.rate_intervals(user_funnel(spark, data_dir))
 
 
+def activation_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in activation, split into changed rates and changed signups per channel and device."""
+    return comparisons.activation_change_drivers(user_funnel(spark, data_dir))
+
+
 def conversion_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion by day since signup for every signup month, the most recent included."""
     return survival.conversion_survival(model(spark, data_dir))

@@ -59,6 +59,27 @@ def test_chance_range_matches_drawing_accounts_anew(spark):
         assert r.gap_low_pp <= r.gap_high_pp
 
 
+def test_drivers_add_up_to_the_change(spark):
+    # Per month and cell: eligible users, active ones. November has none that are eligible.
+    seen = {9: {("Email", None): (4, 2), ("Social", "Tablet"): (4, 4)}, 10: {("Email", None): (6, 3), ("Email", "Mobile"): (2, 0)}, 12: {("Email", "Mobile"): (1, 1)}}
+    rows = [(dt.date(2025, m, 1), c, d, True, k < hits) for m, cells in seen.items() for (c, d), (n, hits) in cells.items() for k in range(n)]
+    rows.append((dt.date(2025, 11, 1), "Email", None, False, True))
+    table = spark.createDataFrame(rows, "signup_month date, acquisition_channel string, device string, is_eligible boolean, is_activated boolean")
+    found = {(r.signup_month.month, r.acquisition_channel, r.device): tuple(r)[3:] for r in comparisons.activation_change_drivers(table).collect()}
+    want = {}
+    for m, p in ((10, 9), (12, 10)):
+        now, before = seen[m], seen[p]
+        total = lambda cells, k: sum(x[k] for x in cells.values())
+        overall = total(now, 1) / total(now, 0), total(before, 1) / total(before, 0)
+        for cell in now.keys() | before.keys():
+            (n1, k1), (n0, k0) = now.get(cell, (0, 0)), before.get(cell, (0, 0))
+            r1, r0 = k1 / n1 if n1 else k0 / n0, k0 / n0 if n0 else k1 / n1
+            s1, s0 = n1 / total(now, 0), n0 / total(before, 0)
+            want[m, *cell] = (n0, n1, pytest.approx(100 * (s1 + s0) / 2 * (r1 - r0)), pytest.approx(100 * (s1 - s0) * ((r1 + r0) / 2 - sum(overall) / 2)))
+        assert sum(x[2] + x[3] for k, x in found.items() if k[0] == m) == pytest.approx(100 * (overall[0] - overall[1]))
+    assert found == want
+
+
 def test_survival_with_accounts_still_observed(spark):
     day = lambda d, h=8: dt.datetime(2026, 2, 1, h) + dt.timedelta(days=d)
     seen = dt.datetime(2026, 3, 1)
