@@ -1,6 +1,6 @@
-"""Models over the per-user table, trained with Spark ML.
+"""Models over the per-user table and over active days, trained with Spark ML.
 
-Both models one-hot encode signup attributes as stored; values not seen in
+The first two one-hot encode signup attributes as stored; values not seen in
 training fall into a spare slot instead of failing. Training is distributed
 (gradient and normal-equation aggregates over partitions); only the fitted
 coefficients, a few hundred numbers, come back to the driver.
@@ -8,7 +8,9 @@ coefficients, a few hundred numbers, come back to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -108,3 +110,51 @@ def auc(scored: DataFrame, label: DataFrame) -> float:
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     j = scored.join(label.select("user_id", F.col("converted").cast("double").alias("label")), "user_id")
     return BinaryClassificationEvaluator(rawPredictionCol="p_convert", labelCol="label").evaluate(j)
+
+
+def recent_activity(days: DataFrame, as_of: dt.date, window: int = 28) -> DataFrame:
+    """Accounts active in the ``window`` days up to ``as_of``, with what their days so far tell.
+
+    ``days`` has one row per account and active day (``user_id``, ``event_date``). Later days are
+    not looked at. All columns but the id are small whole numbers: days since the last active
+    one, active days in the last 7, 14 and 28 and in all (30 at most), and weeks since the first
+    (13 at most).
+    """
+    ago = F.datediff(F.lit(as_of), "event_date")
+    within = lambda n: F.count_if(ago < n)
+    return (days.where(ago >= 0).groupBy("user_id")
+            .agg(F.min(ago).alias("last"), within(7).alias("days_7"), within(14).alias("days_14"), within(28).alias("days_28"),
+                 F.least(F.count("*"), F.lit(30)).alias("days"),
+                 F.least(F.floor(F.max(ago) / 7), F.lit(13)).alias("weeks"))
+            .where(F.col("last") < window))
+
+
+def inactivity_risk(days: DataFrame, as_of: dt.date, window: int = 28, past: int = 3) -> DataFrame:
+    """Probability that an account active in the ``window`` days up to ``as_of`` has no active day in the next ``window``.
+
+    A logistic regression learned at the ends of ``past`` earlier windows, where what
+    followed is known by ``as_of``. Every value of each number has its own weight, so no shape is assumed.
+    Accounts with the same numbers are one weighted row: training has as many rows as there
+    are such combinations, in a fixed order, and gives the same model each time. Where only
+    one outcome is known, or none, its share (or one half) is everyone's probability.
+    """
+    numbers = ["last", "days_7", "days_14", "days_28", "days", "weeks"]
+
+    def followed(end: dt.date) -> DataFrame:
+        later = days.where(F.datediff("event_date", F.lit(end)).between(1, window)).select("user_id").distinct().withColumn("came_back", F.lit(True))
+        return recent_activity(days, end, window).join(later, "user_id", "left").withColumn("label", F.col("came_back").isNull().cast("double"))
+
+    known = (reduce(DataFrame.union, [followed(as_of - dt.timedelta(days=window * k)) for k in range(1, past + 1)])
+             .groupBy(*numbers, "label").agg(F.count("*").cast("double").alias("weight"))
+             .repartition(1).sortWithinPartitions(*numbers, "label").persist())
+    asked = recent_activity(days, as_of, window)
+    outcomes = {r.label: r.weight for r in known.groupBy("label").agg(F.sum("weight").alias("weight")).collect()}
+    if len(outcomes) < 2:
+        known.unpersist()
+        return asked.select("user_id", F.lit(next(iter(outcomes), 0.5)).alias("p_inactive"))
+    slots = OneHotEncoder(inputCols=numbers, outputCols=[f"{c}_slots" for c in numbers], handleInvalid="keep")
+    gathered = VectorAssembler(inputCols=[f"{c}_slots" for c in numbers], outputCol="features")
+    regression = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=200, standardization=False)
+    model = Pipeline(stages=[slots, gathered, regression]).fit(known)
+    known.unpersist()
+    return model.transform(asked.withColumn("weight", F.lit(1.0))).select("user_id", F.round(vector_to_array("probability")[1], 9).alias("p_inactive"))

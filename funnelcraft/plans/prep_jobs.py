@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelcraft.operators import modeling, prepare
+from funnelcraft.operators.model import daily_activity, usable_events
 from funnelcraft.plans.inputs import events, users
 from funnelcraft.plans.metric_jobs import stored_user_funnel
-from funnelcraft.sources.tables import read_table
+from funnelcraft.sources.tables import new_work_dir, read_table
 
 DEVICE_WEIGHTS = {"Desktop": 55, "Mobile": 35, "Tablet": 10}
 
@@ -41,3 +44,11 @@ def conversion_propensity_model(spark: SparkSession, data_dir: str, seed: int =
 def segment_effect_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multiplicative effect of each segment value on activation and conversion."""
     return modeling.segment_effects(stored_user_funnel(spark, data_dir))
+
+
+def inactivity_risk_model(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2026, 1, 31)) -> DataFrame:
+    """Probability that an account active in the four weeks up to ``as_of`` goes quiet in the next four."""
+    path = new_work_dir(spark, "active_days")
+    days = daily_activity(usable_events(events(spark, data_dir))).where("active").select("user_id", "event_date")
+    days.write.parquet(path)
+    return modeling.inactivity_risk(spark.read.schema(days.schema).parquet(path), as_of)
