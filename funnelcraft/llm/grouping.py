@@ -9,18 +9,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelcraft.llm.staging import stage
 
-def meet_in_tiles(rows: DataFrame, key: str, member: str, most: int) -> DataFrame:
+
+def common_keys(rows: DataFrame, key: str, member: str, most: int, every: int) -> DataFrame:
+    """Keys with about ``most`` rows or more and their number of tiles, for :func:`meet_in_tiles`.
+
+    Counts only members whose hash is divisible by ``every``. A count that is off by chance
+    makes groups somewhat larger or smaller, but no pair is lost. The result is written, so
+    Spark knows its size when it chooses the join.
+    """
+    counted = rows.where(F.pmod(F.xxhash64(F.lit(every), member), F.lit(every)) == 0).groupBy(key).count()
+    return stage(counted.where(F.col("count") * every > most).select(key, F.ceil(F.col("count") * every / most).cast("int").alias("_tiles")), "common")
+
+
+def meet_in_tiles(rows: DataFrame, key: str, member: str, most: int, large: DataFrame | None = None) -> DataFrame:
     """Deal rows out so that every pair of rows with equal ``key`` meets in some group.
 
     A key with more than ``most`` rows is cut into tiles by a hash of ``member``;
     one group holds the rows of one or two tiles, so no group has many more than
     ``2 * most`` rows, however common its key. Replaces ``key`` by the group's own
     key and adds ``tile`` and ``crossed``: in a crossed group only pairs of rows
-    from different tiles are new.
+    from different tiles are new. ``large`` holds the common keys if they are known already.
     """
-    large = (rows.groupBy(key).count().where(F.col("count") > most)
-             .select(key, F.ceil(F.col("count") / most).cast("int").alias("_tiles")))
+    if large is None:
+        large = (rows.groupBy(key).count().where(F.col("count") > most)
+                 .select(key, F.ceil(F.col("count") / most).cast("int").alias("_tiles")))
     tiles = F.coalesce("_tiles", F.lit(1))
     dealt = (rows.join(large, key, "left")
              .withColumn("tile", F.when(tiles > 1, F.pmod(F.xxhash64(member), tiles)).otherwise(0).cast("int"))

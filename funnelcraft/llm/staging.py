@@ -19,13 +19,14 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def drawn(rows: DataFrame, by: str, most: int) -> DataFrame:
+def drawn(rows: DataFrame, by: str, most: int, among: int | None = None) -> DataFrame:
     """Rows whose hash of ``by`` lies under a limit that lets about ``most`` pass; all if there are no more.
 
     What passes doesn't depend on the number of tasks, and no task passes on more than its
-    share, so the result may be collected if ``most`` rows may.
+    share, so the result may be collected if ``most`` rows may. ``among`` is the number of
+    values of ``by``, if it is known or differs from the number of rows.
     """
-    share = most / max(rows.count(), 1)
+    share = most / max(rows.count() if among is None else among, 1)
     return rows if share >= 1 else rows.where(F.pmod(F.xxhash64(F.lit(most), by), F.lit(1 << 32)) < int(share * (1 << 32)))
 
 
