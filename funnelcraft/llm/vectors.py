@@ -22,10 +22,12 @@ MOST_LEARNED = 20_000
 GROUP = 2048
 #: Vectors of the most common label that share an entry of a hash table, about.
 ENTRY = 32
+#: Code bits that distances are told by before vectors are fetched; a multiple of 64.
+BITS = 128
 
 
 class Quantiser(NamedTuple):
-    """Binary codes by sign: one number per table, and 64 bits to tell distances by."""
+    """Binary codes by sign: one number per table, and :data:`BITS` bits to tell distances by."""
 
     mean: np.ndarray
     rotations: np.ndarray
@@ -35,7 +37,7 @@ class Quantiser(NamedTuple):
     def codes(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         bits = (x - self.mean) @ self.rotations >= 0
         keys = bits[:, : self.tables * self.width].reshape(len(x), self.tables, self.width) @ (1 << np.arange(self.width))
-        return keys.astype(np.int32), np.packbits(bits[:, :64], axis=1).view(np.int64).ravel()
+        return keys.astype(np.int32), np.packbits(bits[:, :BITS], axis=1).view(np.int64)
 
 
 def differing_bits(mean: np.ndarray, cosine: float) -> float:
@@ -65,7 +67,7 @@ def learn_codes(x: np.ndarray, common: int, least: float, missed: float, turns:
     tables, width = plan_tables(common, differing_bits(mean, least), missed)
     v = x - mean
     rng, found, size = np.random.default_rng(11), [], x.shape[1]
-    for _ in range(-(-max(tables * width, 64) // size)):
+    for _ in range(-(-max(tables * width, BITS) // size)):
         rotation = np.linalg.qr(rng.normal(size=(size, size)))[0]
         for _ in range(turns):
             left, _, right = np.linalg.svd(v.T @ np.where(v @ rotation >= 0, 1.0, -1.0))
@@ -91,7 +93,7 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
     nothing; so do null labels. Vectors of different lengths don't link. An empty table gives none.
 
     Equal vectors are one point with a weight. Only short codes of the points go to the hash
-    tables. There, points with no other one near in 64 further bits drop out; the vectors
+    tables. There, points with no other one near by :data:`BITS` bits drop out; the vectors
     of the rest are fetched and compared. No linked pair is counted twice: it belongs to the
     first table in which both meet. Pairs never leave their group; a point returns its
     number of links and one neighbour. ``missed`` is the share of pairs at the threshold that
@@ -116,31 +118,32 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
     size = (longest or 8) // int(kind[-1])
     sample = drawn(usable, "mark", MOST_LEARNED, distinct or 0).select("vector").distinct().orderBy("vector").toArrow()["vector"].combine_chunks()
     quantiser = learn_codes(_unit_rows(sample, kind, size) if len(sample) else np.zeros((1, size)), common or 0, least, missed)
-    differing = 64 * differing_bits(quantiser.mean, least)
-    radius = differing + 5 * math.sqrt(differing)
+    differing = BITS * differing_bits(quantiser.mean, least)
+    radius = differing + 4 * math.sqrt(differing)  # four standard deviations
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 codes, bits = quantiser.codes(_unit_rows(batch.column(4), kind, size))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(codes), pa.list_(pa.int32())), pa.array(bits)],
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(codes), pa.list_(pa.int32())), pa.array(list(bits), pa.list_(pa.int64()))],
                                                  ["label", "mark", "point", "weight", "vector", "codes", "bits"])
 
     copies = usable.select("label", "mark", "id").distinct().groupBy("label", "mark").agg(F.min("id").alias("point"), F.count("*").alias("weight"))
     points = stage(copies.join(usable.groupBy("label", "mark").agg(F.any_value("vector").alias("vector")), ["label", "mark"]).mapInArrow(
-        encode, f"label {label_kind}, mark binary, point {id_kind}, weight long, vector binary, codes array<int>, bits long"), "points")
+        encode, f"label {label_kind}, mark binary, point {id_kind}, weight long, vector binary, codes array<int>, bits array<long>"), "points")
     entries = points.select("point", "bits", "label", F.length("vector").alias("bytes"), F.posexplode("codes").alias("table", "code")).select(
         F.xxhash64("table", "label", "bytes", "code").alias("key"), "point", "bits", "table")
 
     def sift(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, keys in whole_groups(batches, "key"):
-            bits, tile, crossed = (group[c].to_numpy() for c in ("bits", "tile", "crossed"))
+            tile, crossed = (group[c].to_numpy() for c in ("tile", "crossed"))
+            bits = group["bits"].combine_chunks().flatten().to_numpy().reshape(len(keys), -1)
             near, i, step = np.zeros(len(keys), bool), np.arange(len(keys)), 0
             while len(i):  # rows and those `step` places on, as long as both have one key
                 step += 1
                 i = i[i + step < len(keys)]
                 i = i[keys[i] == keys[i + step]]
-                close = i[(np.bitwise_count(bits[i] ^ bits[i + step]) <= radius) & (~crossed[i] | (tile[i] != tile[i + step]))]
+                close = i[(np.bitwise_count(bits[i] ^ bits[i + step]).sum(axis=1) <= radius) & (~crossed[i] | (tile[i] != tile[i + step]))]
                 near[close] = near[close + step] = True
             yield from group.select(["key", "point", "table", "tile", "crossed"]).filter(pa.array(near)).to_batches()
 
