@@ -187,6 +187,23 @@ def test_vectors_link_as_brute_force_says(spark):
     assert found[205].component_id == 0 and found[204].component_id == 204
 
 
+def test_vectors_with_repeated_rows_clashing_columns_and_none(spark):
+    rows = [(1, [1.0, 0.0], "a"), (1, [1.0, 0.0], "a"), (2, [2.0, 0.0], "a"), (3, [1.0, 0.0, 0.0], "a"), (None, [1.0, 0.1], "a"), (4, [], "a")]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label string").selectExpr("*", "1 as id", "2 as point", "3 as key", "'x' as mark")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vectors.link_vectors(table.where("vec_id is not null")).collect()}
+    assert found == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (0, 4)}
+    assert vectors.link_vectors(table.limit(0)).count() == 0
+
+
+def test_common_direction_is_compared_in_groups(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "GROUP", 64)
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=32) + 0.05 * rng.normal(size=(700, 32))
+    x[600:] = rng.normal(size=(100, 32))
+    found = vectors.link_vectors(spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(x)], "vec_id long, embedding array<double>, label int")).toPandas().set_index("vec_id").sort_index()
+    assert (found.n_links[:600] == 599).all() and (found.component_id[:600] == 0).all() and (found.n_links[600:] == 0).all()
+
+
 def test_components_of_a_chain_a_star_and_loops(spark):
     links = [(k, k + 1) for k in range(50)] + [(100, k) for k in range(101, 160)] + [(7, 7), (300, 300), (1, 0)]
     out = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
