@@ -138,14 +138,15 @@ class FunnelModel:
 
     Holding them together lets several metrics use one plan: Spark reuses
     identical exchanges inside a query, and callers may persist or write
-    ``user_funnel`` when many jobs read it.
+    ``user_funnel`` when many jobs read it. ``daily`` may be a stored result of
+    :func:`daily_activity`; then events aren't read again.
     """
 
-    def __init__(self, users: DataFrame, events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC):
+    def __init__(self, users: DataFrame, events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC, daily: DataFrame | None = None):
         self.spec = spec
         self.accounts = accounts(users)
         self.usable = usable_events(events, spec)
-        self.daily = daily_activity(self.usable, spec)
+        self.daily = daily_activity(self.usable, spec) if daily is None else daily
         self.data_end = self.daily.agg(F.max("event_date").alias("data_end"))
         self.days = account_days(self.accounts, self.daily)
         self.times = milestone_times(self.days, spec)

@@ -137,10 +137,15 @@ def load_csv_tables(spark: SparkSession, users_csv: str, events_csv: str, dest:
 
 
 def _stored_user_funnel(spark: SparkSession, data_dir: str, work: str) -> tuple[DataFrame, FunnelModel]:
-    mod = FunnelModel(users(spark, data_dir), events(spark, data_dir))
-    path = os.path.join(work, "user_funnel")
-    mod.user_funnel.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path), mod
+    """The per-user table and its model, both over stored tables: raw events are read once."""
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(work, name)
+        rows.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    raw = users(spark, data_dir), events(spark, data_dir)
+    mod = FunnelModel(*raw, daily=stored(FunnelModel(*raw).daily, "daily_activity"))
+    return stored(mod.user_funnel, "user_funnel"), mod
 
 
 METRIC_TABLES = ("kpi_summary", "funnel", "cohort_retention", "segment_activation", "segment_conversion",

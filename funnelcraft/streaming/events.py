@@ -1,19 +1,14 @@
 """Structured Streaming jobs over the event feed.
 
 Every job keeps its progress in a checkpoint folder, so a stopped job
-resumes where it left off. Exactly-once output comes from one of two
-patterns:
-
-* Spark's own file sink, whose commit log makes an appended micro-batch
-  visible exactly once (used with streaming deduplication);
-* ``foreachBatch`` writing each micro-batch's output under its own
-  ``batch_id`` partition with dynamic partition overwrite: when a batch is
-  replayed after a failure it rewrites the same partition instead of adding
-  a second copy.
-
-Per-account state (first milestones, daily activity) is held by streaming
-aggregations in the checkpointed state store; their updates are combined on
-the map side, so a hot account is reduced before the shuffle. Nothing here
+resumes where it left off. ``foreachBatch`` writes each micro-batch's output under its
+own ``batch_id`` partition with dynamic partition overwrite: when a batch is replayed
+after a failure it rewrites the same partition instead of adding a second copy.
+
+What a job knows of accounts (first milestones, daily activity, active days) lies in
+files, one set per micro-batch, and is merged when it is read. No state has to fit into
+executor memory, however many accounts there are. Each batch is reduced on the map side
+first, so an account with very many events costs one row per task. Nothing here
 drops late rows: there is no watermark, because the definitions count every
 event whatever its delay.
 """
@@ -21,12 +16,12 @@ event whatever its delay.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from funnelcraft.functions.dates import date_between
 from funnelcraft.operators.model import (account_days, accounts, daily_activity, milestone_flags,
                                          milestone_times, usable_events)
 from funnelcraft.sources.files import hadoop_fs
@@ -124,28 +119,37 @@ def running_event_mix(spark: SparkSession, work: str) -> DataFrame:
             .orderBy(F.col("events").desc(), F.col("event_name").asc_nulls_first()))
 
 
-# --------------------------------------------------------------- daily active users
+# --------------------------------------------------------------- tables kept by account
+
+def keep_reduced(spark: SparkSession, source: str, work: str, name: str, reduce: Callable[[DataFrame], DataFrame],
+                 merge: Callable[[DataFrame], DataFrame], max_files_per_trigger: int | None = None,
+                 on_change: Callable[[UpdateLog], object] = lambda log: None) -> UpdateLog:
+    """Run to the end of the available input, adding what ``reduce`` makes of each micro-batch's events to a log.
+
+    ``merge`` puts rows of several batches together. ``on_change`` is called at the start and after each batch.
+    """
+    log = UpdateLog(spark, os.path.join(work, name), reduce(spark.createDataFrame([], APP_EVENTS_SCHEMA)).schema, merge)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        log.write(reduce(batch), batch_id)
+        on_change(log)
+
+    on_change(log)
+    run_to_end(event_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(process)
+               .option("checkpointLocation", os.path.join(work, f"{name}_checkpoint")).trigger(availableNow=True).start())
+    return log
+
 
 def stream_active_pairs(spark: SparkSession, source: str, work: str, spec: FunnelSpec = DEFAULT_SPEC,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the distinct (event day, account) pairs of active usable events.
 
-    Streaming deduplication keeps every pair seen in its state store and
-    emits a pair once; the file sink appends it exactly once. Late rows are
-    new pairs or already counted ones, never lost.
+    Late rows are new pairs or already counted ones, never lost.
     """
-    ev = event_stream(spark, source, max_files_per_trigger)
-    active = (ev.filter(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull()
-                        & F.col("event_name").isNotNull()
-                        & date_between(ev, "event_timestamp", spec.window_start, spec.window_end)
-                        & ~F.col("event_name").isin(*spec.inactive_events))
-              .select(F.to_date("event_timestamp").alias("event_date"), "user_id")
-              .dropDuplicates(["event_date", "user_id"]))
-    path = os.path.join(work, "active_pairs")
-    run_to_end(active.writeStream.format("parquet").option("path", path)
-         .option("checkpointLocation", os.path.join(work, "active_checkpoint"))
-         .outputMode("append").trigger(availableNow=True).start())
-    return spark.read.schema(active.schema).parquet(path)
+    def pairs(events: DataFrame) -> DataFrame:
+        return usable_events(events, spec).where(~F.col("event_name").isin(*spec.inactive_events)).select("event_date", "user_id").distinct()
+
+    return keep_reduced(spark, source, work, "active_pairs", pairs, DataFrame.distinct, max_files_per_trigger).current()
 
 
 def daily_active_users(pairs: DataFrame) -> DataFrame:
@@ -154,25 +158,17 @@ def daily_active_users(pairs: DataFrame) -> DataFrame:
             .orderBy("event_date"))
 
 
-# --------------------------------------------------------------- per-account state
-
 def stream_first_milestones(spark: SparkSession, source: str, work: str, spec: FunnelSpec = DEFAULT_SPEC,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Maintain each account's first milestone times from the stream; return the state table.
+    """Maintain each account's first milestone times from the stream; return them, one row per account with events."""
+    def first(events: DataFrame) -> DataFrame:
+        return usable_events(events, spec).groupBy("user_id").agg(
+            *[F.min(F.when(F.col("event_name") == event, F.col("event_timestamp"))).alias(f"first_{name}") for name, event in spec.milestones])
 
-    A streaming aggregation keeps per-account minima in the state store and
-    emits the accounts each batch changed, which go to an :class:`UpdateLog`.
-    """
-    usable = usable_events(event_stream(spark, source, max_files_per_trigger), spec)
-    state = usable.groupBy("user_id").agg(
-        *[F.min(F.when(F.col("event_name") == event, F.col("event_timestamp"))).alias(f"first_{name}")
-          for name, event in spec.milestones])
-    log = UpdateLog(spark, os.path.join(work, "milestones"), state.schema, lambda rows: rows.groupBy("user_id").agg(
-        *[F.min(f"first_{name}").alias(f"first_{name}") for name, _ in spec.milestones]))
-    run_to_end(state.writeStream.outputMode("update").foreachBatch(log.write)
-         .option("checkpointLocation", os.path.join(work, "milestone_checkpoint"))
-         .trigger(availableNow=True).start())
-    return log.current()
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id").agg(*[F.min(f"first_{name}").alias(f"first_{name}") for name, _ in spec.milestones])
+
+    return keep_reduced(spark, source, work, "milestones", first, earliest, max_files_per_trigger).current()
 
 
 def milestones_for_accounts(users: DataFrame, state: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -186,31 +182,20 @@ def stream_user_funnel(spark: SparkSession, source: str, users: DataFrame, work:
                        view: str = "user_funnel") -> DataFrame:
     """Keep the per-user funnel table current from the stream.
 
-    A streaming aggregation maintains the (account, event day) activity in an
-    :class:`UpdateLog`, so a batch writes only the days it changed. ``view`` is
-    computed from that log, far smaller than the events, when it is read; it is
+    The log holds activity per account and event day, and a batch writes only the days it
+    touched. ``view`` is computed from it, far smaller than the events, when it is read; it is
     published at the start and again after each batch. The horizon and
     eligibility move with it.
     """
-    daily = daily_activity(usable_events(event_stream(spark, source, max_files_per_trigger), spec), spec)
-    log = UpdateLog(spark, os.path.join(work, "daily_activity"), daily.schema, lambda rows: (
-        rows.groupBy("user_id", "event_date")
-        .agg(*[F.min(f"first_{name}").alias(f"first_{name}") for name, _ in spec.milestones],
-             F.max("last_core_feature_used").alias("last_core_feature_used"), F.max("active").alias("active"))))
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id", "event_date").agg(
+            *[F.min(f"first_{name}").alias(f"first_{name}") for name, _ in spec.milestones],
+            F.max("last_core_feature_used").alias("last_core_feature_used"), F.max("active").alias("active"))
 
-    def publish() -> DataFrame:
+    def funnel(log: UpdateLog) -> DataFrame:
         days = log.current()
         end = days.agg(F.max("event_date").alias("data_end"))
-        table = milestone_flags(milestone_times(account_days(accounts(users), days), spec), end, spec)
-        table.createOrReplaceTempView(view)
-        return table
+        return milestone_flags(milestone_times(account_days(accounts(users), days), spec), end, spec)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch, batch_id)
-        publish()
-
-    publish()
-    run_to_end(daily.writeStream.outputMode("update").foreachBatch(process)
-         .option("checkpointLocation", os.path.join(work, "funnel_checkpoint"))
-         .trigger(availableNow=True).start())
-    return publish()
+    return funnel(keep_reduced(spark, source, work, "daily_activity", lambda events: daily_activity(usable_events(events, spec), spec), merged,
+                               max_files_per_trigger, lambda log: funnel(log).createOrReplaceTempView(view)))

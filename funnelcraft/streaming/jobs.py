@@ -18,7 +18,7 @@ from funnelcraft.sources.tables import read_table, shared_dir
 from funnelcraft.streaming import alerts
 from funnelcraft.streaming import events as s
 
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def work_dir(spark: SparkSession, job: str, data_dir: str) -> str:
