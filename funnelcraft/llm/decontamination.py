@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelcraft.llm.staging import row_key, stage
-from funnelcraft.llm.words import LETTERS, hashed_words, mixed, slices
+from funnelcraft.functions.batches import slices
+from funnelcraft.llm.words import LETTERS, hashed_words, mixed
 
 #: Bits of the filter that every task gets: its size (1 MB) doesn't depend on the data.
 FILTER_BITS = 23

@@ -19,7 +19,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from funnelcraft.llm.staging import row_key, stage
-from funnelcraft.llm.words import SPACED, hashed_words, slices
+from funnelcraft.functions.batches import slices
+from funnelcraft.llm.words import SPACED, hashed_words
 from funnelcraft.sources.tables import new_work_dir
 
 #: Tokens of a block, unless one text has more.

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelcraft.llm.staging import drawn, row_key, stage
-from funnelcraft.llm.words import SPACED, hashed_words, slices
+from funnelcraft.functions.batches import slices
+from funnelcraft.llm.words import SPACED, hashed_words
 
 #: Words share this many vectors, by hash; with the dimensions, the size of the word table (2 MB).
 BUCKETS = 1 << 14

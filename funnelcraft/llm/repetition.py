@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelcraft.llm.words import hashed_words, slices
+from funnelcraft.functions.batches import slices
+from funnelcraft.llm.words import hashed_words
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 

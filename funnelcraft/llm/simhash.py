@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from funnelcraft.llm.components import connected_components
 from funnelcraft.llm.grouping import bounds, meet_in_tiles, whole_groups
 from funnelcraft.llm.staging import row_key, stage
-from funnelcraft.llm.words import slices
+from funnelcraft.functions.batches import slices
 
 #: Fingerprints compared in one group; a more common key is dealt out over several groups.
 GROUP = 1 << 12

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from functools import cache
 from typing import NamedTuple
 
@@ -11,8 +10,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-#: Bytes of text that are worked on at a time, unless one text is longer.
-SLICE = 2 << 20
 _SEGMENT = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _A_TO_Z = {c: c + 32 for c in range(65, 91)}
@@ -80,17 +77,6 @@ def hashed_words(texts: pa.Array, kind: np.ndarray) -> Words:
     return Words(hashes, np.searchsorted(first, edges), first, last, data)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, so that ``column`` holds little more than ``SLICE`` bytes in each."""
-    for batch in batches:
-        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-        a = 0
-        while a < batch.num_rows:
-            b = max(a + 1, int(np.searchsorted(size, (size[a - 1] if a else 0) + SLICE, "right")))
-            yield batch.slice(a, b - a)
-            a = b
-
-
 def mixed(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of each run of ``size`` neighbouring hashes."""
     n = max(0, len(hashes) - size + 1)

@@ -20,14 +20,17 @@ from __future__ import annotations
 import json
 import sys
 import unicodedata
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from funnelcraft.functions.batches import slices
 from funnelcraft.functions.rounding import exact_rate
 
 # An unsigned number: a digit, then digits or commas, then optionally a point
@@ -72,10 +75,6 @@ def extract_numbers(texts: DataFrame, key: str = "brief_id", text: str = "text",
                     F.regexp_replace("token", ",", "").alias("plain")))
 
 
-_FACT = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()),
-                                  T.StructField("value", T.StringType())]))
-
-
 class _Fact(NamedTuple):
     """A leaf of a document as it is reported: its kind and its text."""
 
@@ -117,10 +116,16 @@ def _leaves(doc: str | None) -> list[_Fact]:
     return out
 
 
-@F.pandas_udf(_FACT)
-def json_leaves(docs: pd.Series) -> pd.Series:
-    """Arrow-batched walk of JSON documents to their (kind, value) leaves."""
-    return docs.map(lambda doc: [fact._asdict() for fact in _leaves(doc)])
+def _facts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct facts of each document beside its key, for batches of keys and documents.
+
+    A document's facts take many times its size in memory, so only a slice of a batch is walked at a time.
+    """
+    for batch in slices(batches, 1):
+        found = [(row, *fact) for row, doc in enumerate(batch.column(1).to_pylist()) for fact in dict.fromkeys(_leaves(doc))]
+        rows, kinds, values = zip(*found, strict=True) if found else ((), (), ())
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int32())), pa.array(kinds, pa.string()), pa.array(values, pa.string())],
+                                         [batch.schema.names[0], "kind", "value"])
 
 
 @F.pandas_udf(T.BooleanType())
@@ -136,9 +141,8 @@ def metric_facts(docs: DataFrame, key: str = "doc_id", doc: str = "doc_json") ->
     point; one too large for a double gives no fact. A document that isn't JSON, or is nested
     too deeply to be read, has no facts.
     """
-    return (docs.select(key, F.explode(json_leaves(F.col(doc))).alias("f"))
-            .select(key, F.col("f.kind").alias("kind"), F.col("f.value").alias("value"))
-            .distinct())
+    facts = T.StructType([docs.schema[key], T.StructField("kind", T.StringType()), T.StructField("value", T.StringType())])
+    return docs.select(key, doc).mapInArrow(_facts, facts).distinct()
 
 
 def _fixed(x: Column, places: int) -> Column:
