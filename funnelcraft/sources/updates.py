@@ -13,7 +13,13 @@ from funnelcraft.sources.files import hadoop_fs
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by=()) -> None:
-    """Write one batch's rows under ``batch_id``, replacing that batch's earlier attempt."""
+    """Write one batch's rows under ``batch_id``, replacing that batch's earlier attempt.
+
+    Rows of a folder are brought together first, so the number of files follows the amount of
+    data. Otherwise every task would write a file to every folder.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *map(F.col, partition_by))
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id", *partition_by).parquet(path))

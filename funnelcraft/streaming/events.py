@@ -57,15 +57,15 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
-def copy_order():
-    """Order of the copies of one event id: earliest receipt first, then a fixed tie-break.
+def first_copies(events: DataFrame) -> DataFrame:
+    """Of the copies of each event id the one received first.
 
     Copies received at the same instant are told apart by name, account and
     time, so every run keeps the same copy.
     """
-    return F.struct(F.col("received_at"), F.coalesce(F.col("event_name"), F.lit("")),
-                    F.coalesce(F.col("user_id"), F.lit(-1).cast("bigint")),
-                    F.coalesce(F.col("event_timestamp"), F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")))
+    copy = F.struct("received_at", "event_name", "user_id", "event_timestamp")
+    return (events.filter(F.col("event_id").isNotNull()).groupBy("event_id").agg(F.min(copy).alias("_r"))
+            .select("event_id", *[F.col("_r")[c].alias(c) for c in EVENT_COLUMNS if c != "event_id"]))
 
 
 # --------------------------------------------------------------------------- ingest
@@ -86,11 +86,7 @@ def ingest_events(spark: SparkSession, source: str, work: str,
     mix = os.path.join(work, "event_mix_deltas")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        cols = [c for c in EVENT_COLUMNS if c != "event_id"]
-        packed = F.struct(*[F.col(c) for c in EVENT_COLUMNS if c != "event_id"])
-        earliest = (batch.filter(F.col("event_id").isNotNull())
-                    .groupBy("event_id").agg(F.min_by(packed, copy_order()).alias("_r"))
-                    .select("event_id", *[F.col("_r")[c].alias(c) for c in cols]))
+        earliest = first_copies(batch)
         if batch_id > 0:
             low, high = batch.agg(F.min("event_id"), F.max("event_id")).first()
             seen = (stored_rows(spark, table, STORED_EVENTS)

@@ -32,3 +32,11 @@ def test_documents_are_walked_in_slices():
     found = list(grounding._facts([batch]))
     assert len(found) > 4 and max(b.num_rows for b in found) <= 5 * 3
     assert sum(b.num_rows for b in found) == 19 * 3
+
+
+def test_stream_writes_one_file_per_small_day(spark, tmp_path):
+    rows = [(i, i, dt.datetime(2025, 10, 1 + i % 5), "signup", dt.datetime(2025, 11, 1)) for i in range(500)]
+    spark.createDataFrame(rows, s.APP_EVENTS_SCHEMA).write.parquet(str(tmp_path / "in"))
+    s.ingest_events(spark, str(tmp_path / "in"), str(tmp_path / "work"))
+    files = [f for _, _, names in os.walk(tmp_path / "work" / "events") for f in names if f.endswith(".parquet")]
+    assert len(files) == 5
