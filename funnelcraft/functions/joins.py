@@ -31,3 +31,13 @@ def with_scalars(df: DataFrame, *one_row: DataFrame) -> DataFrame:
         df = df.withColumn(tmp, value).select(
             *[c for c in df.columns if c != tmp], *[F.col(f"{tmp}.{n}").alias(n) for n in names])
     return df
+
+
+def dealt_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows of equal ``keys`` brought together in as many partitions as the session shuffles to.
+
+    Adaptive execution merges partitions by their compressed bytes. Rows of a few numbers
+    compress so well that many millions would meet in one task's memory; a given number of
+    partitions is left as it is.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -21,6 +21,6 @@ def upsert_latest(table: DataFrame | None, batch: DataFrame, key: str, order: st
     cols = [c for c in batch.columns if c != key]
     incoming = batch.filter(F.col(key).isNotNull()).select(key, *cols)
     both = incoming if table is None else table.select(key, *cols).unionByName(incoming)
-    packed = F.struct(F.col(order).alias("_order"), *[F.col(c) for c in cols])
+    packed = F.struct(*cols)
     return (both.groupBy(key).agg(F.max_by(packed, F.col(order)).alias("_row"))
             .select(key, *[F.col("_row")[c].alias(c) for c in cols]))

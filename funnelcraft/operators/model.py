@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelcraft.functions.dates import date_between, day_offset, month_start
-from funnelcraft.functions.joins import with_scalars
+from funnelcraft.functions.joins import dealt_by, with_scalars
+from funnelcraft.operators.merge import upsert_latest
 from funnelcraft.spec import DEFAULT_SPEC, FunnelSpec
 
 ACCOUNT_COLUMNS = ("user_id", "signup_date", "country", "plan", "device",
@@ -46,16 +47,27 @@ def accounts(users: DataFrame) -> DataFrame:
     return latest_rows(users.filter(F.col("signup_date").isNotNull())).select(*ACCOUNT_COLUMNS)
 
 
+def _usable(events: DataFrame, spec: FunnelSpec) -> Column:
+    return (F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull() & F.col("event_name").isNotNull()
+            & date_between(events, "event_timestamp", spec.window_start, spec.window_end))
+
+
 def usable_events(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Events with user, time and name present, dated inside the data window.
 
     Adds ``event_date``. Names are kept as stored; unknown names stay usable.
     """
-    return (events
-            .filter(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull()
-                    & F.col("event_name").isNotNull()
-                    & date_between(events, "event_timestamp", spec.window_start, spec.window_end))
-            .withColumn("event_date", F.to_date("event_timestamp")))
+    return events.filter(_usable(events, spec)).withColumn("event_date", F.to_date("event_timestamp"))
+
+
+def active_moments(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Account and time of each event that is product usage; of the copies of an event, the one received last counts.
+
+    What an event counts for is settled before its copies meet, so its name needn't be shuffled.
+    """
+    counts = _usable(events, spec) & ~F.col("event_name").isin(*spec.inactive_events)
+    marked = events.select("event_id", "received_at", *[F.when(counts, F.col(c)).alias(c) for c in ("user_id", "event_timestamp")])
+    return upsert_latest(None, marked, "event_id", "received_at").where("user_id is not null").select("user_id", "event_timestamp")
 
 
 def data_end(usable: DataFrame) -> DataFrame:
@@ -186,14 +198,14 @@ def window_activity(users: DataFrame, events: DataFrame, lo: int = 22, hi: int =
                     spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Per account, distinct qualifying events on signup-relative days ``lo..hi``.
 
-    Events are first counted per (account, day) with distinct event ids; that
-    aggregate is partial on the map side, so a hot account is reduced before
-    it meets the account join.
+    Events are first counted per (account, day) with distinct event ids, so a hot
+    account is spread by its days and reduced before it meets the account join.
     """
     acc = accounts(users)
     usable = usable_events(events, spec).filter(~F.col("event_name").isin(*exclude))
-    per_day = usable.groupBy("user_id", "event_date").agg(F.count_distinct("event_id").alias("n"))
-    joined = acc.select("user_id", "signup_date").join(per_day, "user_id", "left")
+    per_day = (dealt_by(usable.select("user_id", "event_date", "event_id"), "user_id", "event_date")
+               .groupBy("user_id", "event_date").agg(F.count_distinct("event_id").alias("n")))
+    joined = acc.select("user_id", "signup_date").join(dealt_by(per_day, "user_id"), "user_id", "left")
     in_window = day_offset(F.col("event_date"), F.col("signup_date")).between(lo, hi)
     return (joined.groupBy("user_id")
             .agg(F.coalesce(F.sum(F.when(in_window, F.col("n"))), F.lit(0)).cast("bigint").alias("window_events"))

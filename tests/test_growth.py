@@ -40,3 +40,7 @@ def test_stream_writes_one_file_per_small_day(spark, tmp_path):
     s.ingest_events(spark, str(tmp_path / "in"), str(tmp_path / "work"))
     files = [f for _, _, names in os.walk(tmp_path / "work" / "events") for f in names if f.endswith(".parquet")]
     assert len(files) == 5
+
+
+def test_partitions_of_narrow_rows_are_not_merged(tables):
+    assert _plan(model.window_activity(*tables)).count("REPARTITION_BY_NUM") == 2
