@@ -11,6 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _with_day(rows: DataFrame, key: str, at: str) -> DataFrame:
+    """Rows with their ``_day``. Both sides of the later join begin with this filter; without it
+    Spark adds it to one of them only, and then computes again all that lies before.
+    """
+    return rows.withColumn("_day", F.to_date(at)).where(F.col(key).isNotNull() & F.col("_day").isNotNull())
+
+
 def _joined_by_day(rows: DataFrame, days: DataFrame, key: str) -> DataFrame:
     return rows.join(days, [key, "_day"])
 
@@ -26,7 +33,7 @@ def with_neighbours(rows: DataFrame, key: str, at: str, ties: tuple[str, ...] =
     before, after = before or {}, after or {}
     place = F.struct(at, *ties)
     held = {name: F.struct(value.alias("v")) for name, value in (before | after).items()}
-    rows = rows.withColumn("_day", F.to_date(at))
+    rows = _with_day(rows, key, at)
     in_day, by_day = Window.partitionBy(key, "_day").orderBy(at, *ties), Window.partitionBy(key).orderBy("_day")
     days = (rows.groupBy(key, "_day")
             .agg(F.count("*").alias("_rows"), *[F.max_by(held[n], place).alias(f"_{n}") for n in before], *[F.min_by(held[n], place).alias(f"_{n}") for n in after])
@@ -45,7 +52,7 @@ def carried_forward(rows: DataFrame, key: str, at: str, value: str) -> DataFrame
     A row with a value also counts for rows at the same instant. NULL stays where no value
     comes first. A value that can be NULL itself should come in a struct.
     """
-    rows = rows.withColumn("_day", F.to_date(at))
+    rows = _with_day(rows, key, at)
     so_far = Window.partitionBy(key, "_day").orderBy(at)  # includes rows of the same instant
     earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = (rows.groupBy(key, "_day").agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(at))).alias("_last"))

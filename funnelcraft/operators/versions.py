@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelcraft.functions.timeline import carried_forward, with_neighbours
-from funnelcraft.operators.merge import upsert_latest
-from funnelcraft.operators.model import usable_events
+from funnelcraft.functions.timeline import carried_forward
+from funnelcraft.operators.model import active_moments
 from funnelcraft.spec import DEFAULT_SPEC, USER_ATTRIBUTES, FunnelSpec
 
 VERSIONED = ("signup_date", *USER_ATTRIBUTES)
@@ -25,10 +24,13 @@ def account_versions(exports: DataFrame) -> DataFrame:
     is compared exactly; NULL equals NULL only. A value that changes back opens a version again.
     """
     attributes = F.struct(*VERSIONED)
-    seen = with_neighbours(distinct_exports(exports), "user_id", "exported_at", before={"previous": attributes})
-    changes = seen.where(~attributes.eqNullSafe(F.col("previous"))).drop("previous")
-    return (with_neighbours(changes, "user_id", "exported_at", after={"valid_to": F.col("exported_at")}, number="version")
-            .select("user_id", F.col("version").cast("int").alias("version"), *VERSIONED, F.col("exported_at").alias("valid_from"), "valid_to"))
+    rows = distinct_exports(exports).withColumn("_day", F.to_date("exported_at")).where("user_id is not null and exported_at is not null")
+    in_day, by_time = (Window.partitionBy(*keys).orderBy("exported_at") for keys in (("user_id", "_day"), ("user_id",)))
+    # Repeats within a day go first, so that an account exported very often has few rows left to order
+    for order in (in_day, by_time):
+        rows = rows.withColumn("_previous", F.lag(attributes).over(order)).where(~attributes.eqNullSafe(F.col("_previous"))).drop("_previous")
+    return rows.select("user_id", F.row_number().over(by_time).alias("version"), *VERSIONED, F.col("exported_at").alias("valid_from"),
+                       F.lead("exported_at").over(by_time).alias("valid_to"))
 
 
 def activity_by_plan_of_day(exports: DataFrame, events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -41,10 +43,8 @@ def activity_by_plan_of_day(exports: DataFrame, events: DataFrame, spec: FunnelS
     start = F.lit("0001-01-01 00:00:00").cast(exports.schema["exported_at"].dataType)
     plans = account_versions(exports).select(
         "user_id", F.when(F.col("version") == 1, start).otherwise(F.col("valid_from")).alias("at"), F.struct("plan").alias("known"), F.lit(0).alias("n"))
-    moments = (usable_events(upsert_latest(None, events, "event_id", "received_at"), spec)
-               .where(~F.col("event_name").isin(*spec.inactive_events))
-               .groupBy("user_id", F.col("event_timestamp").alias("at")).agg(F.count("*").alias("n"))
-               .select("user_id", "at", F.lit(None).cast(plans.schema["known"].dataType).alias("known"), "n"))
+    moments = active_moments(events, spec).select(
+        "user_id", F.col("event_timestamp").alias("at"), F.lit(None).cast(plans.schema["known"].dataType).alias("known"), F.lit(1).alias("n"))
     timeline = carried_forward(moments.unionByName(plans), "user_id", "at", "known")
     return (timeline.where("n > 0 and known is not null")
             .groupBy("user_id", F.to_date("at").alias("event_date"), F.col("known.plan").alias("plan")).agg(F.sum("n").alias("n"))

@@ -44,3 +44,7 @@ def test_stream_writes_one_file_per_small_day(spark, tmp_path):
 
 def test_partitions_of_narrow_rows_are_not_merged(tables):
     assert _plan(model.window_activity(*tables)).count("REPARTITION_BY_NUM") == 2
+
+
+def test_versions_read_exports_once(tables):
+    assert _plan(versions.account_versions(tables[0])).count("Exchange") == 3
