@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelcraft.functions.dates import month_start
+from funnelcraft.functions.joins import dealt_by
 from funnelcraft.functions.rounding import exact_rate
-from funnelcraft.operators.merge import upsert_latest
-from funnelcraft.operators.model import FunnelModel, usable_events
+from funnelcraft.operators.model import FunnelModel, active_moments
 from funnelcraft.operators.retention import cohort_sizes, observable_cells
 from funnelcraft.spec import DEFAULT_SPEC, FunnelSpec
 
@@ -53,23 +53,19 @@ def weekly_growth_accounting(model: FunnelModel) -> DataFrame:
 def account_sessions(events: DataFrame, idle_minutes: int = 30, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Visits of each account: runs of events with no pause over ``idle_minutes``.
 
-    Pauses are first found within each account's day, then between its days, so that no
-    task has to order all events of an account with very many.
+    Each day's events are first reduced to the visits within that day, of which there can be only
+    so many however many events an account has. These are then joined across midnight and numbered.
     """
-    latest = usable_events(upsert_latest(None, events, "event_id", "received_at"), spec)
-    moments = (latest.where(~F.col("event_name").isin(*spec.inactive_events))
-               .groupBy("user_id", "event_date", "event_timestamp").agg(F.count("*").alias("n")))
     idle = F.make_dt_interval(mins=F.lit(idle_minutes))
-    day = ["user_id", "event_date"]
-    in_day = Window.partitionBy(*day).orderBy("event_timestamp")
-    begins = F.coalesce(F.col("event_timestamp") > F.lag("event_timestamp").over(in_day) + idle, F.lit(False)).cast("long")
-    moments = moments.withColumn("begins", begins)
-    by_day = Window.partitionBy("user_id").orderBy("event_date")
-    days = (moments.groupBy(*day).agg(F.min("event_timestamp").alias("first"), F.max("event_timestamp").alias("last"), F.sum("begins").alias("begun"))
-            .withColumn("opens", F.coalesce(F.col("first") <= F.lag("last").over(by_day) + idle, F.lit(False)).cast("long"))
-            .withColumn("opens", 1 - F.col("opens")))
-    before = F.sum(F.col("opens") + F.col("begun")).over(by_day) - F.col("begun")
-    numbered = (moments.join(days.select(*day, before.alias("before")), day)
-                .withColumn("session_number", F.col("before") + F.sum("begins").over(in_day)))
-    return numbered.groupBy("user_id", "session_number").agg(
-        F.min("event_timestamp").alias("started_at"), F.max("event_timestamp").alias("ended_at"), F.sum("n").alias("events"))
+    moments = dealt_by(active_moments(events, spec).withColumn("event_date", F.to_date("event_timestamp")), "user_id", "event_date")
+    in_day = Window.partitionBy("user_id", "event_date").orderBy("event_timestamp")
+    begins = F.col("event_timestamp") > F.lag("event_timestamp").over(in_day) + idle
+    parts = (moments.withColumn("begins", F.coalesce(begins, F.lit(False)).cast("long"))
+             .withColumn("part", F.sum("begins").over(in_day)).groupBy("user_id", "event_date", "part")
+             .agg(F.min("event_timestamp").alias("started_at"), F.max("event_timestamp").alias("ended_at"), F.count("*").alias("events")))
+    by_time = Window.partitionBy("user_id").orderBy("started_at")
+    opens = F.coalesce(F.col("started_at") > F.lag("ended_at").over(by_time) + idle, F.lit(True)).cast("long")
+    return (dealt_by(parts.drop("event_date", "part"), "user_id").withColumn("opens", opens)
+            .withColumn("session_number", F.sum("opens").over(by_time))
+            .groupBy("user_id", "session_number")
+            .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("events").alias("events")))

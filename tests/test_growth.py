@@ -48,3 +48,8 @@ def test_partitions_of_narrow_rows_are_not_merged(tables):
 
 def test_versions_read_exports_once(tables):
     assert _plan(versions.account_versions(tables[0])).count("Exchange") == 3
+
+
+def test_sessions_need_no_join(tables):
+    plan = _plan(engagement.account_sessions(tables[1]))
+    assert "Join" not in plan and plan.count("Exchange") == 3
