@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelcraft.functions.dates import date_between, micros_between
@@ -251,7 +251,7 @@ QUARANTINE_REASONS = ("null_field", "invalid_name", "orphan", "outside_window",
 
 
 def tag_events(accounts: DataFrame, events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Every event row with ``reason``, the first rule it breaks by itself or NULL, and a number, ``_row``.
+    """Every event row with ``reason``, the first rule it breaks by itself or NULL.
 
     Rules in order: a NULL required field, a name outside the eight, no
     account row, a date outside the window, and a date before the account's signup.
@@ -260,7 +260,7 @@ def tag_events(accounts: DataFrame, events: DataFrame, spec: FunnelSpec = DEFAUL
     the join are plain exchanges, and adaptive execution can split an account with very many events.
     """
     acc = accounts.select("user_id", F.col("signup_date").alias("_signup"), F.lit(True).alias("_known"))
-    joined = events.withColumn("_row", F.monotonically_increasing_id()).join(acc, "user_id", "left")
+    joined = events.join(acc, "user_id", "left")
     event_date = F.to_date("event_timestamp")
     first_reason = (F.when(_any_null(EVENT_REQUIRED), F.lit("null_field"))
                     .when(~F.col("event_name").isin(*spec.event_names), F.lit("invalid_name"))
@@ -272,17 +272,15 @@ def tag_events(accounts: DataFrame, events: DataFrame, spec: FunnelSpec = DEFAUL
 
 
 def tag_repeats(tagged: DataFrame) -> DataFrame:
-    """The stored result of :func:`tag_events` with repeats of an ``event_id`` tagged too.
+    """The result of :func:`tag_events` with repeats of an ``event_id`` tagged too.
 
-    Of the rows without a reason, the one received first survives per id.
+    Of the rows without a reason, the one received first survives per id. The other rows
+    are kept apart and spread, since they may share an id or have none.
     """
-    keep = (tagged.filter(F.col("reason").isNull()).groupBy("event_id")
-            .agg(F.min_by("_row", F.struct("received_at", "_row")).alias("_row"))
-            .select("_row", F.lit(True).alias("_kept")))
-    return (tagged.join(keep, "_row", "left")
-            .withColumn("reason", F.when(F.col("reason").isNotNull(), F.col("reason"))
-                        .when(F.col("_kept").isNull(), F.lit("duplicate")))
-            .drop("_kept", "_row"))
+    clean = F.col("reason").isNull()
+    apart = F.when(~clean, F.xxhash64("user_id", "event_timestamp", "received_at"))
+    place = F.row_number().over(Window.partitionBy("event_id", apart).orderBy("received_at"))
+    return tagged.withColumn("reason", F.when(clean & (place > 1), F.lit("duplicate")).otherwise(F.col("reason")))
 
 
 def quarantine_counts(classified: DataFrame) -> DataFrame:

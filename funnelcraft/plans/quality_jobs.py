@@ -94,23 +94,23 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split raw events into a clean events table and a tagged quarantine table.
 
-    Accounts, tagged events and the final classification are each written once. The
+    Accounts and classified events are each written once. The
     clean table (laid out by event date), the quarantine table and the reason counts
     all come from the last, so events meet their accounts only once.
     """
     out_dir = out_dir or new_work_dir(spark, "quarantine")
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
+    def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
         path = os.path.join(out_dir, name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").options(**options).parquet(path)
         return spark.read.parquet(path)
 
     accounts = stored(latest_rows(users(spark, data_dir)).select("user_id", "signup_date"), "accounts")
-    staged = stored(q.tag_repeats(stored(q.tag_events(accounts, events(spark, data_dir)), "tagged")), "classified")
+    staged = stored(q.tag_repeats(q.tag_events(accounts, events(spark, data_dir))), "classified", compression="zstd")
     (staged.filter(F.col("reason").isNull()).drop("reason")
      .withColumn("event_date", F.to_date("event_timestamp"))
      .hint("rebalance", F.col("event_date"))
-     .write.mode("overwrite").partitionBy("event_date").parquet(os.path.join(out_dir, "events")))
+     .write.mode("overwrite").option("compression", "zstd").partitionBy("event_date").parquet(os.path.join(out_dir, "events")))
     (staged.filter(F.col("reason").isNotNull())
      .write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine")))
     return q.quarantine_counts(staged)

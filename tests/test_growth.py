@@ -53,3 +53,8 @@ def test_versions_read_exports_once(tables):
 def test_sessions_need_no_join(tables):
     plan = _plan(engagement.account_sessions(tables[1]))
     assert "Join" not in plan and plan.count("Exchange") == 3
+
+
+def test_quarantine_shuffles_events_twice_before_it_stores_them(tables):
+    plan = _plan(quality.tag_repeats(quality.tag_events(*tables)))
+    assert plan.count("Exchange hashpartitioning") == 3  # one of them is of accounts
