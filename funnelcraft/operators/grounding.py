@@ -122,8 +122,12 @@ def _facts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     A document's facts take many times its size in memory, so only a slice of a batch is walked at a time.
     """
     for batch in slices(batches, 1):
-        found = [(row, *fact) for row, doc in enumerate(batch.column(1).to_pylist()) for fact in dict.fromkeys(_leaves(doc))]
-        rows, kinds, values = zip(*found, strict=True) if found else ((), (), ())
+        rows, kinds, values = [], [], []
+        for row, doc in enumerate(batch.column(1)):
+            for kind, value in dict.fromkeys(_leaves(doc.as_py())):
+                rows.append(row)
+                kinds.append(kind)
+                values.append(value)
         yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int32())), pa.array(kinds, pa.string()), pa.array(values, pa.string())],
                                          [batch.schema.names[0], "kind", "value"])
 

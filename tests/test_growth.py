@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -34,6 +35,17 @@ def test_documents_are_walked_in_slices():
     assert sum(b.num_rows for b in found) == 19 * 3
 
 
+def test_facts_take_little_memory_beside_their_documents():
+    doc = json.dumps({"monthly_trends": [{"month_label": f"Month {i}", "activation_rate": i + 0.5} for i in range(50)]})  # made up for the test
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2000)), pa.array([doc] * 2000)], ["doc_id", "doc_json"])
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in grounding._facts([batch])) == 2000 * 100
+        assert tracemalloc.get_traced_memory()[1] < 6 * SLICE
+    finally:
+        tracemalloc.stop()
+
+
 def test_stream_writes_one_file_per_small_day(spark, tmp_path):
     rows = [(i, i, dt.datetime(2025, 10, 1 + i % 5), "signup", dt.datetime(2025, 11, 1)) for i in range(500)]
     spark.createDataFrame(rows, s.APP_EVENTS_SCHEMA).write.parquet(str(tmp_path / "in"))
