@@ -24,7 +24,6 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -132,10 +131,10 @@ def _facts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          [batch.schema.names[0], "kind", "value"])
 
 
-@F.pandas_udf(T.BooleanType())
-def is_readable(docs: pd.Series) -> pd.Series:
+@F.arrow_udf(T.BooleanType())
+def is_readable(docs: pa.Array) -> pa.Array:
     """Whether each text is a JSON document that facts can be taken from."""
-    return docs.map(lambda doc: bool(_parsed(doc))).astype(bool)
+    return pa.array([bool(_parsed(doc.as_py())) for doc in docs], pa.bool_())
 
 
 def metric_facts(docs: DataFrame, key: str = "doc_id", doc: str = "doc_json") -> DataFrame:

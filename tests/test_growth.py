@@ -46,6 +46,16 @@ def test_facts_take_little_memory_beside_their_documents():
         tracemalloc.stop()
 
 
+def test_documents_are_read_one_at_a_time():
+    docs = pa.array(['{"text": "' + "x" * 10_000 + '"}'] * 2000 + ["{", None])  # made up for the test
+    tracemalloc.start()
+    try:
+        assert grounding.is_readable.func(docs).to_pylist() == [True] * 2000 + [False] * 2
+        assert tracemalloc.get_traced_memory()[1] < SLICE
+    finally:
+        tracemalloc.stop()
+
+
 def test_stream_writes_one_file_per_small_day(spark, tmp_path):
     rows = [(i, i, dt.datetime(2025, 10, 1 + i % 5), "signup", dt.datetime(2025, 11, 1)) for i in range(500)]
     spark.createDataFrame(rows, s.APP_EVENTS_SCHEMA).write.parquet(str(tmp_path / "in"))
